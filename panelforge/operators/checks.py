@@ -35,17 +35,19 @@ def dimension_values(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     return long.distinct()
 
 
-def dimension_profile(df: DataFrame, dims: Sequence[str], rsd: float = 0.01) -> DataFrame:
+def dimension_profile(df: DataFrame, dims: Sequence[str], lg_k: int = 14) -> DataFrame:
     """Per dimension: rows, NULL rows and an approximate distinct count.
 
-    ``approx_count_distinct`` (HyperLogLog++) keeps a fixed-size sketch per
-    dimension, so the profile costs one scan and constant memory whatever the
-    cardinality; ``rsd`` is the target relative standard deviation.
+    Each dimension gets a mergeable HyperLogLog sketch (``hll_sketch_agg``,
+    2^lg_k buckets, about 0.8% relative standard error at lg_k = 14, exact
+    for small cardinalities). The sketch is a compact binary object merged
+    across tasks, so the profile costs one scan and constant memory whatever
+    the cardinality.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for d in dims:
         aggs += [F.count(F.when(F.col(d).isNull(), 1)).alias(f"n_{d}"),
-                 F.approx_count_distinct(d, rsd).alias(f"a_{d}")]
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.col(d), lg_k)).alias(f"a_{d}")]
     one = df.agg(*aggs)
     stack = F.stack(F.lit(len(dims)), *[x for d in dims for x in
                                         (F.lit(d), F.col(f"n_{d}"), F.col(f"a_{d}"))])
