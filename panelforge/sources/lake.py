@@ -39,8 +39,15 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Location for the ``load``, ``staging`` and ``analytics`` namespaces."""
-    return f"{storage_root(spark)}/{PACKAGE_DIR}/warehouse"
+    """Location for new ``load``, ``staging`` and ``analytics`` namespaces.
+
+    Keyed by the application id: a session's own catalog (the in-memory one
+    in particular) lives as long as the application, so its table folders
+    must not collide with those of earlier applications. Namespaces that a
+    persistent catalog already holds keep their own locations.
+    """
+    app = spark.sparkContext.applicationId
+    return f"{storage_root(spark)}/{PACKAGE_DIR}/warehouse/{app}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
