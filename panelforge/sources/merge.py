@@ -49,9 +49,19 @@ class MergeKeyError(ValueError):
     """The source has NULL or repeated keys, so the merge is not well defined."""
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Target rows whose key is absent from the source, plus all source rows."""
-    kept = target.join(source.select(*keys), list(keys), "left_anti")
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
+           null_safe: bool = False) -> DataFrame:
+    """Target rows whose key is absent from the source, plus all source rows.
+
+    With ``null_safe`` a NULL key component matches NULL (``<=>``), so a
+    NULL-keyed row is replaced rather than inserted again.
+    """
+    if null_safe:
+        src_keys = source.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+        cond = [target[k].eqNullSafe(src_keys[f"_k_{k}"]) for k in keys]
+        kept = target.join(src_keys, cond, "left_anti")
+    else:
+        kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 
@@ -138,7 +148,7 @@ def create_if_absent(spark: SparkSession, target: str, schema: StructType,
 
 def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: StructType,
                 keys: Sequence[str], partition_by: str | None = None,
-                cluster_by: Sequence[str] = ()) -> str:
+                cluster_by: Sequence[str] = (), null_safe: bool = False) -> str:
     """Write the merged rows of every affected unit; return the staged folder.
 
     The target must exist. ``partition_by`` must be a function of the keys,
@@ -156,11 +166,11 @@ def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: Str
         if not touched:
             return ""
         affected = current.where(F.col(partition_by).isin(touched))
-        merged = upsert(affected, src, keys)
+        merged = upsert(affected, src, keys, null_safe)
         clustered(merged, [partition_by], cluster_by).write.mode("overwrite") \
             .partitionBy(partition_by).parquet(f"{staged}/{DATA}")
     else:
-        merged = upsert(current, src, keys)
+        merged = upsert(current, src, keys, null_safe)
         clustered(merged, [], cluster_by).write.mode("overwrite").parquet(f"{staged}/{DATA}")
     mark_ready(spark, staged, schema, partition_by)
     return staged
@@ -168,7 +178,8 @@ def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: Str
 
 def merge_into(spark: SparkSession, source: DataFrame, target: str, schema: StructType,
                keys: Sequence[str], partition_by: str | None = None,
-               cluster_by: Sequence[str] = (), check: bool = True) -> DataFrame:
+               cluster_by: Sequence[str] = (), check: bool = True,
+               null_safe: bool = False) -> DataFrame:
     """Upsert ``source`` into the Parquet table at ``target``; return it read back.
 
     Creates the target from ``schema`` when absent. With ``check`` a NULL or
@@ -177,7 +188,7 @@ def merge_into(spark: SparkSession, source: DataFrame, target: str, schema: Stru
     if check:
         check_keys(source, keys)
     create_if_absent(spark, target, schema, [partition_by] if partition_by else [])
-    staged = stage_merge(spark, source, target, schema, keys, partition_by, cluster_by)
+    staged = stage_merge(spark, source, target, schema, keys, partition_by, cluster_by, null_safe)
     if staged:
         apply_staged(spark, target, staged, remove=True)
     return read_partitioned(spark, target, schema)
