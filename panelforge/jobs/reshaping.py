@@ -56,7 +56,7 @@ def require_non_empty(spark: SparkSession, source: str) -> DataFrame:
 PROJECT_COLUMNS_SQL = f"SELECT year, country, hours_worked AS hours FROM ({LOAD_HOURS_WORKED_SQL})"
 FILTER_EQUALS_SQL = "SELECT * RENAME (geo AS country) FROM employed WHERE age = 'Y15-74' AND nace_r2 = 'TOTAL'"
 FILTER_IN_SQL = "SELECT * RENAME (geo AS country) FROM hours_worked WHERE sex IN ('M', 'F')"
-DROP_MISSING_SQL = (f"SELECT indic_de, geo AS country, period, v AS age_at_marriage FROM "
+DROP_MISSING_CELLS_SQL = (f"SELECT indic_de, geo AS country, period, v AS age_at_marriage FROM "
                     f"(UNPIVOT age_at_marriage ON {_PERIODS} INTO NAME period VALUE v) WHERE NOT isnan(v)")
 
 
