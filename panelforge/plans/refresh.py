@@ -4,10 +4,13 @@
   replace every load, staging and mart table in the catalog; each layer reads
   the stored layer before it.
 * **Merge mode** (:func:`merge_refresh_steps`): land and replace raw and load;
-  set aside staging rows whose key is NULL or repeated (the quarantine);
-  upsert the rest into the staging targets; build the dated mart from the
-  merged staging targets and upsert it into the stored mart, partitioned by
-  ``year_date`` and clustered by country.
+  compute each staging panel once (a stored candidate); set aside rows whose
+  key is NULL or repeated (the quarantine); upsert the rest into the staging
+  targets; build the dated mart from the merged staging targets (stored,
+  partitioned by ``year_date``) and upsert it into the stored mart, which is
+  partitioned by ``year_date`` and clustered by country. Storing candidates
+  cuts the lineage, so no upstream work is repeated by later steps or lost
+  with an executor.
 
 Every step can run again with the same inputs and end in the same state, and
 every merge is staged completely before it touches its target (see
@@ -30,7 +33,7 @@ from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import ingest
 from panelforge.sources.merge import apply_staged, create_if_absent, recover, stage_merge
-from panelforge.sources.tables import read_partitioned, replace_table
+from panelforge.sources.tables import partition_values, read_partitioned, replace_table
 
 
 @dataclass(frozen=True)
@@ -51,6 +54,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/staging/_quarantine"
 
+    def candidate(self, name: str) -> str:
+        """A panel or mart as computed by this run, before it is merged."""
+        return f"{self.root}/candidates/{name}"
+
     def mart(self, name: str) -> str:
         return f"{self.root}/analytics/{name}"
 
@@ -114,8 +121,14 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
             rows.write.mode("overwrite").parquet(lake.load(n))
         return run
 
+    def panel_step(n):
+        def run():
+            panel = stage(spark.read.parquet(lake.load(n)), DATASETS[n])
+            panel.write.mode("overwrite").parquet(lake.candidate(n))
+        return run
+
     def panel(n):
-        return stage(spark.read.parquet(lake.load(n)), DATASETS[n])
+        return read_partitioned(spark, lake.candidate(n), panel_schema(DATASETS[n]))
 
     def quarantine_step():
         quarantined({n: panel(n) for n in names}).write.mode("overwrite").parquet(lake.quarantine)
@@ -137,26 +150,33 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
                 recover(spark, target)
         return run
 
-    def merged_mart(m):
-        panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(DATASETS[n])) for n in MARTS[m]}
-        return mart(panels, m, dated=True, ordered=False)
+    def mart_step(m):
+        def run():
+            panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(DATASETS[n])) for n in MARTS[m]}
+            new = mart(panels, m, dated=True, ordered=False)
+            new.write.mode("overwrite").partitionBy("year_date").parquet(lake.candidate(m))
+        return run
 
     def stage_mart(m):
         def run():
             target = lake.mart(m)
             create_if_absent(spark, target, mart_schema(m), ["year_date"], seed=priors.get(m),
                              cluster_by=["country"])
-            staged[target] = stage_merge(spark, merged_mart(m), target, mart_schema(m), KEYS,
-                                         partition_by="year_date", cluster_by=["country"])
+            new = read_partitioned(spark, lake.candidate(m), mart_schema(m))
+            staged[target] = stage_merge(spark, new, target, mart_schema(m), KEYS,
+                                         partition_by="year_date", cluster_by=["country"],
+                                         touched=partition_values(spark, lake.candidate(m), "year_date"))
         return run
 
     steps: list[Step] = [(f"raw:{n}", land(n)) for n in names]
     steps += [(f"load:{n}", load_step(n)) for n in names]
+    steps += [(f"panel:{n}", panel_step(n)) for n in names]
     steps.append(("quarantine", quarantine_step))
     for n in names:
         steps += [(f"staging-staged:{n}", stage_staging(n)), (f"staging:{n}", apply(lake.staging(n)))]
     for m in marts:
-        steps += [(f"mart-staged:{m}", stage_mart(m)), (f"mart:{m}", apply(lake.mart(m)))]
+        steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-staged:{m}", stage_mart(m)),
+                  (f"mart:{m}", apply(lake.mart(m)))]
     return steps
 
 

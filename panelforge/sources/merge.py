@@ -148,11 +148,15 @@ def create_if_absent(spark: SparkSession, target: str, schema: StructType,
 
 def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: StructType,
                 keys: Sequence[str], partition_by: str | None = None,
-                cluster_by: Sequence[str] = (), null_safe: bool = False) -> str:
+                cluster_by: Sequence[str] = (), null_safe: bool = False,
+                touched: Sequence[str] | None = None) -> str:
     """Write the merged rows of every affected unit; return the staged folder.
 
     The target must exist. ``partition_by`` must be a function of the keys,
-    so that a key never moves between partitions.
+    so that a key never moves between partitions. ``touched`` may list the
+    source's partition values as text (for a source stored partitioned, see
+    :func:`panelforge.sources.tables.partition_values`); otherwise they are
+    computed from the source.
     """
     recover(spark, target)
     src = conform(source, schema)
@@ -162,10 +166,14 @@ def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: Str
         # The touched partition values are bounded by the partition domain
         # (one per year), not by the data, so they are listed on the driver
         # and used as a static partition filter on the target.
-        touched = [r[0] for r in src.select(partition_by).distinct().collect()]
-        if not touched:
+        if touched is None:
+            values = [F.lit(r[0]) for r in src.select(partition_by).distinct().collect()]
+        else:
+            dtype = schema[partition_by].dataType
+            values = [F.lit(v).cast(dtype) for v in touched]
+        if not values:
             return ""
-        affected = current.where(F.col(partition_by).isin(touched))
+        affected = current.where(F.col(partition_by).isin(values))
         merged = upsert(affected, src, keys, null_safe)
         clustered(merged, [partition_by], cluster_by).write.mode("overwrite") \
             .partitionBy(partition_by).parquet(f"{staged}/{DATA}")

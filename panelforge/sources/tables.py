@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelforge.sources.lake import Files
+
 
 class SchemaMismatch(ValueError):
     """A frame's columns differ from the declared ones."""
@@ -107,6 +109,14 @@ def write_partitioned(df: DataFrame, uri: str, partition_by: Sequence[str],
     clustered(df, partition_by, cluster_by).write.mode(mode).partitionBy(*partition_by).parquet(uri)
 
 
+def partition_values(spark: SparkSession, uri: str, column: str) -> list[str]:
+    """Values of ``column`` present in a partitioned folder, from its directory
+    names alone (no job). Suited to values that need no path escaping, such
+    as dates and integers."""
+    prefix = f"{column}="
+    return [n[len(prefix):] for n in Files(spark).list_names(uri) if n.startswith(prefix)]
+
+
 def read_partitioned(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
     """Read a partitioned folder with declared types, in declared order."""
     return spark.read.schema(schema).parquet(uri).select(*[f.name for f in schema.fields])
