@@ -84,6 +84,8 @@ PAY_GAP_TREND_EXCLUDING_SQL = _trend_sql(RELATIONSHIPS_SQL, "gender_pay_gap", "m
                                          "AND country NOT IN ('XU36', 'XE19')")
 HOURS_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "hours_worked_delta", "mean_hours_gap")
 EMPLOYMENT_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "employed_m - employed_f", "mean_employment_gap")
+AGE_GAP_TREND_SQL = _trend_sql(RELATIONSHIPS_SQL, "age_at_marriage_m - age_at_marriage_f", "mean_age_gap")
+ACCIDENTS_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "accidents_m - accidents_f", "mean_accidents_gap")
 
 MARRIAGE_RATE_DROP_SQL = (
     "WITH v AS (SELECT country, year, avg(marriage_rate) AS v FROM (" + STAGING_MARRIAGE_RATE_SQL + ") "
@@ -156,6 +158,21 @@ def employment_gap_trend(spark: SparkSession, source: str) -> DataFrame:
                           "mean_employment_gap")
 
 
+def age_gap_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Per year: countries reporting both ages at marriage, the mean of male
+    minus female age, and its change on the year before -- the cross-country
+    view of whether the age gap narrows."""
+    return A.yearly_trend(_relationships(spark, source),
+                          F.col("age_at_marriage_m") - F.col("age_at_marriage_f"), "mean_age_gap")
+
+
+def accidents_gap_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Per year: countries reporting accidents of both sexes, the mean of male
+    minus female accidents at work, and its change on the year before."""
+    return A.yearly_trend(_gender_gap(spark, source), F.col("accidents_m") - F.col("accidents_f"),
+                          "mean_accidents_gap")
+
+
 def marriage_rate_drop(spark: SparkSession, source: str) -> DataFrame:
     """Per country: the largest fall of the marriage rate between consecutive years."""
     return A.largest_fall(staged(spark, source, "marriage_rate"), "marriage_rate")
