@@ -22,6 +22,7 @@ named step, for running one layer at a time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,14 +66,40 @@ class Lake:
 Step = tuple[str, Callable[[], None]]
 
 
-def run_steps(steps: Iterable[Step], until: str | None = None) -> list[str]:
-    """Run steps in order, stopping after the one named ``until``."""
+def layer_of(step_name: str) -> str:
+    return step_name.split(":", 1)[0]
+
+
+def run_steps(steps: Iterable[Step], until: str | None = None, parallel: bool = True) -> list[str]:
+    """Run steps in order, stopping after the one named ``until``.
+
+    Consecutive steps of one layer (``raw:*``, ``load:*``, ...) touch
+    different tables and are independent, so with ``parallel`` they are
+    submitted together from driver threads and Spark runs their jobs
+    concurrently; a layer completes before the next starts. With ``until``
+    only the steps up to and including that one run.
+    """
+    steps = list(steps)
+    if until is not None:
+        names = [n for n, _ in steps]
+        if until not in names:
+            raise ValueError(f"no step named {until!r}")
+        steps = steps[:names.index(until) + 1]
+    groups: list[list[Step]] = []
+    for step in steps:
+        if groups and parallel and layer_of(groups[-1][0][0]) == layer_of(step[0]):
+            groups[-1].append(step)
+        else:
+            groups.append([step])
     done = []
-    for name, fn in steps:
-        fn()
-        done.append(name)
-        if name == until:
-            break
+    for group in groups:
+        if len(group) == 1:
+            group[0][1]()
+        else:
+            with ThreadPoolExecutor(max_workers=len(group)) as pool:
+                for future in [pool.submit(fn) for _, fn in group]:
+                    future.result()
+        done += [n for n, _ in group]
     return done
 
 
@@ -172,8 +199,8 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     steps += [(f"load:{n}", load_step(n)) for n in names]
     steps += [(f"panel:{n}", panel_step(n)) for n in names]
     steps.append(("quarantine", quarantine_step))
-    for n in names:
-        steps += [(f"staging-staged:{n}", stage_staging(n)), (f"staging:{n}", apply(lake.staging(n)))]
+    steps += [(f"staging-staged:{n}", stage_staging(n)) for n in names]
+    steps += [(f"staging:{n}", apply(lake.staging(n))) for n in names]
     for m in marts:
         steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-staged:{m}", stage_mart(m)),
                   (f"mart:{m}", apply(lake.mart(m)))]
