@@ -179,3 +179,15 @@ def test_ratio_with_zero_denominator_is_null(spark):
 def test_every_spec_declares_its_panel():
     for name, spec in DATASETS.items():
         assert DECLARED[f"staging.{name}"].fieldNames() == list(spec.panel_columns)
+
+
+def test_csv_and_tsv_extracts_read_ids_as_text_and_years_as_doubles(spark, scratch):
+    # A made-up delivery: ':' marks a missing cell, as statistics offices write it.
+    text = "freq\tindic_de\tgeo\ty2020\ty_2021\nA\tMARRT\tQA\t4.5\t:\nA\tMARRT\t007\t 3.0 \t2\n"
+    with open(os.path.join(scratch, "marriage_rate.tsv"), "w") as f:
+        f.write(text)
+    landed = ingest(spark, "marriage_rate", scratch, os.path.join(scratch, "lake"), fmt="tsv")
+    assert landed.dtypes == [("freq", "string"), ("indic_de", "string"), ("country", "string"),
+                             ("y2020", "double"), ("y_2021", "double")]
+    assert sorted(tuple(r) for r in landed.collect()) == [("A", "MARRT", "007", 3.0, 2.0),
+                                                          ("A", "MARRT", "QA", 4.5, None)]
