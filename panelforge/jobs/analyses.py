@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import mart_of, staged
+from panelforge.jobs.common import extract, mart_of, staged
+from panelforge.operators.reshape import rename_geography, to_observations
 from panelforge.jobs.models import (GENDER_GAP_SQL, RELATIONSHIPS_SQL, STAGING_ACCIDENTS_SQL,
                                     STAGING_EMPLOYED_SQL, STAGING_HOURS_WORKED_SQL,
                                     STAGING_MARRIAGE_RATE_SQL)
 from panelforge.plans import analysis as A
-from panelforge.plans.datasets import AGGREGATE_AREAS, mart_columns
+from panelforge.plans.datasets import AGGREGATE_AREAS, GENDER_PAY_GAP, mart_columns
 
 
 def _relationships(spark: SparkSession, source: str) -> DataFrame:
@@ -87,6 +88,15 @@ EMPLOYMENT_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "employed_m - employed_f",
 AGE_GAP_TREND_SQL = _trend_sql(RELATIONSHIPS_SQL, "age_at_marriage_m - age_at_marriage_f", "mean_age_gap")
 ACCIDENTS_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "accidents_m - accidents_f", "mean_accidents_gap")
 
+PAY_GAP_BY_SECTOR_TREND_SQL = (
+    "WITH l AS (SELECT nace_r2, geo AS country, CAST(replace(substr(period, 2), '_', '') AS BIGINT) AS year, "
+    "v AS gap FROM (UNPIVOT gender_pay_gap ON COLUMNS('^y_?[0-9]+$') INTO NAME period VALUE v) "
+    "WHERE NOT isnan(v) AND geo IS NOT NULL), "
+    "y AS (SELECT nace_r2, year, CAST(count(DISTINCT country) AS BIGINT) AS countries, avg(gap) AS mean_pay_gap "
+    "FROM l GROUP BY nace_r2, year) "
+    "SELECT a.nace_r2, a.year, a.countries, a.mean_pay_gap, a.mean_pay_gap - b.mean_pay_gap AS change "
+    "FROM y a LEFT JOIN y b ON b.nace_r2 = a.nace_r2 AND b.year = a.year - 1")
+
 MARRIAGE_RATE_DROP_SQL = (
     "WITH v AS (SELECT country, year, avg(marriage_rate) AS v FROM (" + STAGING_MARRIAGE_RATE_SQL + ") "
     "WHERE country IS NOT NULL GROUP BY country, year), "
@@ -173,6 +183,15 @@ def accidents_gap_trend(spark: SparkSession, source: str) -> DataFrame:
                           "mean_accidents_gap")
 
 
+def pay_gap_by_sector_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Per sector code and year: countries reporting a pay gap, its mean, and
+    the change on the year before, from every sector row of the extract (the
+    load model keeps the whole economy only)."""
+    raw = rename_geography(extract(spark, source, "gender_pay_gap"))
+    long = to_observations(raw, GENDER_PAY_GAP.id_columns, "gender_pay_gap", dataset="gender_pay_gap")
+    return A.yearly_trend(long, "gender_pay_gap", "mean_pay_gap", by=["nace_r2"])
+
+
 def marriage_rate_drop(spark: SparkSession, source: str) -> DataFrame:
     """Per country: the largest fall of the marriage rate between consecutive years."""
     return A.largest_fall(staged(spark, source, "marriage_rate"), "marriage_rate")

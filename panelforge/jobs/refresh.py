@@ -8,6 +8,7 @@ the refresh merges the current extracts into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelforge.jobs.common import extract, namespaces, staged
 from panelforge.jobs.models import (LOAD_ACCIDENTS_SQL, LOAD_AGE_AT_MARRIAGE_SQL, LOAD_DIVORCE_RATE_SQL,
@@ -18,9 +19,10 @@ from panelforge.jobs.models import (LOAD_ACCIDENTS_SQL, LOAD_AGE_AT_MARRIAGE_SQL
                                     STAGING_GENDER_PAY_GAP_SQL, STAGING_HOURS_WORKED_SQL,
                                     STAGING_MARRIAGE_RATE_SQL)
 from panelforge.plans import refresh as R
-from panelforge.plans.datasets import DATASETS, MARTS
+from panelforge.plans.datasets import DATASETS, MARTS, mart_schema
 from panelforge.plans.reports import union_all
 from panelforge.sources.lake import new_run_dir
+from panelforge.sources.tables import read_partitioned
 
 STAGING_SQL = {
     "marriage_rate": STAGING_MARRIAGE_RATE_SQL, "divorce_rate": STAGING_DIVORCE_RATE_SQL,
@@ -76,6 +78,18 @@ def merge_upsert_mart(spark: SparkSession, source: str) -> DataFrame:
     return R.merge_refresh(spark, source, lake, "relationships", prior_mart(spark, source, "relationships"))
 
 
+def merge_refresh_all(spark: SparkSession, source: str) -> DataFrame:
+    """One merge-mode run refreshing both marts (the pay-gap panel is landed,
+    loaded and merged once for both); returns the merged row count per mart."""
+    lake = new_lake(spark, "merge-refresh-all")
+    priors = {m: prior_mart(spark, source, m) for m in MARTS}
+    R.run_steps(R.merge_refresh_steps(spark, source, lake, list(MARTS), priors))
+    counts = [read_partitioned(spark, lake.mart(m), mart_schema(m))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(m).alias("mart"), "rows")
+              for m in MARTS]
+    return union_all(counts)
+
+
 def merge_quarantine(spark: SparkSession, source: str) -> DataFrame:
     """Keys of the seven staging panels a merge sets aside, written beside the staging targets."""
     lake = new_lake(spark, "quarantine")
@@ -121,6 +135,9 @@ def _merged_sql(prior: str, new_sql: str) -> str:
 
 MERGE_REFRESH_SQL = _merged_sql("gender_gap_prior", NEW_GENDER_GAP_SQL)
 MERGE_UPSERT_MART_SQL = _merged_sql("relationships_prior", NEW_RELATIONSHIPS_SQL)
+MERGE_REFRESH_ALL_SQL = (
+    f"SELECT 'relationships' AS mart, CAST(count(*) AS BIGINT) AS rows FROM ({MERGE_UPSERT_MART_SQL}) "
+    f"UNION ALL SELECT 'gender_gap', CAST(count(*) AS BIGINT) FROM ({MERGE_REFRESH_SQL})")
 MERGE_QUARANTINE_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS panel, country, year, CAST(count(*) AS BIGINT) AS row_count FROM ({STAGING_SQL[n]}) "
     "GROUP BY country, year HAVING country IS NULL OR count(*) > 1" for n in DATASETS)

@@ -63,22 +63,28 @@ def marriage_age_gap_trend(relationships: DataFrame) -> DataFrame:
 
 
 def yearly_trend(df: DataFrame, value, mean_name: str, entity: str = "country",
-                 exclude: Sequence[str] = ()) -> DataFrame:
-    """Per year: reporting entities, unweighted mean, change on year - 1.
+                 exclude: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
+    """Per year (and per ``by`` group): reporting entities, unweighted mean,
+    change on year - 1.
 
     Rows count when the entity is not NULL, not in ``exclude`` (exact codes)
     and ``value`` is present. ``change`` is NULL when year - 1 has no row.
     """
     value = F.col(value) if isinstance(value, str) else value
-    rows = named(df, entity).select(entity, "year", value.alias("_v")).where(F.col("_v").isNotNull())
+    by = list(by)
+    rows = named(df, entity).select(*by, entity, "year", value.alias("_v")).where(F.col("_v").isNotNull())
     if exclude:
         rows = rows.where(~F.col(entity).isin(list(exclude)))
-    per_year = rows.groupBy("year").agg(
+    per_year = rows.groupBy(*by, "year").agg(
         F.countDistinct(entity).cast("bigint").alias("countries"),
         F.avg("_v").alias(mean_name))
-    prev = per_year.select((F.col("year") + 1).alias("year"), F.col(mean_name).alias("_prev"))
-    return per_year.join(prev, "year", "left") \
-                   .select("year", "countries", mean_name, (F.col(mean_name) - F.col("_prev")).alias("change"))
+    prev = per_year.select(*[F.col(c).alias(f"_p_{c}") for c in by],
+                           (F.col("year") + 1).alias("_p_year"), F.col(mean_name).alias("_prev"))
+    cond = F.col("year") == F.col("_p_year")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    joined = per_year.join(prev, cond, "left")
+    return joined.select(*by, "year", "countries", mean_name, (F.col(mean_name) - F.col("_prev")).alias("change"))
 
 
 def labour_gaps(hours: DataFrame, accidents: DataFrame, employed: DataFrame) -> DataFrame:
