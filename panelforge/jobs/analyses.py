@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import extract, mart_of, staged
+from panelforge.jobs.common import extract, mart_of, staged, staged_many
 from panelforge.operators.reshape import rename_geography, to_observations
 from panelforge.jobs.models import (GENDER_GAP_SQL, RELATIONSHIPS_SQL, STAGING_ACCIDENTS_SQL,
                                     STAGING_EMPLOYED_SQL, STAGING_HOURS_WORKED_SQL,
                                     STAGING_MARRIAGE_RATE_SQL)
 from panelforge.plans import analysis as A
-from panelforge.plans.datasets import AGGREGATE_AREAS, GENDER_PAY_GAP, mart_columns
+from panelforge.plans.datasets import AGGREGATE_AREAS, DATASETS, GENDER_PAY_GAP, mart_columns
+from panelforge.plans.models import mart
 
 
 def _relationships(spark: SparkSession, source: str) -> DataFrame:
@@ -137,8 +138,8 @@ def marriage_age_gap_trend(spark: SparkSession, source: str) -> DataFrame:
 
 def labour_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Per country and year: male-female differences and ratios at work."""
-    return A.labour_gaps(staged(spark, source, "hours_worked"), staged(spark, source, "accidents"),
-                         staged(spark, source, "employed"))
+    p = staged_many(spark, source, ["hours_worked", "accidents", "employed"])
+    return A.labour_gaps(p["hours_worked"], p["accidents"], p["employed"])
 
 
 def gap_co_movement(spark: SparkSession, source: str) -> DataFrame:
@@ -204,8 +205,9 @@ def divorce_marriage_ratio(spark: SparkSession, source: str) -> DataFrame:
 
 def mart_coverage_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Per mart, year and measure: how many countries have a value."""
+    panels = staged_many(spark, source, DATASETS)
     parts = []
-    for mart in ("relationships", "gender_gap"):
-        measures = [c for c in mart_columns(mart) if c not in ("country", "year")]
-        parts.append(A.coverage_by_year(mart_of(spark, source, mart, ordered=False), mart, measures))
+    for name in ("relationships", "gender_gap"):
+        measures = [c for c in mart_columns(name) if c not in ("country", "year")]
+        parts.append(A.coverage_by_year(mart(panels, name, ordered=False), name, measures))
     return parts[0].unionByName(parts[1])

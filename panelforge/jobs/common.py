@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelforge.operators.checks import require_all_non_empty
 from panelforge.plans.datasets import DATASETS, MARTS, NAMESPACES
 from panelforge.plans.models import load, mart, stage
 from panelforge.sources.extracts import read_extract
@@ -31,11 +32,17 @@ def staged(spark: SparkSession, source: str, name: str) -> DataFrame:
     return stage(loaded(spark, source, name), DATASETS[name])
 
 
+def staged_many(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Staging panels of several datasets; their extracts are checked for
+    emptiness together, in one job, before any panel is planned."""
+    raws = require_all_non_empty(extracts(spark, source, names))
+    return {n: stage(load(raw, DATASETS[n], check_empty=False), DATASETS[n]) for n, raw in raws.items()}
+
+
 def mart_of(spark: SparkSession, source: str, name: str, *, dated: bool = False,
             ordered: bool | None = None) -> DataFrame:
     """A replace-mode mart computed from the extracts in one lazy plan."""
-    panels = {n: staged(spark, source, n) for n in MARTS[name]}
-    return mart(panels, name, dated=dated, ordered=ordered)
+    return mart(staged_many(spark, source, MARTS[name]), name, dated=dated, ordered=ordered)
 
 
 def namespaces(spark: SparkSession) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelforge.jobs.common import extract, extracts, staged
+from panelforge.jobs.common import extract, extracts, staged_many
 from panelforge.jobs.models import (STAGING_ACCIDENTS_SQL, STAGING_AGE_AT_MARRIAGE_SQL,
                                     STAGING_DIVORCE_RATE_SQL, STAGING_EMPLOYED_SQL,
                                     STAGING_GENDER_PAY_GAP_SQL, STAGING_HOURS_WORKED_SQL,
@@ -142,7 +142,7 @@ LOAD_DROP_REPORT_SQL = _drop_sql()
 
 def staging_key_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per staging panel: rows, distinct keys, duplicated keys and NULL-country rows."""
-    return reports.panel_audit({n: staged(spark, source, n) for n in DATASETS})
+    return reports.panel_audit(staged_many(spark, source, DATASETS))
 
 
 def _audit_sql() -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import extract, namespaces, staged
+from panelforge.jobs.common import extract, namespaces, staged_many
 from panelforge.jobs.models import (LOAD_ACCIDENTS_SQL, LOAD_AGE_AT_MARRIAGE_SQL, LOAD_DIVORCE_RATE_SQL,
                                     LOAD_EMPLOYED_SQL, LOAD_GENDER_PAY_GAP_SQL, LOAD_HOURS_WORKED_SQL,
                                     LOAD_MARRIAGE_RATE_SQL, MART_GENDER_GAP_SQL, MART_RELATIONSHIPS_SQL,
@@ -93,17 +93,14 @@ def merge_refresh_all(spark: SparkSession, source: str) -> DataFrame:
 def merge_quarantine(spark: SparkSession, source: str) -> DataFrame:
     """Keys of the seven staging panels a merge sets aside, written beside the staging targets."""
     lake = new_lake(spark, "quarantine")
-    R.quarantined({n: staged(spark, source, n) for n in DATASETS}).write.mode("overwrite").parquet(lake.quarantine)
+    R.quarantined(staged_many(spark, source, DATASETS)).write.mode("overwrite").parquet(lake.quarantine)
     return spark.read.parquet(lake.quarantine)
 
 
 def merge_change_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per mart: prior keys updated, new keys inserted, prior keys kept."""
-    parts = []
-    for m in MARTS:
-        panels = {n: staged(spark, source, n) for n in MARTS[m]}
-        parts.append(R.change_summary(prior_mart(spark, source, m), R.new_mart(panels, m), m))
-    return union_all(parts)
+    panels = staged_many(spark, source, DATASETS)
+    return union_all([R.change_summary(prior_mart(spark, source, m), R.new_mart(panels, m), m) for m in MARTS])
 
 
 def _mergeable_sql(name: str) -> str:

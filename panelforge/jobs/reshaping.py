@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelforge.jobs.common import extract, loaded, staged
+from panelforge.jobs.common import extract, loaded, staged, staged_many
 from panelforge.jobs.models import (LOAD_ACCIDENTS_SQL, LOAD_HOURS_WORKED_SQL, LOAD_MARRIAGE_RATE_SQL,
                                     STAGING_ACCIDENTS_SQL, STAGING_AGE_AT_MARRIAGE_SQL,
                                     STAGING_EMPLOYED_SQL, STAGING_GENDER_PAY_GAP_SQL,
@@ -188,17 +188,16 @@ CASE_WHEN_NULL_SQL = (f"SELECT country, year, sex, CASE WHEN sex = 'M' THEN acci
 
 def join_left_composite(spark: SparkSession, source: str) -> DataFrame:
     """Every pay-gap row with the hours gap of its country and year attached."""
-    left = staged(spark, source, "gender_pay_gap")
-    right = staged(spark, source, "hours_worked").select("country", "year", "hours_worked_delta")
-    return align(left, [right], KEYS)
+    p = staged_many(spark, source, ["gender_pay_gap", "hours_worked"])
+    right = p["hours_worked"].select("country", "year", "hours_worked_delta")
+    return align(p["gender_pay_gap"], [right], KEYS)
 
 
 def join_spine_multiway(spark: SparkSession, source: str) -> DataFrame:
     """The employment panel with accidents and the hours gap attached."""
-    spine = staged(spark, source, "employed")
-    acc = staged(spark, source, "accidents")
-    hours = staged(spark, source, "hours_worked").select("country", "year", "hours_worked_delta")
-    return align(spine, [acc, hours], KEYS)
+    p = staged_many(spark, source, ["employed", "accidents", "hours_worked"])
+    hours = p["hours_worked"].select("country", "year", "hours_worked_delta")
+    return align(p["employed"], [p["accidents"], hours], KEYS)
 
 
 def sort_by_keys(spark: SparkSession, source: str) -> DataFrame:

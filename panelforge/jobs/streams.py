@@ -14,14 +14,11 @@ HOURS_PANEL_STREAM_SQL = STAGING_HOURS_WORKED_SQL
 
 
 def hours_panel_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Land the hours extract, run the stream over it, and return the panel.
-
-    Running it again over the same folders resumes from the checkpoint and
-    finds nothing new, so the panel stays the same.
-    """
+    """Land the hours extract, run the stream over what has landed, and
+    return the panel. Started again on the same folders, the stream resumes
+    from its checkpoint and picks up only files that landed since."""
     run = new_run_dir(spark, "hours-stream")
     landing, panel, checkpoint = f"{run}/landing", f"{run}/panel", f"{run}/checkpoint"
     raw = extract(spark, source, "hours_worked")
     write_raw(raw, landing)
-    run_available(spark, landing, raw.schema, panel, checkpoint)
     return run_available(spark, landing, raw.schema, panel, checkpoint)

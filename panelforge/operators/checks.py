@@ -7,7 +7,7 @@ so a hot code costs one row per task in the shuffle, never a big group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,25 @@ def require_non_empty(df: DataFrame | None, name: str) -> DataFrame:
     return df
 
 
+def require_all_non_empty(frames: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
+    """Check several datasets in one small job; raise naming the first empty one.
+
+    Each dataset contributes at most one row with no columns read, so the job
+    touches only the first split of each input.
+    """
+    probes = [df.select(F.lit(name).alias("dataset")).limit(1) for name, df in frames.items()]
+    if not probes:
+        return frames
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    present = {r.dataset for r in union.collect()}
+    for name in frames:
+        if name not in present:
+            raise EmptyExtractError(f"dataset {name!r} is empty or missing")
+    return frames
+
+
 def dimension_values(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Every distinct code present in each dimension column.
 

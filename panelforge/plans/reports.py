@@ -101,8 +101,9 @@ def drop_report(raw: DataFrame, name: str, spec: DatasetSpec, prefix: str = "y")
     ids = [c for c in raw.columns if c in spec.id_columns]
     labels = [label for label, _ in period_columns(raw.columns, ids, name, prefix)]
     kept = _filter_condition(spec)
-    n_null = sum((F.col(c).isNull().cast("int") for c in labels), F.lit(0))
-    n_nan = sum((F.isnan(F.col(c)).cast("int") for c in labels), F.lit(0))
+    # Per-row counts of NULL and NaN cells, each one SQL expression over the period columns.
+    n_null = F.expr(" + ".join(f"CAST(`{c}` IS NULL AS INT)" for c in labels) or "0")
+    n_nan = F.expr(" + ".join(f"CAST(isnan(`{c}`) AS INT)" for c in labels) or "0")
     agg = raw.agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count(F.when(kept, 1)).alias("rows_kept"),
