@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelforge.jobs.common import loaded, mart_of, namespaces, staged
+from panelforge.jobs.common import extract, mart_of, namespaces, staged
+from panelforge.operators.checks import require_non_empty
 from panelforge.operators.panel import sort_panel
-from panelforge.plans.datasets import KEYS
-from panelforge.sources.tables import replace_table
+from panelforge.plans.datasets import DATASETS, KEYS
+from panelforge.plans.models import load
+from panelforge.sources.tables import replace_table, spread_small
 
 # ---------------------------------------------------------------- load layer
 
@@ -49,7 +51,8 @@ LOAD_EMPLOYED_SQL = _unpivot_sql(
 
 def _store_load(spark: SparkSession, source: str, name: str) -> DataFrame:
     namespaces(spark)
-    return replace_table(loaded(spark, source, name), f"load.{name}")
+    raw = require_non_empty(extract(spark, source, name), name)
+    return replace_table(load(spread_small(raw), DATASETS[name], check_empty=False), f"load.{name}")
 
 
 def load_marriage_rate(spark: SparkSession, source: str) -> DataFrame:

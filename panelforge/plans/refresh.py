@@ -34,7 +34,7 @@ from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import ingest
 from panelforge.sources.merge import apply_staged, create_if_absent, recover, stage_merge
-from panelforge.sources.tables import partition_values, read_partitioned, replace_table
+from panelforge.sources.tables import partition_values, read_partitioned, replace_table, spread_small
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,8 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
 
     def load_step(n):
         def run():
-            rows = load(spark.read.parquet(lake.raw(n)), DATASETS[n])
+            # The landed extract was checked for rows when it was landed.
+            rows = load(spread_small(spark.read.parquet(lake.raw(n))), DATASETS[n], check_empty=False)
             rows.write.mode("overwrite").parquet(lake.load(n))
         return run
 
@@ -247,7 +248,10 @@ def full_refresh_steps(spark: SparkSession, source: str, raw_root: str,
         return lambda: ingest(spark, n, source, raw_root, **ingest_options)
 
     def load_step(n):
-        return lambda: replace_table(load(spark.read.parquet(f"{raw_root}/{n}"), DATASETS[n]), f"load.{n}")
+        def run():
+            raw = spread_small(spark.read.parquet(f"{raw_root}/{n}"))
+            replace_table(load(raw, DATASETS[n], check_empty=False), f"load.{n}")
+        return run
 
     def stage_step(n):
         return lambda: replace_table(stage(spark.read.table(f"load.{n}"), DATASETS[n]), f"staging.{n}")

@@ -95,6 +95,15 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.table(table)
 
 
+def spread_small(df: DataFrame) -> DataFrame:
+    """Repartition a frame whose input yields fewer partitions than the
+    cluster's default parallelism, so that an extract delivered as a few large
+    files still unpivots and writes in parallel. Inputs already split wider
+    than the cluster are returned unchanged (no extra shuffle)."""
+    width = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(width) if df.rdd.getNumPartitions() < width else df
+
+
 def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Range-partition and sort on (partition columns, cluster columns)."""
     keys = [*partition_by, *cluster_by]
