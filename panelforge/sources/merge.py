@@ -16,7 +16,8 @@ table.
    replace is written last.
 2. **Apply.** The staged rows are written over the target with Spark's
    overwrite: dynamic partition overwrite for a partitioned table (only the
-   staged partitions are replaced), a full overwrite otherwise. ``_DONE`` is
+   staged partitions are replaced), a full overwrite otherwise; a target that
+   does not exist yet receives the staged folder by one rename. ``_DONE`` is
    written and the staged copy, made by this run, is removed.
 
 A run that stops anywhere leaves nothing lost: before ``_READY`` the target
@@ -93,21 +94,33 @@ def mark_ready(spark: SparkSession, staged: str, schema: StructType, partition_b
 
 
 def apply_staged(spark: SparkSession, target: str, staged: str, remove: bool = False) -> None:
-    """Write a ready staged merge over the target; ``remove`` drops the staged copy after."""
+    """Write a ready staged merge over the target; ``remove`` drops the staged copy after.
+
+    When the target does not exist yet, the complete staged copy is moved into
+    place with one directory rename instead of being rewritten.
+    """
     files = Files(spark)
     manifest = files.read_text(f"{staged}/{READY}")
     if manifest is None or files.exists(f"{staged}/{DONE}"):
         return
+    data = f"{staged}/{DATA}"
+    if not files.exists(data):
+        # Only a completed move removes the staged data before _DONE.
+        files.write_text(f"{staged}/{DONE}", manifest)
+        return
+    if not files.exists(target) and files.rename(data, target):
+        files.write_text(f"{staged}/{DONE}", manifest)
+        return
     spec = json.loads(manifest)
     schema, part = StructType.fromJson(spec["schema"]), spec["partition_by"]
-    rows = read_partitioned(spark, f"{staged}/{DATA}", schema)
+    rows = read_partitioned(spark, data, schema)
     writer = rows.write.mode("overwrite")
     if part:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
     writer.parquet(target)
     files.write_text(f"{staged}/{DONE}", manifest)
     if remove:
-        files.delete(f"{staged}/{DATA}")
+        files.delete(data)
 
 
 def recover(spark: SparkSession, target: str) -> int:
