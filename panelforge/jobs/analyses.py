@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.jobs.common import extract, mart_of, staged, staged_many
-from panelforge.operators.reshape import rename_geography, to_observations
+from panelforge.operators.panel import to_panel, with_gap
+from panelforge.operators.reshape import rename_geography, slice_by, to_observations
 from panelforge.jobs.models import (GENDER_GAP_SQL, RELATIONSHIPS_SQL, STAGING_ACCIDENTS_SQL,
                                     STAGING_EMPLOYED_SQL, STAGING_HOURS_WORKED_SQL,
                                     STAGING_MARRIAGE_RATE_SQL)
 from panelforge.plans import analysis as A
-from panelforge.plans.datasets import AGGREGATE_AREAS, DATASETS, GENDER_PAY_GAP, mart_columns
+from panelforge.plans.datasets import AGGREGATE_AREAS, DATASETS, GENDER_PAY_GAP, HOURS_WORKED, mart_columns
 from panelforge.plans.models import mart
 
 
@@ -98,6 +99,13 @@ PAY_GAP_BY_SECTOR_TREND_SQL = (
     "SELECT a.nace_r2, a.year, a.countries, a.mean_pay_gap, a.mean_pay_gap - b.mean_pay_gap AS change "
     "FROM y a LEFT JOIN y b ON b.nace_r2 = a.nace_r2 AND b.year = a.year - 1")
 
+HOURS_GAP_BY_WORKTIME_SQL = (
+    "SELECT geo AS country, CAST(replace(substr(period, 2), '_', '') AS BIGINT) AS year, worktime, "
+    "AVG(CASE WHEN sex = 'M' THEN v END) AS hours_worked_m, AVG(CASE WHEN sex = 'F' THEN v END) AS hours_worked_f, "
+    "AVG(CASE WHEN sex = 'M' THEN v END) - AVG(CASE WHEN sex = 'F' THEN v END) AS hours_worked_delta "
+    "FROM (UNPIVOT (SELECT * FROM hours_worked WHERE sex IN ('M', 'F')) ON COLUMNS('^y_?[0-9]+$') "
+    "INTO NAME period VALUE v) WHERE NOT isnan(v) GROUP BY 1, 2, 3")
+
 MARRIAGE_RATE_DROP_SQL = (
     "WITH v AS (SELECT country, year, avg(marriage_rate) AS v FROM (" + STAGING_MARRIAGE_RATE_SQL + ") "
     "WHERE country IS NOT NULL GROUP BY country, year), "
@@ -193,6 +201,17 @@ def pay_gap_by_sector_trend(spark: SparkSession, source: str) -> DataFrame:
     return A.yearly_trend(long, "gender_pay_gap", "mean_pay_gap", by=["nace_r2"])
 
 
+def hours_gap_by_worktime(spark: SparkSession, source: str) -> DataFrame:
+    """Per country, year and working-time code (full-time, part-time, total):
+    mean weekly hours of men and of women and their gap, so that a gap driven
+    by more women working part time can be told from a like-for-like gap."""
+    raw = slice_by(rename_geography(extract(spark, source, "hours_worked")), HOURS_WORKED.filters)
+    long = to_observations(raw, HOURS_WORKED.id_columns, "hours_worked", dataset="hours_worked")
+    panel = to_panel(long, ["country", "year", "worktime"], "sex",
+                     {"M": "hours_worked_m", "F": "hours_worked_f"}, "hours_worked", "avg")
+    return with_gap(panel, "hours_worked_m", "hours_worked_f", "hours_worked_delta")
+
+
 def marriage_rate_drop(spark: SparkSession, source: str) -> DataFrame:
     """Per country: the largest fall of the marriage rate between consecutive years."""
     return A.largest_fall(staged(spark, source, "marriage_rate"), "marriage_rate")
