@@ -77,7 +77,9 @@ def mart(panels: Mapping[str, DataFrame], name: str, *, dated: bool = False,
         out = out.select(year_end("year").alias("year_date"), *cols)
     if ordered is None:
         ordered = not dated
-    return sort_panel(out, KEYS) if ordered else out
+    # Sorted by key, NULLs last; rows tied on a repeated key are ordered by
+    # their measures so that the order is the same on every run.
+    return sort_panel(out, cols) if ordered else out
 
 
 def relationships(panels: Mapping[str, DataFrame], dated: bool = False) -> DataFrame:
