@@ -91,7 +91,9 @@ def store_dated_mart(spark: SparkSession, source: str, mart: str, folder: str,
 def sink_partitioned(spark: SparkSession, source: str) -> DataFrame:
     """The dated gender-gap mart stored with one folder per year_date, read back."""
     folder = f"{new_run_dir(spark, 'partitioned')}/gender_gap"
-    return store_dated_mart(spark, source, "gender_gap", folder, cluster=False)
+    # Range-partitioning on (year_date, country) rather than year_date alone
+    # keeps the write parallel: one task per year would not scale.
+    return store_dated_mart(spark, source, "gender_gap", folder)
 
 
 def sink_clustered(spark: SparkSession, source: str) -> DataFrame:

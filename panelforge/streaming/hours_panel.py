@@ -48,13 +48,15 @@ def upsert_batch(panel_dir: str):
 
 
 def start_hours_panel(spark: SparkSession, landing: str, raw_schema: StructType, panel_dir: str,
-                      checkpoint: str, *, files_per_batch: int = 1,
+                      checkpoint: str, *, files_per_batch: int = 64,
                       available_now: bool = True) -> StreamingQuery:
     """Start the stream from ``landing`` into ``panel_dir``.
 
     ``available_now`` processes everything that has arrived, in batches of
     ``files_per_batch`` files, then stops; otherwise the query keeps running
-    and picks up new files as they land.
+    and picks up new files as they land. Every batch rewrites the year
+    partitions it touches, so batches should be large enough for that to be
+    small next to the data they carry.
     """
     create_if_absent(spark, panel_dir, PANEL_SCHEMA, ["year"])
     rows = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
@@ -66,7 +68,7 @@ def start_hours_panel(spark: SparkSession, landing: str, raw_schema: StructType,
 
 
 def run_available(spark: SparkSession, landing: str, raw_schema: StructType, panel_dir: str,
-                  checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                  checkpoint: str, files_per_batch: int = 64) -> DataFrame:
     """Process every landed file not yet consumed, then return the panel."""
     query = start_hours_panel(spark, landing, raw_schema, panel_dir, checkpoint,
                               files_per_batch=files_per_batch, available_now=True)

@@ -20,11 +20,11 @@ def test_panel_survives_restart_between_arrivals(spark, odd, scratch):
     for name in parts[:2]:
         files.rename(f"{holding}/{name}", f"{landing}/{name}")
     panel, checkpoint = f"{scratch}/panel", f"{scratch}/checkpoint"
-    first = run_available(spark, landing, raw.schema, panel, checkpoint)
+    first = run_available(spark, landing, raw.schema, panel, checkpoint, files_per_batch=1)
     assert first.count() > 0
     for name in parts[2:]:
         files.rename(f"{holding}/{name}", f"{landing}/{name}")
-    resumed = run_available(spark, landing, raw.schema, panel, checkpoint)
+    resumed = run_available(spark, landing, raw.schema, panel, checkpoint, files_per_batch=1)
     expected = stage(load(raw, HOURS_WORKED), HOURS_WORKED)
     ok, why = rows_equal(resumed.collect(), expected.collect())
     assert ok, why
