@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.jobs.common import extract, loaded, mart_of, namespaces, staged
-from panelforge.jobs.models import (LOAD_EMPLOYED_SQL, MART_GENDER_GAP_DATED_SQL,
+from panelforge.jobs.models import (LOAD_EMPLOYED_SQL, LOAD_HOURS_WORKED_SQL, MART_GENDER_GAP_DATED_SQL,
                                     MART_RELATIONSHIPS_DATED_SQL, STAGING_EMPLOYED_SQL,
-                                    STAGING_HOURS_WORKED_SQL, LOAD_HOURS_WORKED_SQL)
+                                    STAGING_HOURS_WORKED_SQL)
 from panelforge.operators.reshape import rename_geography, slice_by
 from panelforge.plans.datasets import DATASETS, DECLARED, HOURS_WORKED, NAMESPACES, mart_schema
 from panelforge.plans.models import load

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,16 @@ def ingest(spark: SparkSession, name: str, source: str, lake: str, *, fmt: str =
     raise EmptyExtractError(f"dataset {name!r} is still empty after {attempts} attempts")
 
 
-def ingest_all(spark: SparkSession, names: Sequence[str], source: str, lake: str, **kw) -> dict[str, DataFrame]:
-    """Land several extracts in order; the first one still empty raises."""
-    return {n: ingest(spark, n, source, lake, **kw) for n in names}
+def ingest_all(spark: SparkSession, names: Sequence[str], source: str, lake: str, *,
+               parallel: bool = True, **kw) -> dict[str, DataFrame]:
+    """Land several extracts; if any stays empty, the first such in ``names`` raises.
+
+    With ``parallel`` the extracts are landed concurrently (one Spark job
+    each, submitted from driver threads), so a late extract's waits do not
+    hold up the others.
+    """
+    if not parallel or len(names) < 2:
+        return {n: ingest(spark, n, source, lake, **kw) for n in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        futures = {n: pool.submit(ingest, spark, n, source, lake, **kw) for n in names}
+    return {n: futures[n].result() for n in names}

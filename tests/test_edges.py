@@ -191,3 +191,12 @@ def test_csv_and_tsv_extracts_read_ids_as_text_and_years_as_doubles(spark, scrat
                              ("y2020", "double"), ("y_2021", "double")]
     assert sorted(tuple(r) for r in landed.collect()) == [("A", "MARRT", "007", 3.0, 2.0),
                                                           ("A", "MARRT", "QA", 4.5, None)]
+
+
+def test_first_empty_extract_in_order_is_named(spark, scratch):
+    from panelforge.sources.extracts import ingest_all
+    good = spark.createDataFrame([("A", "MARRT", "QA", 1.0, 2.0)], MR)
+    good.write.parquet(os.path.join(scratch, "marriage_rate.parquet"))
+    with pytest.raises(EmptyExtractError, match="divorce_rate"):
+        ingest_all(spark, ["marriage_rate", "divorce_rate", "employed"], scratch, os.path.join(scratch, "lake"),
+                   sleep=lambda s: None)
