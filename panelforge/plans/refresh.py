@@ -164,18 +164,19 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     def stage_staging(n):
         def run():
             target = lake.staging(n)
-            create_if_absent(spark, target, panel_schema(DATASETS[n]))
             # The quarantine leaves one row per key, so the merge source is
-            # well defined without a separate key check.
+            # well defined without a separate key check. An absent target is
+            # created from the declared schema by the first merge.
             staged[target] = stage_merge(spark, mergeable(panel(n)), target, panel_schema(DATASETS[n]), KEYS)
         return run
 
-    def apply(target):
+    def apply(target, schema, partition_by=()):
         def run():
             if staged.get(target):
                 apply_staged(spark, target, staged[target], remove=True)
             else:
                 recover(spark, target)
+            create_if_absent(spark, target, schema, list(partition_by))
         return run
 
     def mart_step(m):
@@ -201,10 +202,10 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     steps += [(f"panel:{n}", panel_step(n)) for n in names]
     steps.append(("quarantine", quarantine_step))
     steps += [(f"staging-staged:{n}", stage_staging(n)) for n in names]
-    steps += [(f"staging:{n}", apply(lake.staging(n))) for n in names]
+    steps += [(f"staging:{n}", apply(lake.staging(n), panel_schema(DATASETS[n]))) for n in names]
     for m in marts:
         steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-staged:{m}", stage_mart(m)),
-                  (f"mart:{m}", apply(lake.mart(m)))]
+                  (f"mart:{m}", apply(lake.mart(m), mart_schema(m), ["year_date"]))]
     return steps
 
 

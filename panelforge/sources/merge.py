@@ -165,15 +165,19 @@ def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: Str
                 touched: Sequence[str] | None = None) -> str:
     """Write the merged rows of every affected unit; return the staged folder.
 
-    The target must exist. ``partition_by`` must be a function of the keys,
-    so that a key never moves between partitions. ``touched`` may list the
+    An absent target counts as empty (the staged copy then becomes the
+    target by one rename when applied). ``partition_by`` must be a function
+    of the keys, so that a key never moves between partitions. ``touched`` may list the
     source's partition values as text (for a source stored partitioned, see
     :func:`panelforge.sources.tables.partition_values`); otherwise they are
     computed from the source.
     """
     recover(spark, target)
     src = conform(source, schema)
-    current = read_partitioned(spark, target, schema)
+    if Files(spark).exists(target):
+        current = read_partitioned(spark, target, schema)
+    else:
+        current = spark.createDataFrame([], schema)
     staged = f"{work_dir(target)}/{_new_id()}"
     if partition_by:
         # The touched partition values are bounded by the partition domain
@@ -208,8 +212,8 @@ def merge_into(spark: SparkSession, source: DataFrame, target: str, schema: Stru
     """
     if check:
         check_keys(source, keys)
-    create_if_absent(spark, target, schema, [partition_by] if partition_by else [])
     staged = stage_merge(spark, source, target, schema, keys, partition_by, cluster_by, null_safe)
     if staged:
         apply_staged(spark, target, staged, remove=True)
+    create_if_absent(spark, target, schema, [partition_by] if partition_by else [])
     return read_partitioned(spark, target, schema)
