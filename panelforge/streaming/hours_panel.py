@@ -58,7 +58,6 @@ def start_hours_panel(spark: SparkSession, landing: str, raw_schema: StructType,
     partitions it touches, so batches should be large enough for that to be
     small next to the data they carry.
     """
-    create_if_absent(spark, panel_dir, PANEL_SCHEMA, ["year"])
     rows = spark.readStream.schema(raw_schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = (hours_panel_updates(rows).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
@@ -79,4 +78,6 @@ def run_available(spark: SparkSession, landing: str, raw_schema: StructType, pan
 
 
 def read_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
+    """The panel as stored; an empty typed panel if no batch has written yet."""
+    create_if_absent(spark, panel_dir, PANEL_SCHEMA, ["year"])
     return read_partitioned(spark, panel_dir, PANEL_SCHEMA)

@@ -31,3 +31,12 @@ def test_panel_survives_restart_between_arrivals(spark, odd, scratch):
     again = run_available(spark, landing, raw.schema, panel, checkpoint)
     ok, why = rows_equal(again.collect(), expected.collect())
     assert ok, why
+
+
+def test_stream_over_nothing_gives_an_empty_typed_panel(spark, odd, scratch):
+    raw = extract(spark, odd, "hours_worked")
+    landing = f"{scratch}/landing"
+    Files(spark).mkdirs(landing)
+    panel = run_available(spark, landing, raw.schema, f"{scratch}/panel", f"{scratch}/checkpoint")
+    assert panel.count() == 0
+    assert panel.columns == ["country", "year", "hours_worked_m", "hours_worked_f", "hours_worked_delta"]
