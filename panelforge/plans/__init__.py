@@ -1,0 +1 @@
+"""Dataset specs, declared schemas, models, analyses, reports and the two refresh modes."""

@@ -1,0 +1 @@
+"""The hours panel maintained continuously with Structured Streaming."""
