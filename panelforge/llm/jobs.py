@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.llm.blocks import extract_main_text, sample_texts, train_labeller
+from panelforge.llm.common import id_remainder
 from panelforge.llm.embeddings import near_duplicate_vectors
+from panelforge.llm.language import identify_languages, learn_languages
 from panelforge.llm.lines import drop_boilerplate_lines
 from panelforge.llm.mixing import cyclic_weights, mix_sources
+from panelforge.llm.packing import pack_documents
+from panelforge.llm.scoring import score_texts
 from panelforge.llm.secrets import find_secrets
 from panelforge.llm.simhash import near_duplicate_texts
 
@@ -44,3 +51,37 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text", "source")
     mixed = mix_sources(docs, cyclic_weights(docs))
     return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Log10 probability of every document under word frequencies and under a bit mixer; a tenth is held out."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scores = score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out from learning."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    held_out = id_remainder(F.col("doc_id"), 4) == 2
+    found = identify_languages(docs, learn_languages(docs.where(~held_out)), keep=["doc_id"])
+    found = found.select("row.doc_id", "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens stand in training sequences of 4,096, with a checksum of each piece.
+
+    ``tokenizers`` is the folder with the tokenizer files; TOKENIZER_DIR by default.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack_documents(spark.read.parquet(f"{source}/documents.parquet"), path, end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def main_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Article text of every page, without menus, notices, adverts, comments and other surroundings."""
+    pages = spark.read.parquet(f"{source}/pages.parquet")
+    found = extract_main_text(pages, train_labeller(sample_texts(pages)))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
