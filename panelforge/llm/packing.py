@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,8 +11,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Text that one group tokenizes and packs, and words whose tokens a group remembers at a time.
-GROUP_BYTES = 16 << 20
-WORDS_KEPT = 300_000
+GROUP_BYTES = 32 << 20
+WORDS_KEPT = 600_000
+#: A comma or full stop that ends a word; its tokens are its own where the tokenizer splits there.
+WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
 
 
 class WordTokens:
@@ -23,7 +27,10 @@ class WordTokens:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
-        self.by_word = self.encode(["one two\n three"])[0] == b"".join(self.encode(["one", "two", "three"]))
+        joined = lambda text, words: self.encode([text])[0] == b"".join(self.encode(words))
+        self.by_word = joined("one two\n three", ["one", "two", "three"])
+        # Fewer different words are left if case and a final comma or full stop make none.
+        self.plain = self.by_word and joined("One, TWO.", ["one", ",", "two", "."])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids as little-endian 32-bit integers."""
@@ -32,10 +39,10 @@ class WordTokens:
     def __call__(self, text: bytes) -> bytes:
         if not self.by_word:
             return self.encode([text.decode()])[0]
-        words = text.split()
+        words = (WORD_END.sub(rb" \1", text.lower()) if self.plain else text).split()
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = list(set(words) - self.known.keys())
+        new = [w for w in set(words) if w not in self.known]
         self.known.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
         return b"".join(map(self.known.__getitem__, words))
 

@@ -260,7 +260,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch, texts in text_blocks(batches, 1):
             if len(place) > 500_000:
                 place, known_hash, known_log = {}, known_hash[:0], known_log[:0]
-            new = list({b"", *(w for words in texts for w in words)} - place.keys())
+            new = [w for w in {b"", *(w for words in texts for w in words)} if w not in place]
             place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
             hashed = np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64).view(np.int64)
             at = np.minimum(np.searchsorted(hashes, hashed), max(0, len(hashes) - 1))
