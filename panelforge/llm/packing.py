@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-#: Text that one group tokenizes and packs, and words whose tokens a group remembers at a time.
+#: Text that one task tokenizes and packs, and words whose tokens it remembers at a time.
 GROUP_BYTES = 32 << 20
 WORDS_KEPT = 600_000
+#: Documents tokenized, and pieces returned, at a time.
+ROWS_AT_ONCE = 1000
 #: A comma or full stop that ends a word; its tokens are its own where the tokenizer splits there.
 WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
 
@@ -26,6 +31,9 @@ class WordTokens:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
         joined = lambda text, words: self.encode([text])[0] == b"".join(self.encode(words))
         self.by_word = joined("one two\n three", ["one", "two", "three"])
@@ -33,18 +41,29 @@ class WordTokens:
         self.plain = self.by_word and joined("One, TWO.", ["one", ",", "two", "."])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids as little-endian 32-bit integers."""
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: bytes) -> bytes:
+        """Ids of each text, as little-endian integers of ``kind``."""
+        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remember the ids of new words; those of letters only are encoded together and cut where words end."""
+        texts = [w.decode() for w in words]
+        letters = [t for t in texts if t.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, self.kind)
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize
+        if len(ends) == len(letters):
+            data, starts = ids.tobytes(), [0, *ends.tolist()]
+            self.known.update((t.encode(), data[a:b]) for t, a, b in zip(letters, starts, starts[1:], strict=False))
+            texts = [t for t in texts if not t.isalpha()]
+        self.known.update(zip((t.encode() for t in texts), self.encode(texts), strict=True))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
-            return self.encode([text.decode()])[0]
-        words = (WORD_END.sub(rb" \1", text.lower()) if self.plain else text).split()
+            return self.encode([t.decode() for t in texts])
+        split = [(WORD_END.sub(rb" \1", t.lower()) if self.plain else t).split() for t in texts]
         if len(self.known) > WORDS_KEPT:
             self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
-        self.known.update(zip(new, self.encode([w.decode() for w in new]), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        self.learn([w for w in {w for words in split for w in words} if w not in self.known])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def balance(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -106,24 +125,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 1 + size // GROUP_BYTES
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def pack(table: pa.Table) -> pa.Table:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = WordTokens(tokenizer)
-        end = np.array([end_id], "<u4").tobytes()
-        order = sorted(range(table.num_rows), key=lambda i: (table["doc_id"][i].as_py() is None, table["doc_id"][i].as_py()))
-        table = table.take(order)
-        ids = [tokens(t.as_buffer().to_pybytes()) + end for t in table["text"]]
-        lengths = np.array([len(i) // 4 for i in ids])
-        document, start, length, sequence, offset = np.array(
-            balance(lengths, capacity, 1 / (6 * hidden_size)), np.int64).reshape(-1, 5).T
-        cut = [ids[d][4 * s:4 * (s + n)] for d, s, n in zip(document.tolist(), start.tolist(), length.tolist(), strict=True)]
-        return pa.table({
-            "doc_id": table["doc_id"].take(pa.array(document)), "start": start, "length": length,
-            "ids": pa.array(cut, pa.binary()), "doc_tokens": lengths[document],
-            "sequence_id": (np.int64(table["part"][0].as_py()) << 32) + sequence, "offset": offset})
-
-    return (rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-            .groupBy("part").applyInArrow(pack, f"doc_id {id_type}, start bigint, length bigint, ids binary, "
-                                                "doc_tokens bigint, sequence_id bigint, offset bigint"))
+        end, width = np.array([end_id], tokens.kind).tobytes(), tokens.kind.itemsize
+        found = []
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = tokens([t.as_buffer().to_pybytes() for t in part.column(1)])
+                found += [(i is None, i, ids + end) for i, ids in zip(part.column(0).to_pylist(), texts, strict=True)]
+        tokens.known.clear()
+        # Whatever order rows arrive in, a task that runs again packs them alike.
+        found.sort(key=lambda row: (row[0], row[2]) if row[0] else row)
+        lengths = np.array([len(ids) // width for *_, ids in found], np.int64)
+        pieces = np.array(balance(lengths, capacity, 1 / (6 * hidden_size)), np.int64).reshape(-1, 5)
+        for at in range(0, len(pieces), ROWS_AT_ONCE):
+            document, start, length, sequence, offset = pieces[at:at + ROWS_AT_ONCE].T
+            cut = [np.frombuffer(found[d][2], tokens.kind, n, s * width).astype("<u4").tobytes()
+                   for d, s, n in zip(document.tolist(), start.tolist(), length.tolist(), strict=True)]
+            yield pa.record_batch({
+                "doc_id": pa.array([found[d][1] for d in document.tolist()], id_kind), "start": start, "length": length,
+                "ids": pa.array(cut, pa.binary()), "doc_tokens": lengths[document],
+                "sequence_id": (np.int64(TaskContext.get().partitionId()) << 32) + sequence, "offset": offset})
+
+    id_kind = to_arrow_type(docs.schema["doc_id"].dataType)
+    return rows.repartition(1 + size // GROUP_BYTES, "doc_id", "text").mapInArrow(
+        pack, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
