@@ -48,10 +48,10 @@ def grams(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for i in range(GRAM):
         hashes = (hashes + chars[i:len(hashes) + i] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
-    owner = owner[:len(hashes)]
-    # The space that ends a text starts the next one and none of its n-grams.
-    real = (chars[1:len(hashes) + 1] != 0) & (owner < len(texts))
-    return hashes[real], owner[real]
+    # An n-gram is one whose second character is a letter, and belongs to that letter's text:
+    # the space before it may stand for the end of an earlier one.
+    owner, real = owner[1:len(hashes) + 1], chars[1:len(hashes) + 1] != 0
+    return hashes[:len(real)][real], owner[real]
 
 
 @dataclass

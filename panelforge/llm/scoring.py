@@ -275,7 +275,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             yield pa.record_batch([
                 pa.array(row + np.arange(len(texts))), batch.column(0), pa.array(n),
                 pa.array(np.bincount(owner[~rare], minlength=len(texts))),
-                pa.array(np.bincount(owner[~rare], log[~rare], len(texts))),
+                pa.array(np.bincount(owner[~rare], log[~rare], len(texts)).astype(float)),
                 pa.array(np.add.reduceat(scores(spans), np.cumsum(sizes) - sizes)), pa.array(sizes),
                 pa.ListArray.from_arrays(pa.array(at), pa.array(known_hash[token[rare]]))],
                 names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "bytes", "rare"])
