@@ -58,11 +58,18 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 def pearson(y: str | Column, x: str | Column) -> Column:
     """Pearson correlation over complete pairs; NULL for a constant series.
 
-    ``corr`` raises on a constant series under ANSI mode; this form divides
-    the co-moment by the product of the second moments with ``try_divide``.
+    Whether a series is constant is read off its smallest and largest value:
+    merging partial second moments leaves a tiny remainder instead of zero.
     """
     y, x = col_of(y), col_of(x)
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varies(x, y) & varies(y, x), r)
+
+
+def varies(x: str | Column, y: str | Column) -> Column:
+    """Aggregate: whether ``x`` has two different values among the rows where ``y`` is set too."""
+    complete = value_if(col_of(y).isNotNull(), x)
+    return F.min(complete) < F.max(complete)
 
 
 def sign_with_tolerance(c: str | Column, eps: float = 1e-9) -> Column:

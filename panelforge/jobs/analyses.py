@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from panelforge.jobs.common import extract, mart_of, staged, staged_many
 from panelforge.operators.panel import to_panel, with_gap
 from panelforge.operators.reshape import rename_geography, slice_by, to_observations
-from panelforge.jobs.models import (GENDER_GAP_SQL, RELATIONSHIPS_SQL, STAGING_ACCIDENTS_SQL,
-                                    STAGING_EMPLOYED_SQL, STAGING_HOURS_WORKED_SQL,
-                                    STAGING_MARRIAGE_RATE_SQL)
 from panelforge.plans import analysis as A
 from panelforge.plans.datasets import AGGREGATE_AREAS, DATASETS, GENDER_PAY_GAP, HOURS_WORKED, mart_columns
-from panelforge.plans.models import mart
+from panelforge.plans.models import mart, stage_extract
 
 
 def _relationships(spark: SparkSession, source: str) -> DataFrame:
@@ -29,66 +26,7 @@ def _gender_gap(spark: SparkSession, source: str) -> DataFrame:
 
 
 # SQL helpers: Pearson r and least-squares slope with NULL for degenerate series.
-def _r(y: str, x: str) -> str:
-    return (f"CASE WHEN regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 "
-            f"THEN regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END")
-
-
-def _slope(y: str, x: str = "year") -> str:
-    return f"CASE WHEN regr_sxx({y}, {x}) > 0 THEN regr_sxy({y}, {x}) / regr_sxx({y}, {x}) END"
-
-
-def _trend_sql(source_sql: str, value: str, mean: str, extra_where: str = "") -> str:
-    return (
-        f"WITH y AS (SELECT year, CAST(count(DISTINCT country) AS BIGINT) AS countries, avg({value}) AS {mean} "
-        f"FROM ({source_sql}) WHERE country IS NOT NULL AND ({value}) IS NOT NULL {extra_where} GROUP BY year) "
-        f"SELECT a.year, a.countries, a.{mean}, a.{mean} - b.{mean} AS change "
-        f"FROM y a LEFT JOIN y b ON b.year = a.year - 1")
-
-
-PAY_GAP_CORRELATION_SQL = (
-    "SELECT country, CAST(regr_count(gender_pay_gap, marriage_rate) AS BIGINT) AS n_marriage, "
-    f"{_r('gender_pay_gap', 'marriage_rate')} AS r_marriage, "
-    "CAST(regr_count(gender_pay_gap, divorce_rate) AS BIGINT) AS n_divorce, "
-    f"{_r('gender_pay_gap', 'divorce_rate')} AS r_divorce "
-    f"FROM ({RELATIONSHIPS_SQL}) WHERE country IS NOT NULL GROUP BY country")
-
-MARRIAGE_AGE_GAP_TREND_SQL = (
-    "WITH s AS (SELECT country, "
-    f"{_slope('age_at_marriage_f')} AS slope_f, {_slope('age_at_marriage_m')} AS slope_m, "
-    f"{_slope('abs(age_at_marriage_m - age_at_marriage_f)')} AS slope_gap "
-    f"FROM ({RELATIONSHIPS_SQL}) WHERE country IS NOT NULL GROUP BY country) "
-    "SELECT *, CASE WHEN slope_gap IS NULL THEN NULL ELSE slope_gap < -1e-9 END AS narrowing FROM s")
-
-LABOUR_GAPS_SQL = (
-    "SELECT h.country, h.year, h.hours_worked_m - h.hours_worked_f AS hours_diff, "
-    "h.hours_worked_m / NULLIF(h.hours_worked_f, 0) AS hours_ratio, "
-    "a.accidents_m - a.accidents_f AS accidents_diff, a.accidents_m / NULLIF(a.accidents_f, 0) AS accidents_ratio, "
-    "e.employed_m - e.employed_f AS employed_diff, e.employed_m / NULLIF(e.employed_f, 0) AS employed_ratio "
-    f"FROM ({STAGING_HOURS_WORKED_SQL}) h "
-    f"LEFT JOIN ({STAGING_ACCIDENTS_SQL}) a ON h.country = a.country AND h.year = a.year "
-    f"LEFT JOIN ({STAGING_EMPLOYED_SQL}) e ON h.country = e.country AND h.year = e.year "
-    "WHERE h.country IS NOT NULL")
-
-GAP_CO_MOVEMENT_SQL = (
-    "WITH g AS (SELECT * FROM (" + GENDER_GAP_SQL + ") WHERE country IS NOT NULL), "
-    "l AS (SELECT country, year, gender_pay_gap, 'hours' AS gap, hours_worked_m - hours_worked_f AS diff FROM g "
-    "UNION ALL SELECT country, year, gender_pay_gap, 'accidents', accidents_m - accidents_f FROM g "
-    "UNION ALL SELECT country, year, gender_pay_gap, 'employed', employed_m - employed_f FROM g), "
-    f"s AS (SELECT country, gap, CAST(count(*) AS BIGINT) AS n_rows, {_slope('diff')} AS gap_slope, "
-    f"{_slope('gender_pay_gap')} AS pay_gap_slope FROM l "
-    "WHERE gender_pay_gap IS NOT NULL AND diff IS NOT NULL GROUP BY country, gap) "
-    "SELECT *, CASE WHEN gap_slope IS NULL OR pay_gap_slope IS NULL THEN NULL ELSE "
-    "(CASE WHEN abs(gap_slope) <= 1e-9 THEN 0 ELSE sign(gap_slope) END) = "
-    "(CASE WHEN abs(pay_gap_slope) <= 1e-9 THEN 0 ELSE sign(pay_gap_slope) END) END AS same_direction FROM s")
-
-PAY_GAP_TREND_SQL = _trend_sql(RELATIONSHIPS_SQL, "gender_pay_gap", "mean_pay_gap")
-PAY_GAP_TREND_EXCLUDING_SQL = _trend_sql(RELATIONSHIPS_SQL, "gender_pay_gap", "mean_pay_gap",
-                                         "AND country NOT IN ('XU36', 'XE19')")
-HOURS_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "hours_worked_delta", "mean_hours_gap")
-EMPLOYMENT_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "employed_m - employed_f", "mean_employment_gap")
-AGE_GAP_TREND_SQL = _trend_sql(RELATIONSHIPS_SQL, "age_at_marriage_m - age_at_marriage_f", "mean_age_gap")
-ACCIDENTS_GAP_TREND_SQL = _trend_sql(GENDER_GAP_SQL, "accidents_m - accidents_f", "mean_accidents_gap")
+
 
 PAY_GAP_BY_SECTOR_TREND_SQL = (
     "WITH l AS (SELECT nace_r2, geo AS country, CAST(replace(substr(period, 2), '_', '') AS BIGINT) AS year, "
@@ -106,32 +44,6 @@ HOURS_GAP_BY_WORKTIME_SQL = (
     "FROM (UNPIVOT (SELECT * FROM hours_worked WHERE sex IN ('M', 'F')) ON COLUMNS('^y_?[0-9]+$') "
     "INTO NAME period VALUE v) WHERE NOT isnan(v) GROUP BY 1, 2, 3")
 
-MARRIAGE_RATE_DROP_SQL = (
-    "WITH v AS (SELECT country, year, avg(marriage_rate) AS v FROM (" + STAGING_MARRIAGE_RATE_SQL + ") "
-    "WHERE country IS NOT NULL GROUP BY country, year), "
-    "f AS (SELECT a.country, a.year, b.v - a.v AS fall FROM v a JOIN v b "
-    "ON a.country = b.country AND b.year = a.year - 1 WHERE b.v - a.v > 0) "
-    "SELECT country, year, fall FROM (SELECT *, row_number() OVER (PARTITION BY country "
-    "ORDER BY fall DESC, year ASC) AS rn FROM f) WHERE rn = 1")
-
-DIVORCE_MARRIAGE_RATIO_SQL = (
-    "SELECT year, CAST(count(DISTINCT country) AS BIGINT) AS countries, avg(marriage_rate) AS mean_marriage, "
-    "avg(divorce_rate) AS mean_divorce, avg(divorce_rate) / NULLIF(avg(marriage_rate), 0) AS ratio "
-    f"FROM ({RELATIONSHIPS_SQL}) WHERE country IS NOT NULL AND marriage_rate IS NOT NULL "
-    "AND divorce_rate IS NOT NULL GROUP BY year")
-
-
-def _coverage_sql(mart: str, mart_sql: str) -> str:
-    measures = [c for c in mart_columns(mart) if c not in ("country", "year")]
-    parts = [f"SELECT '{mart}' AS mart, year, '{m}' AS measure, "
-             f"CAST(count(DISTINCT CASE WHEN {m} IS NOT NULL THEN country END) AS BIGINT) AS countries "
-             f"FROM ({mart_sql}) GROUP BY year" for m in measures]
-    return " UNION ALL ".join(parts)
-
-
-MART_COVERAGE_BY_YEAR_SQL = (_coverage_sql("relationships", RELATIONSHIPS_SQL) + " UNION ALL "
-                             + _coverage_sql("gender_gap", GENDER_GAP_SQL))
-
 
 def pay_gap_correlation(spark: SparkSession, source: str) -> DataFrame:
     """Per country: Pearson r of the pay gap with the marriage and divorce rates."""
@@ -186,9 +98,12 @@ def age_gap_trend(spark: SparkSession, source: str) -> DataFrame:
 
 
 def accidents_gap_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Per year: countries reporting accidents of both sexes, the mean of male
-    minus female accidents at work, and its change on the year before."""
-    return A.yearly_trend(_gender_gap(spark, source), F.col("accidents_m") - F.col("accidents_f"),
+    """Per year: countries reporting numbers of accidents for both sexes, the mean of
+    male minus female accidents at work, and its change on the year before.
+
+    Rates are left out: only rows in the unit NR are numbers of accidents."""
+    numbers = slice_by(extract(spark, source, "accidents"), {"unit": "NR"})
+    return A.yearly_trend(stage_extract(numbers, DATASETS["accidents"]), F.col("accidents_m") - F.col("accidents_f"),
                           "mean_accidents_gap")
 
 

@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.jobs.common import extract, extracts, staged_many
-from panelforge.jobs.models import (STAGING_ACCIDENTS_SQL, STAGING_AGE_AT_MARRIAGE_SQL,
-                                    STAGING_DIVORCE_RATE_SQL, STAGING_EMPLOYED_SQL,
-                                    STAGING_GENDER_PAY_GAP_SQL, STAGING_HOURS_WORKED_SQL,
-                                    STAGING_MARRIAGE_RATE_SQL)
 from panelforge.operators.checks import dimension_profile, dimension_values
 from panelforge.operators.reshape import rename_geography
 from panelforge.plans import reports
@@ -92,19 +88,6 @@ def filter_code_coverage(spark: SparkSession, source: str) -> DataFrame:
     return reports.union_all(parts)
 
 
-def _coverage_sql() -> str:
-    parts = []
-    for name, spec in DATASETS.items():
-        for column, code in reports.relied_codes(spec):
-            parts.append(f"SELECT '{name}' AS dataset, '{column}' AS \"column\", '{code}' AS code, "
-                         f"CAST(count(*) FILTER (WHERE {column} = '{code}') AS BIGINT) AS matching_rows "
-                         f"FROM {name}")
-    return " UNION ALL ".join(parts)
-
-
-FILTER_CODE_COVERAGE_SQL = _coverage_sql()
-
-
 def load_drop_report(spark: SparkSession, source: str) -> DataFrame:
     """Per load model: rows in, rows kept, and cells dropped as NULL or NaN."""
     return reports.union_all([reports.drop_report(extract(spark, source, n), n, s)
@@ -145,22 +128,3 @@ def staging_key_audit(spark: SparkSession, source: str) -> DataFrame:
     return reports.panel_audit(staged_many(spark, source, DATASETS))
 
 
-def _audit_sql() -> str:
-    panels = {
-        "marriage_rate": STAGING_MARRIAGE_RATE_SQL, "divorce_rate": STAGING_DIVORCE_RATE_SQL,
-        "age_at_marriage": STAGING_AGE_AT_MARRIAGE_SQL, "gender_pay_gap": STAGING_GENDER_PAY_GAP_SQL,
-        "hours_worked": STAGING_HOURS_WORKED_SQL, "accidents": STAGING_ACCIDENTS_SQL,
-        "employed": STAGING_EMPLOYED_SQL,
-    }
-    parts = []
-    for name, sql in panels.items():
-        parts.append(
-            f"SELECT '{name}' AS panel, CAST(coalesce(sum(n), 0) AS BIGINT) AS row_count, "
-            "CAST(count(*) FILTER (WHERE country IS NOT NULL) AS BIGINT) AS distinct_keys, "
-            "CAST(count(*) FILTER (WHERE country IS NOT NULL AND n > 1) AS BIGINT) AS duplicate_keys, "
-            "CAST(coalesce(sum(n) FILTER (WHERE country IS NULL), 0) AS BIGINT) AS null_country_rows "
-            f"FROM (SELECT country, year, count(*) AS n FROM ({sql}) GROUP BY country, year)")
-    return " UNION ALL ".join(parts)
-
-
-STAGING_KEY_AUDIT_SQL = _audit_sql()

@@ -11,31 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.jobs.common import extract, namespaces, staged_many
-from panelforge.jobs.models import (LOAD_ACCIDENTS_SQL, LOAD_AGE_AT_MARRIAGE_SQL, LOAD_DIVORCE_RATE_SQL,
-                                    LOAD_EMPLOYED_SQL, LOAD_GENDER_PAY_GAP_SQL, LOAD_HOURS_WORKED_SQL,
-                                    LOAD_MARRIAGE_RATE_SQL, MART_GENDER_GAP_SQL, MART_RELATIONSHIPS_SQL,
-                                    STAGING_ACCIDENTS_SQL, STAGING_AGE_AT_MARRIAGE_SQL,
-                                    STAGING_DIVORCE_RATE_SQL, STAGING_EMPLOYED_SQL,
-                                    STAGING_GENDER_PAY_GAP_SQL, STAGING_HOURS_WORKED_SQL,
-                                    STAGING_MARRIAGE_RATE_SQL)
 from panelforge.plans import refresh as R
 from panelforge.plans.datasets import DATASETS, MARTS, mart_schema
 from panelforge.plans.reports import union_all
 from panelforge.sources.lake import new_run_dir
 from panelforge.sources.tables import read_partitioned
 
-STAGING_SQL = {
-    "marriage_rate": STAGING_MARRIAGE_RATE_SQL, "divorce_rate": STAGING_DIVORCE_RATE_SQL,
-    "age_at_marriage": STAGING_AGE_AT_MARRIAGE_SQL, "gender_pay_gap": STAGING_GENDER_PAY_GAP_SQL,
-    "hours_worked": STAGING_HOURS_WORKED_SQL, "accidents": STAGING_ACCIDENTS_SQL,
-    "employed": STAGING_EMPLOYED_SQL,
-}
-LOAD_SQL = {
-    "marriage_rate": LOAD_MARRIAGE_RATE_SQL, "divorce_rate": LOAD_DIVORCE_RATE_SQL,
-    "age_at_marriage": LOAD_AGE_AT_MARRIAGE_SQL, "gender_pay_gap": LOAD_GENDER_PAY_GAP_SQL,
-    "hours_worked": LOAD_HOURS_WORKED_SQL, "accidents": LOAD_ACCIDENTS_SQL, "employed": LOAD_EMPLOYED_SQL,
-}
-
 
 def prior_mart(spark: SparkSession, source: str, mart: str) -> DataFrame:
     """The delivered snapshot of a mart's stored state."""
@@ -56,14 +37,6 @@ def full_refresh(spark: SparkSession, source: str) -> DataFrame:
     return R.written_tables(spark, raw_root)
 
 
-FULL_REFRESH_SQL = " UNION ALL ".join(
-    [f"SELECT 'raw' AS layer, '{n}' AS name, CAST(count(*) AS BIGINT) AS rows FROM {n}" for n in DATASETS]
-    + [f"SELECT 'load', '{n}', CAST(count(*) AS BIGINT) FROM ({LOAD_SQL[n]})" for n in DATASETS]
-    + [f"SELECT 'staging', '{n}', CAST(count(*) AS BIGINT) FROM ({STAGING_SQL[n]})" for n in DATASETS]
-    + [f"SELECT 'analytics', 'relationships', CAST(count(*) AS BIGINT) FROM ({MART_RELATIONSHIPS_SQL})",
-       f"SELECT 'analytics', 'gender_gap', CAST(count(*) AS BIGINT) FROM ({MART_GENDER_GAP_SQL})"])
-
-
 # -------------------------------------------------------------- merge mode
 
 def merge_refresh(spark: SparkSession, source: str) -> DataFrame:
@@ -72,6 +45,13 @@ def merge_refresh(spark: SparkSession, source: str) -> DataFrame:
     return R.merge_refresh(spark, source, lake, "gender_gap", prior_mart(spark, source, "gender_gap"))
 
 
+def merge_refresh_restart(spark: SparkSession, source: str, stop_after: str = "staging-staged:accidents") -> DataFrame:
+    """The merge refresh stopped after a step and started again; equals one run without a stop."""
+    lake, prior = new_lake(spark, "merge-restart"), prior_mart(spark, source, "gender_gap")
+    R.run_steps(R.merge_refresh_steps(spark, source, lake, ["gender_gap"], {"gender_gap": prior}), until=stop_after)
+    return R.merge_refresh(spark, source, lake, "gender_gap", prior)
+
+
 def merge_upsert_mart(spark: SparkSession, source: str) -> DataFrame:
     """Merge the current extracts into the relationships mart's prior state."""
     lake = new_lake(spark, "merge-upsert")
@@ -91,10 +71,10 @@ def merge_refresh_all(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_quarantine(spark: SparkSession, source: str) -> DataFrame:
-    """Keys of the seven staging panels a merge sets aside, written beside the staging targets."""
+    """Keys of the seven staging panels a merge sets aside; their rows are written beside the staging targets."""
     lake = new_lake(spark, "quarantine")
     R.quarantined(staged_many(spark, source, DATASETS)).write.mode("overwrite").parquet(lake.quarantine)
-    return spark.read.parquet(lake.quarantine)
+    return R.quarantined_keys(spark.read.parquet(lake.quarantine))
 
 
 def merge_change_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -103,54 +83,3 @@ def merge_change_summary(spark: SparkSession, source: str) -> DataFrame:
     return union_all([R.change_summary(prior_mart(spark, source, m), R.new_mart(panels, m), m) for m in MARTS])
 
 
-def _mergeable_sql(name: str) -> str:
-    return (f"(SELECT * FROM ({STAGING_SQL[name]}) WHERE country IS NOT NULL "
-            "QUALIFY count(*) OVER (PARTITION BY country, year) = 1)")
-
-
-NEW_GENDER_GAP_SQL = (
-    "SELECT make_date(CAST(h.year AS INTEGER), 12, 31) AS year_date, h.country, h.year, h.hours_worked_m, "
-    "h.hours_worked_f, h.hours_worked_delta, g.gender_pay_gap, a.accidents_m, a.accidents_f, "
-    "e.employed_m, e.employed_f "
-    f"FROM {_mergeable_sql('hours_worked')} h "
-    f"LEFT JOIN {_mergeable_sql('gender_pay_gap')} g ON h.country = g.country AND h.year = g.year "
-    f"LEFT JOIN {_mergeable_sql('accidents')} a ON h.country = a.country AND h.year = a.year "
-    f"LEFT JOIN {_mergeable_sql('employed')} e ON h.country = e.country AND h.year = e.year")
-NEW_RELATIONSHIPS_SQL = (
-    "SELECT make_date(CAST(m.year AS INTEGER), 12, 31) AS year_date, m.country, m.year, m.marriage_rate, "
-    "d.divorce_rate, a.age_at_marriage_f, a.age_at_marriage_m, g.gender_pay_gap "
-    f"FROM {_mergeable_sql('marriage_rate')} m "
-    f"LEFT JOIN {_mergeable_sql('divorce_rate')} d ON m.country = d.country AND m.year = d.year "
-    f"LEFT JOIN {_mergeable_sql('age_at_marriage')} a ON m.country = a.country AND m.year = a.year "
-    f"LEFT JOIN {_mergeable_sql('gender_pay_gap')} g ON m.country = g.country AND m.year = g.year")
-
-
-def _merged_sql(prior: str, new_sql: str) -> str:
-    return (f"WITH n AS ({new_sql}) SELECT * FROM {prior} p WHERE NOT EXISTS "
-            "(SELECT 1 FROM n WHERE n.country = p.country AND n.year = p.year) UNION ALL SELECT * FROM n")
-
-
-MERGE_REFRESH_SQL = _merged_sql("gender_gap_prior", NEW_GENDER_GAP_SQL)
-MERGE_UPSERT_MART_SQL = _merged_sql("relationships_prior", NEW_RELATIONSHIPS_SQL)
-MERGE_REFRESH_ALL_SQL = (
-    f"SELECT 'relationships' AS mart, CAST(count(*) AS BIGINT) AS rows FROM ({MERGE_UPSERT_MART_SQL}) "
-    f"UNION ALL SELECT 'gender_gap', CAST(count(*) AS BIGINT) FROM ({MERGE_REFRESH_SQL})")
-MERGE_QUARANTINE_SQL = " UNION ALL ".join(
-    f"SELECT '{n}' AS panel, country, year, CAST(count(*) AS BIGINT) AS row_count FROM ({STAGING_SQL[n]}) "
-    "GROUP BY country, year HAVING country IS NULL OR count(*) > 1" for n in DATASETS)
-
-
-def _summary_sql(mart: str, prior: str, new_sql: str) -> str:
-    return (f"WITH p AS (SELECT DISTINCT country, year FROM {prior}), n AS (SELECT DISTINCT country, year "
-            f"FROM ({new_sql})) SELECT '{mart}' AS mart, "
-            "CAST(count(*) FILTER (WHERE p.country IS NOT NULL AND n.country IS NOT NULL) AS BIGINT) AS updated, "
-            "CAST(count(*) FILTER (WHERE p.country IS NULL) AS BIGINT) AS inserted, "
-            "CAST(count(*) FILTER (WHERE n.country IS NULL) AS BIGINT) AS kept, "
-            "CAST(count(*) AS BIGINT) AS total_after "
-            "FROM p FULL JOIN n ON p.country = n.country AND p.year = n.year")
-
-
-MERGE_CHANGE_SUMMARY_SQL = (
-    f"SELECT * FROM ({_summary_sql('relationships', 'relationships_prior', NEW_RELATIONSHIPS_SQL)}) UNION ALL "
-    f"SELECT * FROM ({_summary_sql('gender_gap', 'gender_gap_prior', NEW_GENDER_GAP_SQL)})")
-

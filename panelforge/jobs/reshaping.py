@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.jobs.common import extract, loaded, staged, staged_many
-from panelforge.jobs.models import (LOAD_ACCIDENTS_SQL, LOAD_HOURS_WORKED_SQL, LOAD_MARRIAGE_RATE_SQL,
-                                    STAGING_ACCIDENTS_SQL, STAGING_AGE_AT_MARRIAGE_SQL,
-                                    STAGING_EMPLOYED_SQL, STAGING_GENDER_PAY_GAP_SQL,
-                                    STAGING_HOURS_WORKED_SQL)
+from panelforge.jobs.models import LOAD_ACCIDENTS_SQL, LOAD_HOURS_WORKED_SQL, LOAD_MARRIAGE_RATE_SQL
 from panelforge.operators.checks import require_non_empty as check_non_empty
 from panelforge.operators.panel import align, preview, sort_panel, to_panel, with_gap
 from panelforge.operators.reshape import (drop_missing, project, rename_geography, slice_by,
@@ -129,7 +126,6 @@ PIVOT_SUM_SQL = (
     "SUM(CASE WHEN sex = 'T' THEN v END) AS accidents_t "
     f"FROM (UNPIVOT (SELECT * FROM accidents WHERE unit = 'NR') ON {_PERIODS} INTO NAME period VALUE v) "
     "WHERE NOT isnan(v) GROUP BY 1, 2")
-PIVOT_DELTA_SQL = f"SELECT *, employed_m - employed_f AS employed_delta FROM ({STAGING_EMPLOYED_SQL})"
 UNPIVOT_THEN_PIVOT_SQL = (
     "SELECT geo AS country, " + _YEAR + " AS year, "
     "AVG(CASE WHEN sex = 'F' THEN v END) AS value_f, AVG(CASE WHEN sex = 'M' THEN v END) AS value_m "
@@ -169,17 +165,6 @@ def unpivot_then_pivot(spark: SparkSession, source: str) -> DataFrame:
 
 # ---------------------------------------------------------- joins and order
 
-JOIN_LEFT_COMPOSITE_SQL = (
-    "SELECT g.country, g.year, g.gender_pay_gap, h.hours_worked_delta "
-    f"FROM ({STAGING_GENDER_PAY_GAP_SQL}) g LEFT JOIN ({STAGING_HOURS_WORKED_SQL}) h "
-    "ON g.country = h.country AND g.year = h.year")
-JOIN_SPINE_MULTIWAY_SQL = (
-    "SELECT e.country, e.year, e.employed_m, e.employed_f, a.accidents_m, a.accidents_f, h.hours_worked_delta "
-    f"FROM ({STAGING_EMPLOYED_SQL}) e "
-    f"LEFT JOIN ({STAGING_ACCIDENTS_SQL}) a ON e.country = a.country AND e.year = a.year "
-    f"LEFT JOIN ({STAGING_HOURS_WORKED_SQL}) h ON e.country = h.country AND e.year = h.year")
-SORT_BY_KEYS_SQL = f"SELECT * FROM ({STAGING_HOURS_WORKED_SQL}) ORDER BY country ASC NULLS LAST, year ASC"
-TOP_K_BY_KEYS_SQL = f"SELECT * FROM ({STAGING_AGE_AT_MARRIAGE_SQL}) ORDER BY country ASC NULLS LAST, year ASC LIMIT 20"
 YEAR_END_DATE_SQL = (f"SELECT DISTINCT year, make_date(CAST(year AS INTEGER), 12, 31) AS year_date "
                      f"FROM ({LOAD_MARRIAGE_RATE_SQL})")
 CASE_WHEN_NULL_SQL = (f"SELECT country, year, sex, CASE WHEN sex = 'M' THEN accidents END AS accidents_if_m "

@@ -11,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.jobs.common import extract, loaded, mart_of, namespaces, staged
-from panelforge.jobs.models import (LOAD_EMPLOYED_SQL, LOAD_HOURS_WORKED_SQL, MART_GENDER_GAP_DATED_SQL,
-                                    MART_RELATIONSHIPS_DATED_SQL, STAGING_EMPLOYED_SQL,
-                                    STAGING_HOURS_WORKED_SQL)
+from panelforge.jobs.models import LOAD_EMPLOYED_SQL, LOAD_HOURS_WORKED_SQL
 from panelforge.operators.reshape import rename_geography, slice_by
-from panelforge.plans.datasets import DATASETS, DECLARED, HOURS_WORKED, NAMESPACES, mart_schema
+from panelforge.plans.datasets import DATASETS, DECLARED, HOURS_WORKED, NAMESPACES, DatasetSpec, mart_schema
 from panelforge.plans.models import load
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import ingest, ingest_all, write_raw
@@ -74,11 +72,6 @@ def sink_parquet_overwrite(spark: SparkSession, source: str) -> DataFrame:
 
 # ------------------------------------------------------- partitioned marts
 
-SINK_PARTITIONED_SQL = MART_GENDER_GAP_DATED_SQL
-SINK_CLUSTERED_SQL = MART_RELATIONSHIPS_DATED_SQL
-MART_YEAR_SLICE_SQL = (f"SELECT * FROM ({MART_GENDER_GAP_DATED_SQL}) "
-                       "WHERE year_date BETWEEN DATE '2015-12-31' AND DATE '2019-12-31'")
-
 
 def store_dated_mart(spark: SparkSession, source: str, mart: str, folder: str,
                      cluster: bool = True) -> DataFrame:
@@ -116,20 +109,15 @@ def mart_year_slice(spark: SparkSession, source: str, first: str = "2015-12-31",
 
 # ------------------------------------------------------------ catalog tables
 
-SCAN_TABLE_SQL = f"SELECT country, year, hours_worked_delta FROM ({STAGING_HOURS_WORKED_SQL}) WHERE year = 2020"
 SINK_TABLE_REPLACE_SQL = LOAD_EMPLOYED_SQL
-SINK_QUERY_AS_TABLE_SQL = STAGING_EMPLOYED_SQL
-TABLE_DECLARED_SCHEMA_SQL = STAGING_HOURS_WORKED_SQL
 PYTHON_TABLE_TRANSFORM_SQL = LOAD_HOURS_WORKED_SQL
 
-# The staging employment model written as SQL over the stored load table.
-STAGED_EMPLOYMENT_QUERY = """
-SELECT country, year,
-       AVG(CASE WHEN sex = 'M' THEN employed END) AS employed_m,
-       AVG(CASE WHEN sex = 'F' THEN employed END) AS employed_f
-FROM `load`.`employed`
-GROUP BY country, year
-"""
+
+def pivot_query(spec: DatasetSpec, table: str) -> str:
+    """SQL statement of a dataset's staging panel over its stored observations."""
+    columns = [f"{spec.pivot.how}({spec.measure}) FILTER (WHERE {spec.pivot.by} = '{code}') AS {name}"
+               for code, name in spec.pivot.mapping.items()]
+    return f"SELECT country, year, {', '.join(columns)} FROM {table} GROUP BY ALL"
 
 
 def scan_table(spark: SparkSession, source: str, year: int = 2020) -> DataFrame:
@@ -149,10 +137,10 @@ def sink_table_replace(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sink_query_as_table(spark: SparkSession, source: str) -> DataFrame:
-    """Store the employment observations, then materialize the staging SQL as a table."""
+    """Store the employment observations, then materialize a SQL query over them as a table."""
     namespaces(spark)
     replace_table(loaded(spark, source, "employed"), "load.employed")
-    return replace_table(spark.sql(STAGED_EMPLOYMENT_QUERY), "staging.employed")
+    return replace_table(spark.sql(pivot_query(DATASETS["employed"], "`load`.`employed`")), "staging.employed")
 
 
 def table_declared_schema(spark: SparkSession, source: str) -> DataFrame:

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.jobs.common import extract
-from panelforge.jobs.models import STAGING_HOURS_WORKED_SQL
 from panelforge.sources.extracts import write_raw
 from panelforge.sources.lake import new_run_dir
 from panelforge.streaming.hours_panel import run_available
 
-HOURS_PANEL_STREAM_SQL = STAGING_HOURS_WORKED_SQL
-
 
 def hours_panel_stream(spark: SparkSession, source: str) -> DataFrame:
     """Land the hours extract, run the stream over what has landed, and

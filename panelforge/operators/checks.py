@@ -61,12 +61,13 @@ def dimension_profile(df: DataFrame, dims: Sequence[str], lg_k: int = 14) -> Dat
     2^lg_k buckets, about 0.8% relative standard error at lg_k = 14, exact
     for small cardinalities). The sketch is a compact binary object merged
     across tasks, so the profile costs one scan and constant memory whatever
-    the cardinality.
+    the cardinality. Sketches skip the empty string, which is counted apart.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for d in dims:
         aggs += [F.count(F.when(F.col(d).isNull(), 1)).alias(f"n_{d}"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg(F.col(d), lg_k)).alias(f"a_{d}")]
+                 (F.hll_sketch_estimate(F.hll_sketch_agg(F.col(d), lg_k))
+                  + F.coalesce(F.max(F.when(F.col(d) == "", 1)), F.lit(0))).alias(f"a_{d}")]
     one = df.agg(*aggs)
     stack = F.stack(F.lit(len(dims)), *[x for d in dims for x in
                                         (F.lit(d), F.col(f"n_{d}"), F.col(f"a_{d}"))])

@@ -3,9 +3,9 @@
 Each analysis is a lazy ``DataFrame -> DataFrame`` function over a mart or a
 panel. Per-country statistics are single aggregations (``regr_*``), so each
 country's series is reduced by partial aggregation and never collected into
-one task. Year-on-year changes join a per-year aggregate to itself on
-``year - 1`` -- a calendar predecessor, so a gap in years gives no change --
-instead of a window over one unpartitioned frame.
+one task. For year-on-year changes every yearly figure stands for its own year
+and for the next one, where a second aggregation brings it together with its
+calendar successor; a gap in years gives no change, and inputs are read once.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.functions.columns import pearson, safe_ratio, sign_with_tolerance
+from panelforge.functions.columns import pearson, safe_ratio, sign_with_tolerance, varies
 
 SLOPE_TOLERANCE = 1e-9
 
@@ -47,7 +47,7 @@ def slope(y, x="year"):
     """Least-squares slope of y on x; NULL with fewer than two distinct x."""
     y = F.col(y) if isinstance(y, str) else y
     x = F.col(x) if isinstance(x, str) else x
-    return F.regr_slope(y, x)
+    return F.when(varies(x, y), F.regr_slope(y, x))
 
 
 def marriage_age_gap_trend(relationships: DataFrame) -> DataFrame:
@@ -78,13 +78,17 @@ def yearly_trend(df: DataFrame, value, mean_name: str, entity: str = "country",
     per_year = rows.groupBy(*by, "year").agg(
         F.countDistinct(entity).cast("bigint").alias("countries"),
         F.avg("_v").alias(mean_name))
-    prev = per_year.select(*[F.col(c).alias(f"_p_{c}") for c in by],
-                           (F.col("year") + 1).alias("_p_year"), F.col(mean_name).alias("_prev"))
-    cond = F.col("year") == F.col("_p_year")
-    for c in by:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-    joined = per_year.join(prev, cond, "left")
-    return joined.select(*by, "year", "countries", mean_name, (F.col(mean_name) - F.col("_prev")).alias("change"))
+    both = with_previous(per_year, by, ["countries", mean_name], mean_name)
+    return both.select(*by, "year", "countries", mean_name, (F.col(mean_name) - F.col("previous")).alias("change"))
+
+
+def with_previous(per_year: DataFrame, by: Sequence[str], columns: Sequence[str], value: str) -> DataFrame:
+    """Add ``previous``, the ``value`` of the year before, to one row per ``by`` and ``year``."""
+    own = F.struct(F.col("year"), *[F.col(c) for c in columns], F.lit(None).cast("double").alias("previous"))
+    following = F.struct((F.col("year") + 1).alias("year"), *[F.lit(None).cast(per_year.schema[c].dataType).alias(c) for c in columns],
+                         F.col(value).alias("previous"))
+    return (per_year.select(*by, F.inline(F.array(own, following))).groupBy(*by, "year")
+            .agg(*[F.max(c).alias(c) for c in [*columns, "previous"]]).where(F.col(value).isNotNull()))
 
 
 def labour_gaps(hours: DataFrame, accidents: DataFrame, employed: DataFrame) -> DataFrame:
@@ -124,9 +128,8 @@ def largest_fall(panel: DataFrame, value: str, entity: str = "country") -> DataF
     years (the later year; the earliest on ties). Entities without a positive
     fall give no row. Several rows of one year are averaged first."""
     per_year = named(panel, entity).groupBy(entity, "year").agg(F.avg(value).alias("_v"))
-    prev = per_year.select(entity, (F.col("year") + 1).alias("year"), F.col("_v").alias("_prev"))
-    falls = per_year.join(prev, [entity, "year"], "inner") \
-                    .select(entity, "year", (F.col("_prev") - F.col("_v")).alias("fall")) \
+    falls = with_previous(per_year, [entity], ["_v"], "_v") \
+                    .select(entity, "year", (F.col("previous") - F.col("_v")).alias("fall")) \
                     .where(F.col("fall") > 0)
     best = falls.groupBy(entity).agg(F.max(F.struct(F.col("fall"), (-F.col("year")).alias("neg_year"))).alias("b"))
     return best.select(entity, (-F.col("b.neg_year")).cast("bigint").alias("year"), F.col("b.fall").alias("fall"))

@@ -34,7 +34,7 @@ from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import ingest
 from panelforge.sources.merge import apply_staged, create_if_absent, recover, stage_merge
-from panelforge.sources.tables import partition_values, read_partitioned, replace_table, spread_small
+from panelforge.sources.tables import partition_values, read_partitioned, replace_table, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -107,19 +107,33 @@ def run_steps(steps: Iterable[Step], until: str | None = None, parallel: bool =
 
 def mergeable(panel: DataFrame) -> DataFrame:
     """Rows whose country is set and whose (country, year) occurs once."""
-    unique = key_counts(panel, KEYS).where(F.col("country").isNotNull() & (F.col("row_count") == 1))
-    return panel.join(unique.select(*KEYS), list(KEYS), "left_semi")
+    measures = [c for c in panel.columns if c not in KEYS]
+    # Of a key that occurs once, any value is its only one.
+    return (panel.where(F.col("country").isNotNull()).groupBy(*KEYS)
+            .agg(F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in measures])
+            .where("_rows = 1").select(*panel.columns))
 
 
 def quarantined(panels: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys set aside, per panel: repeated (country, year), and NULL countries per year."""
+    """Rows set aside, with their panel's name: NULL countries and repeated (country, year).
+
+    Columns are those of all panels; measures of other panels are NULL. With
+    the rows of :func:`mergeable` these are the whole panel.
+    """
     parts = []
     for name, panel in panels.items():
-        counts = key_counts(panel, KEYS)
-        bad = counts.where(F.col("country").isNull() | (F.col("row_count") > 1))
-        parts.append(bad.select(F.lit(name).alias("panel"), "country", "year",
-                                F.col("row_count").cast("bigint").alias("row_count")))
-    return union_all(parts)
+        repeated = key_counts(panel, KEYS).where("country IS NOT NULL AND row_count > 1").select(*KEYS)
+        rows = panel.where(F.col("country").isNull()).unionByName(panel.join(repeated, list(KEYS), "left_semi"))
+        parts.append(rows.select(F.lit(name).alias("panel"), *panel.columns))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def quarantined_keys(rows: DataFrame) -> DataFrame:
+    """``panel, country, year, row_count`` of the rows set aside."""
+    return rows.groupBy("panel", *KEYS).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
 # ------------------------------------------------------------ merge mode
@@ -145,7 +159,7 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     def load_step(n):
         def run():
             # The landed extract was checked for rows when it was landed.
-            rows = load(spread_small(spark.read.parquet(lake.raw(n))), DATASETS[n], check_empty=False)
+            rows = load(spark.read.parquet(lake.raw(n)), DATASETS[n], check_empty=False)
             rows.write.mode("overwrite").parquet(lake.load(n))
         return run
 
@@ -183,7 +197,7 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
         def run():
             panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(DATASETS[n])) for n in MARTS[m]}
             new = mart(panels, m, dated=True, ordered=False)
-            new.write.mode("overwrite").partitionBy("year_date").parquet(lake.candidate(m))
+            write_partitioned(new, lake.candidate(m), ["year_date"], ["country"])
         return run
 
     def stage_mart(m):
@@ -250,7 +264,7 @@ def full_refresh_steps(spark: SparkSession, source: str, raw_root: str,
 
     def load_step(n):
         def run():
-            raw = spread_small(spark.read.parquet(f"{raw_root}/{n}"))
+            raw = spark.read.parquet(f"{raw_root}/{n}")
             replace_table(load(raw, DATASETS[n], check_empty=False), f"load.{n}")
         return run
 

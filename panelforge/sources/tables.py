@@ -86,8 +86,14 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def insert_declared(df: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """Replace the rows of a declared table with a conformed frame."""
-    conform(df, schema).write.insertInto(table, overwrite=True)
+    """Replace the rows of a declared table with a conformed frame.
+
+    Columns are matched by name: a table keeps its partition columns at the end.
+    """
+    stored = df.sparkSession.read.table(table)
+    if {(f.name, f.dataType) for f in stored.schema} != {(f.name, f.dataType) for f in schema}:
+        raise SchemaMismatch(f"table {table} exists with other columns: {stored.schema.simpleString()}")
+    conform(df, schema).select(*stored.columns).write.insertInto(table, overwrite=True)
     return df.sparkSession.read.table(table)
 
 
@@ -95,15 +101,6 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.table(table)
 
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Repartition a frame whose input yields fewer partitions than the
-    cluster's default parallelism, so that an extract delivered as a few large
-    files still unpivots and writes in parallel. Inputs already split wider
-    than the cluster are returned unchanged (no extra shuffle)."""
-    width = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(width) if df.rdd.getNumPartitions() < width else df
-
-
 def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Range-partition and sort on (partition columns, cluster columns)."""
     keys = [*partition_by, *cluster_by]
@@ -114,8 +111,12 @@ def clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[s
 
 def write_partitioned(df: DataFrame, uri: str, partition_by: Sequence[str],
                       cluster_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    """One folder per partition value; rows of a cluster key kept together."""
-    clustered(df, partition_by, cluster_by).write.mode(mode).partitionBy(*partition_by).parquet(uri)
+    """One folder per partition value; rows of a cluster key kept together.
+
+    Overwriting replaces the whole folder, whatever mode the session prefers for partitions.
+    """
+    clustered(df, partition_by, cluster_by).write.mode(mode).option("partitionOverwriteMode", "static") \
+        .partitionBy(*partition_by).parquet(uri)
 
 
 def partition_values(spark: SparkSession, uri: str, column: str) -> list[str]:

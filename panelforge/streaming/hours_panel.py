@@ -42,8 +42,13 @@ def upsert_batch(panel_dir: str):
     """A ``foreachBatch`` function upserting a batch of panel rows into ``panel_dir``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merge_into(spark, batch.select(*PANEL_SCHEMA.fieldNames()), panel_dir, PANEL_SCHEMA, KEYS,
-                   partition_by="year", check=False, null_safe=True)
+        # The merge runs several jobs; the stateful aggregation must run once.
+        rows = batch.select(*PANEL_SCHEMA.fieldNames()).persist()
+        try:
+            merge_into(spark, rows, panel_dir, PANEL_SCHEMA, KEYS,
+                       partition_by="year", check=False, null_safe=True)
+        finally:
+            rows.unpersist()
     return write
 
 

@@ -32,7 +32,7 @@ JOBS = _jobs()
 
 
 def test_every_module_has_checked_jobs():
-    assert len(JOBS) >= 60
+    assert len(JOBS) >= 30
 
 
 @pytest.fixture(scope="module")

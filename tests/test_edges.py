@@ -202,15 +202,6 @@ def test_first_empty_extract_in_order_is_named(spark, scratch):
                    sleep=lambda s: None)
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    from panelforge.sources.tables import spread_small
-    width = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread_small(narrow).rdd.getNumPartitions() == width
-    wide = spark.range(100).repartition(width * 2)
-    assert spread_small(wide) is wide
-
-
 def test_batched_emptiness_check_names_first_empty_dataset(spark):
     from panelforge.operators.checks import require_all_non_empty
     full = spark.createDataFrame([("A", "MARRT", "QA", 1.0, 2.0)], MR)

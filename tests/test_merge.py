@@ -112,7 +112,7 @@ def uninterrupted(spark, sf0001, tmp_path_factory):
     lake = R.Lake(str(tmp_path_factory.mktemp("once")))
     prior = spark.read.parquet(f"{sf0001}/gender_gap_prior.parquet")
     once = R.merge_refresh(spark, sf0001, lake, "gender_gap", prior)
-    return sorted(once.collect()), sorted(spark.read.parquet(lake.quarantine).collect())
+    return sorted(once.collect()), sorted(spark.read.parquet(lake.quarantine).collect(), key=str)
 
 
 @pytest.mark.parametrize("stop", ["load:employed", "quarantine", "staging-staged:accidents",
@@ -125,4 +125,4 @@ def test_refresh_resumed_after_any_stop_equals_one_run(spark, sf0001, scratch, u
     resumed = R.merge_refresh(spark, sf0001, lake, "gender_gap", prior)
     assert sorted(resumed.collect()) == once_rows
     assert resumed.columns == mart_schema("gender_gap").fieldNames()
-    assert sorted(spark.read.parquet(lake.quarantine).collect()) == once_quarantine
+    assert sorted(spark.read.parquet(lake.quarantine).collect(), key=str) == once_quarantine
