@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
-#: Text that one task tokenizes and packs, and words whose tokens it remembers at a time.
+#: Text that one task tokenizes and packs.
 GROUP_BYTES = 32 << 20
-WORDS_KEPT = 600_000
-#: Documents tokenized, and pieces returned, at a time.
+#: Words tokenized, and pieces returned, at a time.
+WORDS_AT_ONCE = 50_000
 ROWS_AT_ONCE = 1000
-#: A comma or full stop that ends a word; its tokens are its own where the tokenizer splits there.
-WORD_END = re.compile(rb"(?<=[a-z])([.,])(?=\s|\Z)")
+#: Punctuation that ends a word; its tokens are its own where the tokenizer splits there.
+WORD_END = r"([a-z])([[:punct:]]+)([\s\x0b]|$)"
 
 
 class WordTokens:
-    """Token ids of texts, with those of each word looked up once.
+    """Token ids of texts, with those of each different word looked up once.
 
     Where white space has no tokens of its own, a text's ids are those of its
     words in a row; otherwise each text is encoded as a whole.
@@ -34,36 +34,43 @@ class WordTokens:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         joined = lambda text, words: self.encode([text])[0] == b"".join(self.encode(words))
         self.by_word = joined("one two\n three", ["one", "two", "three"])
-        # Fewer different words are left if case and a final comma or full stop make none.
-        self.plain = self.by_word and joined("One, TWO.", ["one", ",", "two", "."])
+        # Fewer different words are left if case and final punctuation make none.
+        self.plain = self.by_word and joined("One, TWO.?'", ["one", ",", "two", ".?'"])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian integers of ``kind``."""
         return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words; those of letters only are encoded together and cut where words end."""
-        texts = [w.decode() for w in words]
-        letters = [t for t in texts if t.isalpha()]
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word; words of letters only are encoded together and cut where words end."""
+        letters = [w for w in words if w.isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, self.kind)
         ends = (np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize
-        if len(ends) == len(letters):
-            data, starts = ids.tobytes(), [0, *ends.tolist()]
-            self.known.update((t.encode(), data[a:b]) for t, a, b in zip(letters, starts, starts[1:], strict=False))
-            texts = [t for t in texts if not t.isalpha()]
-        self.known.update(zip((t.encode() for t in texts), self.encode(texts), strict=True))
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        if len(ends) != len(letters):
+            return self.encode(words)
+        data, starts = ids.tobytes(), [0, *ends.tolist()]
+        cut = (data[a:b] for a, b in zip(starts, starts[1:], strict=False))
+        others = iter(self.encode([w for w in words if not w.isalpha()]))
+        return [next(cut if w.isalpha() else others) for w in words]
+
+    def __call__(self, texts: pa.StringArray) -> list[bytes]:
         if not self.by_word:
-            return self.encode([t.decode() for t in texts])
-        split = [(WORD_END.sub(rb" \1", t.lower()) if self.plain else t).split() for t in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        self.learn([w for w in {w for words in split for w in words} if w not in self.known])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            return [ids for at in range(0, len(texts), ROWS_AT_ONCE) for ids in self.encode(texts[at:at + ROWS_AT_ONCE].to_pylist())]
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_END, r"\1 \2\3") if self.plain else texts
+        split = pc.ascii_split_whitespace(plain)
+        words = split.values.dictionary_encode()
+        known = [ids for at in range(0, len(words.dictionary), WORDS_AT_ONCE)
+                 for ids in self.encode_words(words.dictionary[at:at + WORDS_AT_ONCE].to_pylist())]
+        ids = pa.array(known, pa.binary()).take(words.indices)
+        found = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+        # Special tokens written out in a text are found before case and words are.
+        for token in self.added:
+            for at in pc.indices_nonzero(pc.match_substring(texts, token, ignore_case=True)).to_pylist():
+                found[at] = self.encode([texts[at].as_py()])[0]
+        return found
 
 
 def balance(lengths: np.ndarray, capacity: int, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -131,12 +138,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         tokens = WordTokens(tokenizer)
         end, width = np.array([end_id], tokens.kind).tobytes(), tokens.kind.itemsize
         found = []
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                texts = tokens([t.as_buffer().to_pybytes() for t in part.column(1)])
-                found += [(i is None, i, ids + end) for i, ids in zip(part.column(0).to_pylist(), texts, strict=True)]
-        tokens.known.clear()
+        for group in pa.Table.from_batches(batches, group_kind).combine_chunks().to_batches():
+            found += [(i is None, i, ids + end) for i, ids in zip(group.column(0).to_pylist(), tokens(group.column(1)), strict=True)]
         # Whatever order rows arrive in, a task that runs again packs them alike.
         found.sort(key=lambda row: (row[0], row[2]) if row[0] else row)
         lengths = np.array([len(ids) // width for *_, ids in found], np.int64)
@@ -151,5 +154,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                 "sequence_id": (np.int64(TaskContext.get().partitionId()) << 32) + sequence, "offset": offset})
 
     id_kind = to_arrow_type(docs.schema["doc_id"].dataType)
+    group_kind = pa.schema({"doc_id": id_kind, "text": pa.string()})
     return rows.repartition(1 + size // GROUP_BYTES, "doc_id", "text").mapInArrow(
         pack, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
