@@ -138,8 +138,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         tokens = WordTokens(tokenizer)
         end, width = np.array([end_id], tokens.kind).tobytes(), tokens.kind.itemsize
         found = []
-        for group in pa.Table.from_batches(batches, group_kind).combine_chunks().to_batches():
+        received = list(batches)
+        for group in pa.Table.from_batches(received).combine_chunks().to_batches() if received else []:
             found += [(i is None, i, ids + end) for i, ids in zip(group.column(0).to_pylist(), tokens(group.column(1)), strict=True)]
+        received = group = None
         # Whatever order rows arrive in, a task that runs again packs them alike.
         found.sort(key=lambda row: (row[0], row[2]) if row[0] else row)
         lengths = np.array([len(ids) // width for *_, ids in found], np.int64)
@@ -154,6 +156,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
                 "sequence_id": (np.int64(TaskContext.get().partitionId()) << 32) + sequence, "offset": offset})
 
     id_kind = to_arrow_type(docs.schema["doc_id"].dataType)
-    group_kind = pa.schema({"doc_id": id_kind, "text": pa.string()})
     return rows.repartition(1 + size // GROUP_BYTES, "doc_id", "text").mapInArrow(
         pack, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
