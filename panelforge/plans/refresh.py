@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.checks import key_counts
-from panelforge.plans.datasets import DATASETS, KEYS, MARTS, mart_schema, panel_schema
+from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec, mart_schema, panel_schema
 from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import ingest
@@ -145,8 +145,12 @@ def _datasets_of(marts: Iterable[str]) -> list[str]:
 
 def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Iterable[str],
                         priors: Mapping[str, DataFrame] | None = None,
-                        ingest_options: Mapping | None = None) -> list[Step]:
-    """The merge-mode refresh of ``marts`` as named steps."""
+                        ingest_options: Mapping | None = None, specs: Mapping[str, DatasetSpec] = DATASETS,
+                        prefix: str = "y") -> list[Step]:
+    """The merge-mode refresh of ``marts`` as named steps.
+
+    ``specs`` may carry other filters; ``prefix`` is what period labels of the extracts begin with.
+    """
     marts = list(marts)
     names = _datasets_of(marts)
     priors = priors or {}
@@ -154,23 +158,23 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     staged: dict[str, str] = {}
 
     def land(n):
-        return lambda: ingest(spark, n, source, f"{lake.root}/raw", **ingest_options)
+        return lambda: ingest(spark, n, source, f"{lake.root}/raw", prefix=prefix, **ingest_options)
 
     def load_step(n):
         def run():
             # The landed extract was checked for rows when it was landed.
-            rows = load(spark.read.parquet(lake.raw(n)), DATASETS[n], check_empty=False)
+            rows = load(spark.read.parquet(lake.raw(n)), specs[n], check_empty=False, prefix=prefix)
             rows.write.mode("overwrite").parquet(lake.load(n))
         return run
 
     def panel_step(n):
         def run():
-            panel = stage(spark.read.parquet(lake.load(n)), DATASETS[n])
+            panel = stage(spark.read.parquet(lake.load(n)), specs[n])
             panel.write.mode("overwrite").parquet(lake.candidate(n))
         return run
 
     def panel(n):
-        return read_partitioned(spark, lake.candidate(n), panel_schema(DATASETS[n]))
+        return read_partitioned(spark, lake.candidate(n), panel_schema(specs[n]))
 
     def quarantine_step():
         quarantined({n: panel(n) for n in names}).write.mode("overwrite").parquet(lake.quarantine)
@@ -181,7 +185,7 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
             # The quarantine leaves one row per key, so the merge source is
             # well defined without a separate key check. An absent target is
             # created from the declared schema by the first merge.
-            staged[target] = stage_merge(spark, mergeable(panel(n)), target, panel_schema(DATASETS[n]), KEYS)
+            staged[target] = stage_merge(spark, mergeable(panel(n)), target, panel_schema(specs[n]), KEYS)
         return run
 
     def apply(target, schema, partition_by=()):
@@ -195,7 +199,7 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
 
     def mart_step(m):
         def run():
-            panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(DATASETS[n])) for n in MARTS[m]}
+            panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(specs[n])) for n in MARTS[m]}
             new = mart(panels, m, dated=True, ordered=False)
             write_partitioned(new, lake.candidate(m), ["year_date"], ["country"])
         return run
@@ -216,7 +220,7 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     steps += [(f"panel:{n}", panel_step(n)) for n in names]
     steps.append(("quarantine", quarantine_step))
     steps += [(f"staging-staged:{n}", stage_staging(n)) for n in names]
-    steps += [(f"staging:{n}", apply(lake.staging(n), panel_schema(DATASETS[n]))) for n in names]
+    steps += [(f"staging:{n}", apply(lake.staging(n), panel_schema(specs[n]))) for n in names]
     for m in marts:
         steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-staged:{m}", stage_mart(m)),
                   (f"mart:{m}", apply(lake.mart(m), mart_schema(m), ["year_date"]))]
@@ -225,10 +229,10 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
 
 def merge_refresh(spark: SparkSession, source: str, lake: Lake, mart_name: str,
                   prior: DataFrame | None = None, until: str | None = None,
-                  **ingest_options) -> DataFrame:
+                  specs: Mapping[str, DatasetSpec] = DATASETS, prefix: str = "y", **ingest_options) -> DataFrame:
     """Run the merge-mode refresh of one mart and return the stored mart."""
     steps = merge_refresh_steps(spark, source, lake, [mart_name],
-                                {mart_name: prior} if prior is not None else {}, ingest_options)
+                                {mart_name: prior} if prior is not None else {}, ingest_options, specs, prefix)
     run_steps(steps, until)
     return read_partitioned(spark, lake.mart(mart_name), mart_schema(mart_name))
 
@@ -254,22 +258,26 @@ def change_summary(prior: DataFrame, new: DataFrame, mart_name: str) -> DataFram
 # ----------------------------------------------------------- replace mode
 
 def full_refresh_steps(spark: SparkSession, source: str, raw_root: str,
-                       ingest_options: Mapping | None = None) -> list[Step]:
-    """The replace-mode refresh of both marts as named steps (catalog tables)."""
+                       ingest_options: Mapping | None = None, specs: Mapping[str, DatasetSpec] = DATASETS,
+                       prefix: str = "y") -> list[Step]:
+    """The replace-mode refresh of both marts as named steps (catalog tables).
+
+    ``specs`` and ``prefix`` are those of :func:`merge_refresh_steps`.
+    """
     ingest_options = dict(ingest_options or {})
     names = list(DATASETS)
 
     def land(n):
-        return lambda: ingest(spark, n, source, raw_root, **ingest_options)
+        return lambda: ingest(spark, n, source, raw_root, prefix=prefix, **ingest_options)
 
     def load_step(n):
         def run():
             raw = spark.read.parquet(f"{raw_root}/{n}")
-            replace_table(load(raw, DATASETS[n], check_empty=False), f"load.{n}")
+            replace_table(load(raw, specs[n], check_empty=False, prefix=prefix), f"load.{n}")
         return run
 
     def stage_step(n):
-        return lambda: replace_table(stage(spark.read.table(f"load.{n}"), DATASETS[n]), f"staging.{n}")
+        return lambda: replace_table(stage(spark.read.table(f"load.{n}"), specs[n]), f"staging.{n}")
 
     def mart_step(m):
         def run():

@@ -11,8 +11,9 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.labels import label_year
@@ -26,30 +27,41 @@ def extract_path(source: str, name: str, fmt: str = "parquet") -> str:
     return f"{source.rstrip('/')}/{name}.{ext}"
 
 
+def cell_number(cell: Column) -> Column:
+    """Number of a text cell, without the letters that flag it (``12.1 p``).
+
+    An empty cell and the ``:`` placeholder, flagged or not, are NULL; any
+    other text raises an error that quotes it.
+    """
+    text = F.trim(cell)
+    number = F.regexp_extract(text, r"^([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*[a-z]*$", 1)
+    return F.when(text.rlike(r"^(:\s*[a-z]*)?$"), None).when(number != "", number.cast("double")) \
+            .when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double"))
+
+
 def read_raw(spark: SparkSession, uri: str, fmt: str = "parquet", prefix: str = "y") -> DataFrame:
     """Read one extract. Parquet keeps the schema stored in the file.
 
     For CSV or TSV every column is read as a string; columns whose name is a
-    period label are then cast to DOUBLE (an unparseable cell, such as a
-    ``:`` placeholder, becomes NULL).
+    period label then become numbers (:func:`cell_number`).
     """
     if fmt == "parquet":
         return spark.read.parquet(uri)
     sep = "\t" if fmt == "tsv" else ","
     df = spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false").csv(uri)
-    return df.select(*[F.expr(f"try_cast(trim(`{c}`) AS DOUBLE)").alias(c)
-                       if label_year(c, prefix) is not None else F.col(c) for c in df.columns])
+    return df.select(*[cell_number(F.col(f"`{c}`")).alias(c) if label_year(c, prefix) is not None else F.col(f"`{c}`")
+                       for c in df.columns])
 
 
 def read_extract(spark: SparkSession, source: str, name: str, fmt: str = "parquet") -> DataFrame:
     return read_raw(spark, extract_path(source, name, fmt), fmt)
 
 
-def try_read(spark: SparkSession, uri: str, fmt: str = "parquet") -> DataFrame | None:
+def try_read(spark: SparkSession, uri: str, fmt: str = "parquet", prefix: str = "y") -> DataFrame | None:
     """The extract, or None when it is missing or has no rows."""
     if not Files(spark).exists(uri):
         return None
-    df = read_raw(spark, uri, fmt)
+    df = read_raw(spark, uri, fmt, prefix)
     return None if df.isEmpty() else df
 
 
@@ -58,17 +70,19 @@ def write_raw(df: DataFrame, uri: str) -> None:
     df.write.mode("overwrite").parquet(uri)
 
 
-def ingest(spark: SparkSession, name: str, source: str, lake: str, *, fmt: str = "parquet",
+def ingest(spark: SparkSession, name: str, source: str, lake: str, *, fmt: str = "parquet", prefix: str = "y",
            attempts: int = 3, wait: float = 10.0,
-           reader: Callable[[SparkSession, str, str], DataFrame | None] = try_read,
+           reader: Callable[[SparkSession, str, str], DataFrame | None] | None = None,
            sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Land one delivered extract in the raw lake and return it read back.
 
     A missing or empty delivery counts as late: it is retried, ``attempts``
     in all, waiting ``wait`` seconds between attempts; after the last empty
     attempt a ValueError names the dataset. Errors other than emptiness
-    propagate at once. The geography header is renamed ``country``.
+    propagate at once. The geography header is renamed ``country``. ``prefix``
+    is what period labels begin with; a ``reader`` replaces :func:`try_read`.
     """
+    reader = reader or partial(try_read, prefix=prefix)
     uri = extract_path(source, name, fmt)
     for attempt in range(1, attempts + 1):
         df = reader(spark, uri, fmt)

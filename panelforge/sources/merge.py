@@ -117,6 +117,9 @@ def apply_staged(spark: SparkSession, target: str, staged: str, remove: bool = F
     writer = rows.write.mode("overwrite")
     if part:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
+    else:
+        # A full overwrite empties the target first: a damaged copy must fail before that.
+        rows.write.format("noop").mode("overwrite").save()
     writer.parquet(target)
     files.write_text(f"{staged}/{DONE}", manifest)
     if remove:

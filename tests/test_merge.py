@@ -4,11 +4,14 @@ Rows are built by the tests; values are invented.
 """
 
 import datetime as dt
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from panelforge.plans import refresh as R
-from panelforge.plans.datasets import mart_schema
+from panelforge.plans.datasets import DATASETS, MARTS, mart_schema
+from panelforge.sources.extracts import read_raw
 from panelforge.sources.lake import Files
 from panelforge.sources.merge import (DONE, READY, MergeKeyError, apply_staged, create_if_absent, merge_into,
                                       recover, stage_merge)
@@ -98,6 +101,17 @@ def test_stop_during_apply_is_repaired_by_reapplying(spark, scratch, part):
     assert _state(read_partitioned(spark, target, _schema(spark))) == RESULT
 
 
+def test_a_damaged_staged_copy_leaves_the_target_as_it_was(spark, scratch, part):
+    target = _seeded(spark, scratch, part)
+    staged = stage_merge(spark, spark.createDataFrame(SOURCE, SCHEMA), target, _schema(spark), KEYS, part)
+    for file in Path(f"{staged}/data").rglob("*.parquet"):
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"damaged for this test")
+    with pytest.raises(Exception):
+        apply_staged(spark, target, staged)
+    assert _state(read_partitioned(spark, target, _schema(spark))) == {(r[1], r[2]): r[3] for r in TARGET}
+
+
 def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
     target = _seeded(spark, scratch, "year_date")
     files = Files(spark)
@@ -126,3 +140,32 @@ def test_refresh_resumed_after_any_stop_equals_one_run(spark, sf0001, scratch, u
     assert sorted(resumed.collect()) == once_rows
     assert resumed.columns == mart_schema("gender_gap").fieldNames()
     assert sorted(spark.read.parquet(lake.quarantine).collect(), key=str) == once_quarantine
+
+
+def test_text_extracts_with_bare_years_and_flags_refresh_alike(spark, sf0001, scratch):
+    def cell(v):  # flags are made up for the test
+        return ":" if v != v or v is None else f"{v!r} p"
+
+    for n in MARTS["relationships"]:
+        wide = spark.read.parquet(f"{sf0001}/{n}.parquet").toPandas()
+        years = [c for c in wide.columns if c.startswith("y")]
+        for c in years:
+            wide[c] = [cell(v) for v in wide[c].astype(float).tolist()]
+        wide.rename(columns={c: c.lstrip("y") for c in years}).to_csv(f"{scratch}/{n}.tsv", sep="\t", index=False)
+    text = R.merge_refresh(spark, str(scratch), R.Lake(f"{scratch}/text"), "relationships", fmt="tsv", prefix="")
+    stored = R.merge_refresh(spark, sf0001, R.Lake(f"{scratch}/stored"), "relationships")
+    assert sorted(text.collect(), key=str) == sorted(stored.collect(), key=str) and stored.count()
+
+
+def test_a_refresh_takes_other_filters(spark, sf0001, scratch):
+    name = MARTS["relationships"][0]
+    none = {**DATASETS, name: replace(DATASETS[name], filters={"country": "no such country"})}
+    assert R.merge_refresh(spark, sf0001, R.Lake(f"{scratch}/none"), "relationships", specs=none).count() == 0
+
+
+def test_an_unreadable_cell_is_named(spark, scratch):
+    Path(f"{scratch}/x.tsv").write_text("geo\ty2020\nAA\t1.5 bp\nBB\t: c\nCC\t\n")
+    assert [r.y2020 for r in read_raw(spark, f"{scratch}/x.tsv", "tsv").collect()] == [1.5, None, None]
+    Path(f"{scratch}/y.tsv").write_text("geo\ty2020\nAA\t1,5\n")
+    with pytest.raises(Exception, match="not a number: 1,5"):
+        read_raw(spark, f"{scratch}/y.tsv", "tsv").collect()
