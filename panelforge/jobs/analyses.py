@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import extract, mart_of, staged, staged_many
+from panelforge.jobs.common import extract, loaded, mart_of, staged, staged_many
 from panelforge.operators.panel import to_panel, with_gap
 from panelforge.operators.reshape import rename_geography, slice_by, to_observations
 from panelforge.plans import analysis as A
 from panelforge.plans.datasets import AGGREGATE_AREAS, DATASETS, GENDER_PAY_GAP, HOURS_WORKED, mart_columns
-from panelforge.plans.models import mart, stage_extract
+from panelforge.plans.models import mart, stage, stage_extract
 
 
 def _relationships(spark: SparkSession, source: str) -> DataFrame:
@@ -127,6 +127,32 @@ def hours_gap_by_worktime(spark: SparkSession, source: str) -> DataFrame:
     return with_gap(panel, "hours_worked_m", "hours_worked_f", "hours_worked_delta")
 
 
+def accident_rate_gap(spark: SparkSession, source: str) -> DataFrame:
+    """Per country and year: accidents at work per thousand employed men and women, and the gap.
+
+    Accidents are counts (unit NR) and employment is in thousands (unit THS)."""
+    return A.accident_rate_gap(loaded(spark, source, "accidents", unit="NR"), loaded(spark, source, "employed", unit="THS"))
+
+
+def divorce_ratio_recovery(spark: SparkSession, source: str) -> DataFrame:
+    """Per country: did the divorce-to-marriage ratio return to its trend after the marriages lost in 2020?"""
+    return A.divorce_ratio_recovery(loaded(spark, source, "marriage_rate", indic_de="MARRT"),
+                                    loaded(spark, source, "divorce_rate", indic_de="DIVRT"), since=2020)
+
+
+def gap_convergence(spark: SparkSession, source: str) -> DataFrame:
+    """In how many countries men and women converge, or drift apart, in pay, age at marriage, hours and employment.
+
+    Employment is compared by rates (unit PC), not by numbers of people."""
+    p = staged_many(spark, source, ["gender_pay_gap", "age_at_marriage", "hours_worked"])
+    rates = stage(loaded(spark, source, "employed", unit="PC"), DATASETS["employed"])
+    return A.gap_convergence({
+        "pay": (p["gender_pay_gap"], F.col("gender_pay_gap")),
+        "marriage_age": (p["age_at_marriage"], F.col("age_at_marriage_m") - F.col("age_at_marriage_f")),
+        "hours": (p["hours_worked"], F.col("hours_worked_delta")),
+        "employment": (rates, F.col("employed_m") - F.col("employed_f"))})
+
+
 def marriage_rate_drop(spark: SparkSession, source: str) -> DataFrame:
     """Per country: the largest fall of the marriage rate between consecutive years."""
     return A.largest_fall(staged(spark, source, "marriage_rate"), "marriage_rate")

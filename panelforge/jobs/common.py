@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from panelforge.operators.checks import require_all_non_empty
-from panelforge.plans.datasets import DATASETS, MARTS, NAMESPACES
+from panelforge.plans.datasets import DATASETS, MARTS, NAMESPACES, only
 from panelforge.plans.models import load, mart, stage
 from panelforge.sources.extracts import read_extract
 from panelforge.sources.lake import warehouse_dir
@@ -22,9 +22,9 @@ def extracts(spark: SparkSession, source: str, names: Iterable[str]) -> dict[str
     return {n: extract(spark, source, n) for n in names}
 
 
-def loaded(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The long observations of one dataset, straight from its extract."""
-    return load(extract(spark, source, name), DATASETS[name])
+def loaded(spark: SparkSession, source: str, name: str, **codes: object) -> DataFrame:
+    """The long observations of one dataset, straight from its extract; ``codes`` narrow its filters."""
+    return load(extract(spark, source, name), only(DATASETS[name], **codes))
 
 
 def staged(spark: SparkSession, source: str, name: str) -> DataFrame:

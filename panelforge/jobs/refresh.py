@@ -7,12 +7,14 @@ the refresh merges the current extracts into it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.jobs.common import extract, namespaces, staged_many
-from panelforge.plans import refresh as R
-from panelforge.plans.datasets import DATASETS, MARTS, mart_schema
+from panelforge.plans import refresh as R, releases
+from panelforge.plans.datasets import DATASETS, MARTS, mart_schema, with_filters
 from panelforge.plans.reports import union_all
 from panelforge.sources.lake import new_run_dir
 from panelforge.sources.tables import read_partitioned
@@ -45,6 +47,32 @@ def merge_refresh(spark: SparkSession, source: str) -> DataFrame:
     return R.merge_refresh(spark, source, lake, "gender_gap", prior_mart(spark, source, "gender_gap"))
 
 
+#: Filters that leave one comparable series per country and measure of the gender-gap mart.
+ONE_SERIES = {
+    "hours_worked": {"sex": ["M", "F"], "nace_r2": "TOTAL", "wstatus": "EMP", "worktime": "TOTAL", "age": "Y15-74"},
+    "gender_pay_gap": {"unit": "PC", "nace_r2": "B-S_X_O"},
+    "accidents": {"unit": "NR", "sex": ["M", "F"], "nace_r2": "TOTAL"},
+    "employed": {"unit": "THS", "sex": ["M", "F"], "age": "Y15-74", "nace_r2": "TOTAL"},
+}
+
+
+def refresh_own_filters(spark: SparkSession, source: str, filters: Mapping[str, Mapping[str, object]] = ONE_SERIES) -> DataFrame:
+    """The merge refresh of the gender-gap mart with the caller's own load filters."""
+    lake = new_lake(spark, "own-filters")
+    return R.merge_refresh(spark, source, lake, "gender_gap", prior_mart(spark, source, "gender_gap"), specs=with_filters(filters))
+
+
+def refresh_text_releases(spark: SparkSession, source: str) -> DataFrame:
+    """Bring the relationships mart up to date with the office's half-yearly text releases."""
+    return releases.merge_releases(spark, extract(spark, source, "release_lines"), new_lake(spark, "text-releases"),
+                          "relationships", prior_mart(spark, source, "relationships"))
+
+
+def figure_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """Every published figure that a text release revised, added or withdrew; merged marts keep no trace of it."""
+    return releases.figure_revisions(extract(spark, source, "release_lines"))
+
+
 def merge_refresh_restart(spark: SparkSession, source: str, stop_after: str = "staging-staged:accidents") -> DataFrame:
     """The merge refresh stopped after a step and started again; equals one run without a stop."""
     lake, prior = new_lake(spark, "merge-restart"), prior_mart(spark, source, "gender_gap")

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.columns import pearson, safe_ratio, sign_with_tolerance, varies
+from panelforge.operators.panel import to_panel, with_gap
+from panelforge.plans.reports import union_all
 
 SLOPE_TOLERANCE = 1e-9
 
@@ -145,6 +147,60 @@ def divorce_marriage_ratio(relationships: DataFrame) -> DataFrame:
     return out.withColumn("ratio", safe_ratio("mean_divorce", "mean_marriage"))
 
 
+def restated_mean(long: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Mean of the different values per key, so that delivering a figure again changes nothing."""
+    return long.select(*keys, value).distinct().groupBy(*keys).agg(F.avg(value).alias(value))
+
+
+def accident_rate_gap(accidents: DataFrame, employed: DataFrame) -> DataFrame:
+    """Per country and year: accidents per employed of men and of women, and their gap.
+
+    Both inputs are long observations by ``sex``, of one unit each. A rate is
+    NULL when a figure is missing or nobody is employed.
+    """
+    keys = ["country", "year", "sex"]
+    rates = (restated_mean(named(accidents), keys, "accidents").join(restated_mean(named(employed), keys, "employed"), keys)
+             .withColumn("rate", safe_ratio("accidents", "employed")).where(F.col("rate").isNotNull()))
+    panel = to_panel(rates, ["country", "year"], "sex", {"M": "accident_rate_m", "F": "accident_rate_f"}, "rate")
+    return with_gap(panel, "accident_rate_m", "accident_rate_f", "accident_rate_gap")
+
+
+def divorce_ratio_recovery(marriages: DataFrame, divorces: DataFrame, since: int = 2020) -> DataFrame:
+    """Per country and year from ``since`` on: is the divorce-to-marriage ratio back on its earlier trend?
+
+    The trend is the least-squares line over the years before; a ratio is on it
+    when it lies no further off than the furthest of those years. Countries with
+    fewer than three such years give no row.
+    """
+    keys = ["country", "year"]
+    ratios = (restated_mean(named(marriages), keys, "marriage_rate").join(restated_mean(named(divorces), keys, "divorce_rate"), keys)
+              .withColumn("ratio", safe_ratio("divorce_rate", "marriage_rate")).where(F.col("ratio").isNotNull()))
+    country = Window.partitionBy("country")
+    earlier = lambda c: F.when(F.col("year") < since, c)
+    # Years are counted from the break, which keeps the sums of squares small.
+    x = F.col("year") - since
+    line = F.regr_intercept(earlier(F.col("ratio")), x).over(country) + F.regr_slope(earlier(F.col("ratio")), x).over(country) * x
+    off = F.abs(F.col("ratio") - F.col("expected"))
+    return (ratios.withColumn("known", F.count(earlier(F.col("ratio"))).over(country)).withColumn("expected", line)
+            .withColumn("furthest", F.max(earlier(off)).over(country))
+            .where((F.col("known") >= 3) & (F.col("year") >= since))
+            .select(*keys, "ratio", "expected", (off <= F.col("furthest") + SLOPE_TOLERANCE).alias("on_trend")))
+
+
+def gap_convergence(gaps: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """Per gap: countries whose gap has a trend, and how many of them narrow and widen.
+
+    ``gaps`` maps a name to a panel and the signed gap in it; its size counts.
+    """
+    parts = []
+    for name, (panel, gap) in gaps.items():
+        trend = named(panel).select("country", "year", F.abs(gap).alias("gap")).groupBy("country").agg(slope("gap").alias("s"))
+        parts.append(trend.agg(F.count("s").alias("countries"), F.count_if(F.col("s") < -SLOPE_TOLERANCE).alias("narrowing"),
+                               F.count_if(F.col("s") > SLOPE_TOLERANCE).alias("widening"))
+                     .select(F.lit(name).alias("gap"), "*"))
+    return union_all(parts)
+
+
 def coverage_by_year(mart_df: DataFrame, mart_name: str, measures: Sequence[str],
                      entity: str = "country") -> DataFrame:
     """Per year and measure: distinct named entities with a value (0 if none)."""

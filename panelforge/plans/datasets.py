@@ -8,7 +8,8 @@ library is generic over entity, period and dimension columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from types import MappingProxyType
 
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -99,6 +100,23 @@ DATASETS = MappingProxyType({s.name: s for s in (
     MARRIAGE_RATE, DIVORCE_RATE, AGE_AT_MARRIAGE, GENDER_PAY_GAP,
     HOURS_WORKED, ACCIDENTS, EMPLOYED)})
 
+
+def only(spec: DatasetSpec, **codes: object) -> DatasetSpec:
+    """``spec`` whose load keeps only these codes, besides its own filters."""
+    return replace(spec, filters=_m({**spec.filters, **codes}))
+
+
+def with_filters(filters: Mapping[str, Mapping[str, object]]) -> Mapping[str, DatasetSpec]:
+    """All datasets with ``filters`` (dataset -> column -> codes) in place of the built-in ones.
+
+    A dataset that ``filters`` leaves out is loaded whole. ``DATASETS`` stays as it is.
+    """
+    unknown = sorted(set(filters) - set(DATASETS))
+    if unknown:
+        raise ValueError(f"filters for unknown dataset(s) {unknown}")
+    return _m({n: replace(s, filters=_m(filters.get(n, {}))) for n, s in DATASETS.items()})
+
+
 # The two marts: a spine panel and the panels attached to it, in column order.
 RELATIONSHIPS_PANELS = ("marriage_rate", "divorce_rate", "age_at_marriage", "gender_pay_gap")
 GENDER_GAP_PANELS = ("hours_worked", "gender_pay_gap", "accidents", "employed")

@@ -12,7 +12,7 @@ check of :func:`load`, which reads at most one row.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelforge.functions.columns import year_end
 from panelforge.operators.checks import require_non_empty
 from panelforge.operators.panel import align, sort_panel, to_panel, with_gap
-from panelforge.operators.reshape import rename_geography, slice_by, to_observations
+from panelforge.operators.reshape import existing, rename_geography, slice_by, to_observations
 from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec, mart_columns
 
 
@@ -30,9 +30,13 @@ def load(raw: DataFrame, spec: DatasetSpec, *, check_empty: bool = True,
 
     The emptiness check runs on the raw extract, before the filters, so a
     filter that matches nothing yields an empty typed table; pass
-    ``require_rows_after_filter`` to make that an error too.
+    ``require_rows_after_filter`` to make that an error too. A filter on
+    anything but an id column of the extract raises, naming it.
     """
     raw = rename_geography(raw)
+    unknown = [c for c in spec.filters if c not in existing(raw, spec.id_columns)]
+    if unknown:
+        raise ValueError(f"dataset {spec.name!r} has no id column(s) {unknown} to filter on")
     if check_empty:
         require_non_empty(raw, spec.name)
     kept = slice_by(raw, spec.filters)
@@ -42,12 +46,15 @@ def load(raw: DataFrame, spec: DatasetSpec, *, check_empty: bool = True,
     return long.select(*spec.load_columns)
 
 
-def stage(long: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Long observations to the spec's staging panel (``spec.panel_columns``)."""
+def stage(long: DataFrame, spec: DatasetSpec, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Long observations to the spec's staging panel (``spec.panel_columns``).
+
+    Other ``keys`` give a panel for each of several deliveries, for example.
+    """
     if spec.pivot is None:
-        return long.select(*KEYS, spec.measure)
+        return long.select(*keys, spec.measure)
     p = spec.pivot
-    panel = to_panel(long, KEYS, p.by, p.mapping, spec.measure, p.how)
+    panel = to_panel(long, keys, p.by, p.mapping, spec.measure, p.how)
     if p.delta:
         panel = with_gap(panel, *p.delta)
     return panel

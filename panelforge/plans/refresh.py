@@ -21,7 +21,8 @@ named step, for running one layer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import logging
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.operators.checks import key_counts
+from panelforge.operators.reshape import slice_by
 from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec, mart_schema, panel_schema
 from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
@@ -64,6 +66,7 @@ class Lake:
 
 
 Step = tuple[str, Callable[[], None]]
+log = logging.getLogger(__name__)
 
 
 def layer_of(step_name: str) -> str:
@@ -105,25 +108,25 @@ def run_steps(steps: Iterable[Step], until: str | None = None, parallel: bool =
 
 # -------------------------------------------------------------- quarantine
 
-def mergeable(panel: DataFrame) -> DataFrame:
-    """Rows whose country is set and whose (country, year) occurs once."""
-    measures = [c for c in panel.columns if c not in KEYS]
+def mergeable(panel: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Rows whose country is set and whose key, (country, year) by default, occurs once."""
+    measures = [c for c in panel.columns if c not in keys]
     # Of a key that occurs once, any value is its only one.
-    return (panel.where(F.col("country").isNotNull()).groupBy(*KEYS)
+    return (panel.where(F.col("country").isNotNull()).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in measures])
             .where("_rows = 1").select(*panel.columns))
 
 
-def quarantined(panels: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows set aside, with their panel's name: NULL countries and repeated (country, year).
+def quarantined(panels: Mapping[str, DataFrame], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Rows set aside, with their panel's name: NULL countries and repeated keys.
 
     Columns are those of all panels; measures of other panels are NULL. With
     the rows of :func:`mergeable` these are the whole panel.
     """
     parts = []
     for name, panel in panels.items():
-        repeated = key_counts(panel, KEYS).where("country IS NOT NULL AND row_count > 1").select(*KEYS)
-        rows = panel.where(F.col("country").isNull()).unionByName(panel.join(repeated, list(KEYS), "left_semi"))
+        repeated = key_counts(panel, keys).where("country IS NOT NULL AND row_count > 1").select(*keys)
+        rows = panel.where(F.col("country").isNull()).unionByName(panel.join(repeated, list(keys), "left_semi"))
         parts.append(rows.select(F.lit(name).alias("panel"), *panel.columns))
     out = parts[0]
     for part in parts[1:]:
@@ -149,13 +152,13 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
                         prefix: str = "y") -> list[Step]:
     """The merge-mode refresh of ``marts`` as named steps.
 
-    ``specs`` may carry other filters; ``prefix`` is what period labels of the extracts begin with.
+    ``specs`` may carry other filters (:func:`panelforge.plans.datasets.with_filters`); a dataset
+    none of whose rows pass is logged and gives an empty panel. ``prefix`` is what period labels
+    of the extracts begin with.
     """
     marts = list(marts)
     names = _datasets_of(marts)
-    priors = priors or {}
     ingest_options = dict(ingest_options or {})
-    staged: dict[str, str] = {}
 
     def land(n):
         return lambda: ingest(spark, n, source, f"{lake.root}/raw", prefix=prefix, **ingest_options)
@@ -163,8 +166,10 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     def load_step(n):
         def run():
             # The landed extract was checked for rows when it was landed.
-            rows = load(spark.read.parquet(lake.raw(n)), specs[n], check_empty=False, prefix=prefix)
-            rows.write.mode("overwrite").parquet(lake.load(n))
+            raw = spark.read.parquet(lake.raw(n))
+            load(raw, specs[n], check_empty=False, prefix=prefix).write.mode("overwrite").parquet(lake.load(n))
+            if spark.read.parquet(lake.load(n)).isEmpty() and slice_by(raw, specs[n].filters).isEmpty():
+                log.warning("no row of dataset %s passes its filters %s", n, dict(specs[n].filters))
         return run
 
     def panel_step(n):
@@ -179,13 +184,27 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     def quarantine_step():
         quarantined({n: panel(n) for n in names}).write.mode("overwrite").parquet(lake.quarantine)
 
+    steps: list[Step] = [(f"raw:{n}", land(n)) for n in names]
+    steps += [(f"load:{n}", load_step(n)) for n in names]
+    steps += [(f"panel:{n}", panel_step(n)) for n in names]
+    steps.append(("quarantine", quarantine_step))
+    return steps + merge_steps(spark, lake, marts, lambda n: mergeable(panel(n)), priors)
+
+
+def merge_steps(spark: SparkSession, lake: Lake, marts: Iterable[str], new_rows: Callable[[str], DataFrame],
+                priors: Mapping[str, DataFrame] | None = None) -> list[Step]:
+    """Upsert ``new_rows(dataset)``, one row per key, into the staging targets, and the marts built from those."""
+    marts, priors = list(marts), priors or {}
+    names = _datasets_of(marts)
+    staged: dict[str, str] = {}
+
     def stage_staging(n):
         def run():
             target = lake.staging(n)
             # The quarantine leaves one row per key, so the merge source is
             # well defined without a separate key check. An absent target is
             # created from the declared schema by the first merge.
-            staged[target] = stage_merge(spark, mergeable(panel(n)), target, panel_schema(specs[n]), KEYS)
+            staged[target] = stage_merge(spark, new_rows(n), target, panel_schema(DATASETS[n]), KEYS)
         return run
 
     def apply(target, schema, partition_by=()):
@@ -199,7 +218,7 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
 
     def mart_step(m):
         def run():
-            panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(specs[n])) for n in MARTS[m]}
+            panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(DATASETS[n])) for n in MARTS[m]}
             new = mart(panels, m, dated=True, ordered=False)
             write_partitioned(new, lake.candidate(m), ["year_date"], ["country"])
         return run
@@ -215,12 +234,8 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
                                          touched=partition_values(spark, lake.candidate(m), "year_date"))
         return run
 
-    steps: list[Step] = [(f"raw:{n}", land(n)) for n in names]
-    steps += [(f"load:{n}", load_step(n)) for n in names]
-    steps += [(f"panel:{n}", panel_step(n)) for n in names]
-    steps.append(("quarantine", quarantine_step))
-    steps += [(f"staging-staged:{n}", stage_staging(n)) for n in names]
-    steps += [(f"staging:{n}", apply(lake.staging(n), panel_schema(specs[n]))) for n in names]
+    steps: list[Step] = [(f"staging-staged:{n}", stage_staging(n)) for n in names]
+    steps += [(f"staging:{n}", apply(lake.staging(n), panel_schema(DATASETS[n]))) for n in names]
     for m in marts:
         steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-staged:{m}", stage_mart(m)),
                   (f"mart:{m}", apply(lake.mart(m), mart_schema(m), ["year_date"]))]

@@ -27,16 +27,27 @@ def extract_path(source: str, name: str, fmt: str = "parquet") -> str:
     return f"{source.rstrip('/')}/{name}.{ext}"
 
 
-def cell_number(cell: Column) -> Column:
-    """Number of a text cell, without the letters that flag it (``12.1 p``).
+#: A number, or a colon for a missing figure; letters after either are flags.
+NUMBER_CELL = r"^([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*[A-Za-z]*$"
+MISSING_CELL = r"^(:\s*[A-Za-z]*)?$"
 
-    An empty cell and the ``:`` placeholder, flagged or not, are NULL; any
-    other text raises an error that quotes it.
-    """
+
+def flagged_number(cell: Column) -> Column:
+    """Number of a text cell, without the letters that flag it (``12.1 p``); NULL for any other text."""
+    number = F.regexp_extract(F.trim(cell), NUMBER_CELL, 1)
+    return F.when(number != "", number).cast("double")
+
+
+def unreadable(cell: Column) -> Column:
+    """Whether a text cell is neither a number nor missing (NULL, empty or ``:``)."""
     text = F.trim(cell)
-    number = F.regexp_extract(text, r"^([-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)\s*[a-z]*$", 1)
-    return F.when(text.rlike(r"^(:\s*[a-z]*)?$"), None).when(number != "", number.cast("double")) \
-            .when(text.isNotNull(), F.raise_error(F.concat(F.lit("not a number: "), text)).cast("double"))
+    return F.coalesce(~text.rlike(NUMBER_CELL) & ~text.rlike(MISSING_CELL), F.lit(False))
+
+
+def cell_number(cell: Column) -> Column:
+    """:func:`flagged_number`, but an unreadable cell raises an error that quotes it."""
+    return F.when(unreadable(cell), F.raise_error(F.concat(F.lit("not a number: "), cell)).cast("double")) \
+            .otherwise(flagged_number(cell))
 
 
 def read_raw(spark: SparkSession, uri: str, fmt: str = "parquet", prefix: str = "y") -> DataFrame:
