@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -135,6 +136,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs a task per core; threads beside it only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokens = WordTokens(tokenizer)
         end, width = np.array([end_id], tokens.kind).tobytes(), tokens.kind.itemsize
         found = []
@@ -142,6 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         for group in pa.Table.from_batches(received).combine_chunks().to_batches() if received else []:
             found += [(i is None, i, ids + end) for i, ids in zip(group.column(0).to_pylist(), tokens(group.column(1)), strict=True)]
         received = group = None
+        pa.default_memory_pool().release_unused()
         # Whatever order rows arrive in, a task that runs again packs them alike.
         found.sort(key=lambda row: (row[0], row[2]) if row[0] else row)
         lengths = np.array([len(ids) // width for *_, ids in found], np.int64)
