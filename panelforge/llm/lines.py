@@ -1,45 +1,58 @@
-"""Boilerplate lines: those that a large share of a site's pages carries."""
+"""Boilerplate lines: those that many different texts of a site carry."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Share of a text's characters that must stand in lines of its own for the text to count.
+OWN_SHARE = 0.25
+
 
 def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
-                           max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
-    """``docs`` without the lines that over ``max_ratio`` of their host's pages contain.
+                           max_ratio: float = 0.005, min_texts: int = 10) -> DataFrame:
+    """``docs`` without the lines that over ``max_ratio`` of their host's different texts contain.
 
-    Pages with a line are divided by the host's pages; a line counts once per
-    page. Lines on fewer than ``min_pages`` pages are never boilerplate, so small
-    sites stay whole, and blank lines aren't judged. A page with over half of its
-    characters in such lines is a copy of some other page rather than content
-    inside a template; it stays as it is, for a near-duplicate search to judge.
+    Copies of a whole text count once, and a line counts once per text. Lines in
+    fewer than ``min_texts`` different texts are never boilerplate, and blank
+    lines aren't judged. Edited copies of a text share most of their lines
+    without a template; so texts made up almost only of shared lines don't count
+    towards a line. A page with over half of its characters in boilerplate lines
+    stays as it is.
 
     All columns and rows stay, in their order of columns; ``text`` changes and
     ``lines_dropped`` (BIGINT) is added at the end, or replaced. Rows with a NULL
     host or text are kept unchanged, with 0 lines dropped.
 
-    Only 64-bit hashes of lines are shuffled. A host has at most (lines per page
+    Only 64-bit hashes of lines are shuffled. A host has at most (lines per text
     / ``max_ratio``) boilerplate lines, so their list stays small for any site.
     """
     split = F.split("text", "\n", -1)
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), F.col(text).alias("text"))
-    lines = rows.where("host IS NOT NULL").select(
-        "host", F.explode(F.array_distinct(F.transform(F.filter(split, lambda x: F.trim(x) != ""),
-                                                       lambda x: F.xxhash64(x)))).alias("line"))
-    pages = rows.where("host IS NOT NULL").groupBy("host").agg(F.count("*").alias("pages"))
-    boilerplate = (lines.groupBy("host", "line").agg(F.count("*").alias("with_line"))
-                   .where(F.col("with_line") >= min_pages)
-                   .join(pages, "host").where(F.col("with_line") > max_ratio * F.col("pages"))
-                   .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))
-    kept = F.filter(split, lambda x: ~F.array_contains("boilerplate", F.xxhash64(x)))
-    cleaned = (rows.join(boilerplate, "host", "left")
-               .withColumn("kept", F.when(F.col("boilerplate").isNotNull(), kept))
-               .withColumn("clean", F.array_join("kept", "\n"))
-               .withColumn("changed", F.coalesce(2 * F.length("clean") >= F.length("text"), F.lit(False))))
-    dropped = F.when(F.col("changed"), F.size(split) - F.size("kept")).otherwise(0).cast("long")
-    new_text = F.when(F.col("changed"), F.col("clean")).otherwise(F.col("text"))
+    texts = rows.where("host IS NOT NULL AND text IS NOT NULL").select("host", F.transform(
+        F.filter(F.array_distinct(split), lambda x: F.trim(x) != ""),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("n"))).alias("lines")).distinct()
+    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
+
+    def shared_lines(counted: DataFrame) -> DataFrame:
+        return (counted.select("host", F.explode("lines.line").alias("line"))
+                .groupBy("host", "line").agg(F.count("*").alias("with_line")).where(F.col("with_line") >= min_texts)
+                .join(sizes, "host").where(F.col("with_line") > max_ratio * F.col("texts"))
+                .groupBy("host").agg(F.collect_list("line").alias("shared")))
+
+    length = lambda lines: F.aggregate(lines, F.lit(0), lambda total, x: total + x["n"])
+    own = F.filter("lines", lambda x: ~F.array_contains("found", x["line"]))
+    with_content = (texts.join(shared_lines(texts), "host")
+                    .select("host", "lines", F.array_intersect("lines.line", "shared").alias("found"))
+                    .where(length(own) >= OWN_SHARE * length(F.col("lines"))))
+    cleaned = (rows.join(shared_lines(with_content), "host", "left")
+               .withColumn("found", F.array_intersect(F.transform(split, lambda x: F.xxhash64(x)), "shared"))
+               .withColumn("kept", F.when(F.size("found") > 0, F.filter(
+                   split, lambda x: ~F.array_contains("found", F.xxhash64(x))))))
+    clean = F.array_join("kept", "\n")
+    changed = F.coalesce(2 * F.length(clean) >= F.length("text"), F.lit(False))
+    dropped = F.when(changed, F.size(split) - F.size("kept")).otherwise(0).cast("long")
+    new_text = F.when(changed, clean).otherwise(F.col("text"))
     names = [c for c in docs.columns if c != "lines_dropped"]
     return cleaned.select(*((new_text if c == text else F.col("row").getField(c)).alias(c) for c in names),
                           dropped.alias("lines_dropped"))
