@@ -10,7 +10,7 @@ OWN_SHARE = 0.25
 
 
 def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
-                           max_ratio: float = 0.005, min_texts: int = 10) -> DataFrame:
+                           max_ratio: float = 0.005, min_texts: int = 3) -> DataFrame:
     """``docs`` without the lines that over ``max_ratio`` of their host's different texts contain.
 
     Copies of a whole text count once, and a line counts once per text. Lines in
