@@ -17,8 +17,8 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "t
     fewer than ``min_texts`` different texts are never boilerplate, and blank
     lines aren't judged. Edited copies of a text share most of their lines
     without a template; so texts made up almost only of shared lines don't count
-    towards a line. A page with over half of its characters in boilerplate lines
-    stays as it is.
+    towards a line, but lose it like all others once enough texts with content of
+    their own contain it.
 
     All columns and rows stay, in their order of columns; ``text`` changes and
     ``lines_dropped`` (BIGINT) is added at the end, or replaced. Rows with a NULL
@@ -49,10 +49,8 @@ def drop_boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "t
                .withColumn("found", F.array_intersect(F.transform(split, lambda x: F.xxhash64(x)), "shared"))
                .withColumn("kept", F.when(F.size("found") > 0, F.filter(
                    split, lambda x: ~F.array_contains("found", F.xxhash64(x))))))
-    clean = F.array_join("kept", "\n")
-    changed = F.coalesce(2 * F.length(clean) >= F.length("text"), F.lit(False))
-    dropped = F.when(changed, F.size(split) - F.size("kept")).otherwise(0).cast("long")
-    new_text = F.when(changed, clean).otherwise(F.col("text"))
+    dropped = F.coalesce(F.size(split) - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0)).cast("long")
+    new_text = F.coalesce(F.array_join("kept", "\n"), "text")
     names = [c for c in docs.columns if c != "lines_dropped"]
     return cleaned.select(*((new_text if c == text else F.col("row").getField(c)).alias(c) for c in names),
                           dropped.alias("lines_dropped"))
