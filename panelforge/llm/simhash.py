@@ -1,15 +1,13 @@
 """Near-duplicate texts by SimHash fingerprints that differ in few bits.
 
-Two fingerprints at most ``2 r`` bits apart have a value half way between them
-that is at most ``r`` bits from either. So every fingerprint lists all values
-within ``r`` bits of itself, and fingerprints that list the same value are
-linked; a link needs no other search.
-
-A fingerprint has 2,081 such variants at ``r = 2``. They are dealt out by a
-linear hash of the variant: flipping a bit changes the hash by a fixed code, so
-a task that gets the fingerprints lists just the variants that belong to its
-own slice, and the shuffle carries each fingerprint once per slice instead of
-every variant.
+The 64 bits are cut into ``d + 3`` blocks. Two fingerprints at most ``d`` bits
+apart agree on at least three of them, so each fingerprint is sent to one bucket
+for every choice of three blocks, and only fingerprints of one bucket are
+compared. A task needs one bucket at a time, however many documents there are.
+
+In a large bucket, as many versions of one text make it, pairs would grow with
+the square of its size. There every fingerprint lists all values within ``r =
+d / 2`` bits of itself: two that are at most ``d`` bits apart share such a value.
 """
 
 from __future__ import annotations
@@ -26,7 +24,12 @@ from pyspark.sql import functions as F
 from panelforge.llm.common import checkpointed
 from panelforge.llm.components import connected_components, local_components
 
-#: Bits of the hash that deals variants out to slices, and variants listed at a time.
+#: Blocks that fingerprints of one bucket agree on, and rows of buckets compared at a time.
+EQUAL_BLOCKS = 3
+ROWS_AT_ONCE = 500_000
+#: Buckets up to these sizes are compared together with others, and pair by pair; larger ones by variants.
+SMALL_BUCKET, PAIRED_BUCKET = 32, 1024
+#: Bits of the hash that deals variants out to parts, and variants listed at a time.
 HASH_BITS = 16
 VARIANTS_AT_ONCE = 4_000_000
 
@@ -81,11 +84,11 @@ def variant_hash(values: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def links_in_slice(fingerprints_: np.ndarray, slice_: int, slices: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints that share a variant of this slice, each with the smallest one it is linked to here."""
+def links_by_variants(fingerprints_: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fingerprints that share a variant, each with the smallest one it is linked to."""
     bits = np.unique(fingerprints_)
     masks = flip_masks(radius)
-    parts = slices
+    parts = 1
     while parts < 1 << HASH_BITS and len(bits) * len(masks) / parts > VARIANTS_AT_ONCE:
         parts *= 2
     bits_hash, masks_hash = variant_hash(bits) % parts, variant_hash(masks) % parts
@@ -96,7 +99,7 @@ def links_in_slice(fingerprints_: np.ndarray, slice_: int, slices: int, radius:
     present, first = np.unique(bits_hash[by_hash], return_index=True)
     last = np.append(first[1:], len(bits))
     labels = np.arange(len(bits))
-    for part in range(slice_, parts, slices):
+    for part in range(parts):
         wanted = present ^ part
         width = first_mask[wanted + 1] - first_mask[wanted]
         blocks, used = [], np.flatnonzero(width)
@@ -130,37 +133,82 @@ def links_in_slice(fingerprints_: np.ndarray, slice_: int, slices: int, radius:
     return bits[linked], bits[labels[linked]]
 
 
-def fingerprint_links(bits: DataFrame, max_distance: int = 4, slices: int = 64) -> DataFrame:
+def block_masks(max_distance: int) -> list[int]:
+    """The bits of every choice of ``EQUAL_BLOCKS`` blocks, as signed 64-bit masks."""
+    edges = np.linspace(0, 64, max_distance + EQUAL_BLOCKS + 1).astype(int).tolist()
+    blocks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:], strict=False)]
+    masks = [sum(chosen) for chosen in combinations(blocks, EQUAL_BLOCKS)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def links_in_buckets(keys: np.ndarray, bits: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all near fingerprints of each bucket; rows of a bucket (equal ``keys``) stand together."""
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    sizes = np.diff(np.append(starts, len(keys)))
+    left, right = [], []
+    ends = np.repeat(np.where(sizes <= SMALL_BUCKET, starts + sizes, 0), sizes)
+    at, step = np.arange(len(keys)), 1
+    while len(at := at[at + step < ends[at]]):
+        near = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= max_distance]
+        left.append(bits[near])
+        right.append(bits[near + step])
+        step += 1
+    for i in np.flatnonzero(sizes > SMALL_BUCKET):
+        bucket = bits[starts[i]:starts[i] + sizes[i]]
+        if sizes[i] > PAIRED_BUCKET:
+            a, b = links_by_variants(bucket, max_distance // 2)
+        else:
+            pairs = np.nonzero(np.bitwise_count(bucket[:, None] ^ bucket) <= max_distance)
+            labels = local_components(np.arange(len(bucket)), *pairs)
+            a, b = bucket, bucket[labels]
+        left.append(a[a != b])
+        right.append(b[a != b])
+    if not left:
+        return bits[:0], bits[:0]
+    left, right = np.concatenate(left), np.concatenate(right)
+    nodes = np.unique(np.concatenate([left, right]))
+    labels = local_components(np.arange(len(nodes)), np.searchsorted(nodes, left), np.searchsorted(nodes, right))
+    linked = labels != np.arange(len(nodes))
+    return nodes[linked], nodes[labels[linked]]
+
+
+def fingerprint_links(bits: DataFrame, max_distance: int = 4) -> DataFrame:
     """Links ``src, dst`` that connect all fingerprints (column ``bits``) at most ``max_distance`` bits apart.
 
     Fingerprints closer than that end up in one component of the links; not
-    every such pair is listed. ``max_distance`` is even. ``slices``, a power of
-    two, is the number of groups the variants are dealt to: each lists its
-    share of the variants in bounded pieces, so more slices spread the work
-    wider at the cost of sending every fingerprint to each of them.
+    every such pair is listed. ``max_distance`` is even.
     """
     if max_distance % 2 or max_distance < 0:
         raise ValueError("max_distance must be even: variants reach half of it")
-    if slices & (slices - 1) or not 0 < slices <= 1 << HASH_BITS:
-        raise ValueError(f"slices must be a power of two up to {1 << HASH_BITS}")
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                block = batch.column(0).to_numpy(zero_copy_only=False).tobytes()
-                yield pa.record_batch([pa.array(range(slices), pa.int32()), pa.array([block] * slices, pa.binary())],
-                                      names=["slice", "block"])
-
-    def meet(table: pa.Table) -> pa.Table:
-        values = np.concatenate([np.frombuffer(b.as_buffer(), np.uint64) for b in table["block"]])
-        src, dst = links_in_slice(values, table["slice"][0].as_py(), slices, max_distance // 2)
-        return pa.table({"src": src.view(np.int64), "dst": dst.view(np.int64)})
-
-    return (bits.select("bits").distinct().mapInArrow(deal, "slice int, block binary")
-            .groupBy("slice").applyInArrow(meet, "src bigint, dst bigint"))
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+            src, dst = links_in_buckets(keys, values, max_distance)
+            return pa.record_batch([pa.array(src.view(np.int64)), pa.array(dst.view(np.int64))], names=["src", "dst"])
 
-
-def near_duplicate_texts(docs: DataFrame, words: int = 4, max_distance: int = 4, slices: int = 64) -> DataFrame:
+        held, rows = [], 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            held.append([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            rows += batch.num_rows
+            if rows >= ROWS_AT_ONCE and held[0][0][0] != held[-1][0][-1]:
+                keys, values = (np.concatenate(c) for c in zip(*held, strict=True))
+                # The last bucket may go on in the next batch.
+                whole = np.searchsorted(keys, keys[-1])
+                yield links(keys[:whole], values[:whole].view(np.uint64))
+                held, rows = [[keys[whole:].copy(), values[whole:].copy()]], len(keys) - whole
+        if held:
+            keys, values = (np.concatenate(c) for c in zip(*held, strict=True))
+            yield links(keys, values.view(np.uint64))
+
+    keys = F.array(*(F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(mask).cast("long")))
+                     for i, mask in enumerate(block_masks(max_distance))))
+    return (bits.select("bits").distinct().select(F.explode(keys).alias("key"), "bits")
+            .repartition("key").sortWithinPartitions("key").mapInArrow(meet, "src bigint, dst bigint"))
+
+
+def near_duplicate_texts(docs: DataFrame, words: int = 4, max_distance: int = 4) -> DataFrame:
     """One row per document: ``doc_id, fingerprint, component_id``.
 
     ``fingerprint`` is the SimHash of the whole text in hexadecimal.
@@ -171,7 +219,7 @@ def near_duplicate_texts(docs: DataFrame, words: int = 4, max_distance: int = 4,
     other columns of ``docs`` are ignored, and an empty table gives an empty result.
     """
     prints = checkpointed(fingerprints(docs, words))
-    groups = connected_components(fingerprint_links(prints, max_distance, slices))
+    groups = connected_components(fingerprint_links(prints, max_distance))
     ids = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     members = (ids.join(groups, ids.bits == groups.node, "left")
                .select("bits", "first_id", F.coalesce("component", "bits").alias("component")))
