@@ -18,8 +18,9 @@ from panelforge.llm.packing import pack_documents
 from panelforge.llm.simhash import near_duplicate_texts
 from panelforge.sources.lake import Files, new_run_dir
 
-#: A text in none of the known languages has fewer of its n-grams explained by the best of them.
-MIN_LANGUAGE_SCORE = 0.1
+#: A text in none of the known languages has fewer of its n-grams explained by the best of them: mostly
+#: 0.15 to 0.35, as related languages share some, while new texts in a known one are nearly all above 0.85.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
