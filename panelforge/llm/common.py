@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.sources.lake import storage_root
@@ -31,6 +32,44 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.coalesce(F.crc32(F.encode(doc_id.cast("string"), "UTF-8")), F.lit(0)) % divisor
 
 
+def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of all texts in a row, a space after each text, and the text that each belongs to."""
+    chars = np.frombuffer("".join(t + " " for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    return chars, np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts])
+
+
+def parts(texts: list[str], chars: int = 1 << 18) -> Iterator[list[tuple[int, str]]]:
+    """The texts with their numbers, about ``chars`` characters at a time; longer texts are cut."""
+    held, size = [], 0
+    for i, text in enumerate(texts):
+        for at in range(0, max(1, len(text)), chars):
+            held.append((i, text[at:at + chars]))
+            size += len(held[-1][1]) + 1
+            if size >= chars:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def numbered(rows: DataFrame, order: list[str], group: str = "group") -> DataFrame:
+    """``rows`` with ``rank``, their place from 0 within ``group`` by ``order``, and ``size``, the rows of the group.
+
+    Rows are ranged over the cluster by group and order together, so a group of
+    any size is spread, and only counts per group and partition are added up.
+    The result is checkpointed; ``group`` may be a struct with NULLs.
+    """
+    placed = checkpointed(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+                          .withColumn("place", F.monotonically_increasing_id()))
+    # The upper bits of the ids are the partition, so those of one partition and group follow each other.
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    runs = placed.groupBy(group, "part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    upto = Window.partitionBy(group).orderBy("part")
+    runs = runs.select(group, "part", (F.col("first") - F.sum("n").over(upto) + F.col("n")).alias("shift"),
+                       F.sum("n").over(Window.partitionBy(group)).alias("size"))
+    return placed.join(runs, [group, "part"]).withColumn("rank", F.col("place") - F.col("shift")).drop("place", "part", "shift")

@@ -14,6 +14,7 @@ from panelforge.llm.language import identify_languages, learn_languages
 from panelforge.llm.lines import drop_boilerplate_lines
 from panelforge.llm.mixing import cyclic_weights, mix_sources
 from panelforge.llm.packing import pack_documents
+from panelforge.llm.quality import learn_quality, score_quality
 from panelforge.llm.scoring import score_texts
 from panelforge.llm.secrets import find_secrets
 from panelforge.llm.simhash import near_duplicate_texts
@@ -85,3 +86,12 @@ def main_texts(spark: SparkSession, source: str) -> DataFrame:
     pages = spark.read.parquet(f"{source}/pages.parquet")
     found = extract_main_text(pages, train_labeller(sample_texts(pages)))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_quality(spark: SparkSession, source: str, threshold: float = 0.3) -> DataFrame:
+    """Quality of every document as labelled ones teach it; a fifth is held out from learning."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    labels = spark.read.parquet(f"{source}/labels.parquet").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scores = score_quality(docs, learn_quality(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
