@@ -10,8 +10,9 @@ from panelforge.operators.checks import require_all_non_empty
 from panelforge.plans.datasets import DATASETS, MARTS, NAMESPACES, only
 from panelforge.plans.models import load, mart, stage
 from panelforge.sources.extracts import read_extract
-from panelforge.sources.lake import warehouse_dir
+from panelforge.sources.lake import PACKAGE_DIR, storage_root, warehouse_dir
 from panelforge.sources.tables import ensure_namespaces
+from panelforge.sources.versions import Lake
 
 
 def extract(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -48,3 +49,8 @@ def mart_of(spark: SparkSession, source: str, name: str, *, dated: bool = False,
 def namespaces(spark: SparkSession) -> None:
     """Make sure the load, staging and analytics namespaces exist."""
     ensure_namespaces(spark, NAMESPACES, warehouse_dir(spark))
+
+
+def home_lake(spark: SparkSession) -> Lake:
+    """The lake where deliveries land, the same for every run; each replaces the tables of the one before."""
+    return Lake(f"{storage_root(spark)}/{PACKAGE_DIR}/lake")

@@ -12,12 +12,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import extract, namespaces, staged_many
+from panelforge.jobs.common import extract, home_lake, namespaces, staged_many
 from panelforge.plans import refresh as R, releases
-from panelforge.plans.datasets import DATASETS, MARTS, mart_schema, with_filters
+from panelforge.plans.datasets import DATASETS, MARTS, with_filters
 from panelforge.plans.reports import union_all
 from panelforge.sources.lake import new_run_dir
-from panelforge.sources.tables import read_partitioned
+from panelforge.sources.versions import Lake
 
 
 def prior_mart(spark: SparkSession, source: str, mart: str) -> DataFrame:
@@ -25,8 +25,8 @@ def prior_mart(spark: SparkSession, source: str, mart: str) -> DataFrame:
     return extract(spark, source, f"{mart}_prior")
 
 
-def new_lake(spark: SparkSession, job: str) -> R.Lake:
-    return R.Lake(new_run_dir(spark, job))
+def new_lake(spark: SparkSession, job: str) -> Lake:
+    return Lake(new_run_dir(spark, job))
 
 
 # ------------------------------------------------------------ replace mode
@@ -34,9 +34,9 @@ def new_lake(spark: SparkSession, job: str) -> R.Lake:
 def full_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Rebuild raw, load, staging and both marts, each table replaced; report row counts."""
     namespaces(spark)
-    raw_root = f"{new_run_dir(spark, 'full-refresh')}/raw"
-    R.run_steps(R.full_refresh_steps(spark, source, raw_root))
-    return R.written_tables(spark, raw_root)
+    lake = home_lake(spark)
+    R.run_steps(R.full_refresh_steps(spark, source, lake))
+    return R.written_tables(spark, lake)
 
 
 # -------------------------------------------------------------- merge mode
@@ -73,7 +73,7 @@ def figure_revisions(spark: SparkSession, source: str) -> DataFrame:
     return releases.figure_revisions(extract(spark, source, "release_lines"))
 
 
-def merge_refresh_restart(spark: SparkSession, source: str, stop_after: str = "staging-staged:accidents") -> DataFrame:
+def merge_refresh_restart(spark: SparkSession, source: str, stop_after: str = "staging-written:accidents") -> DataFrame:
     """The merge refresh stopped after a step and started again; equals one run without a stop."""
     lake, prior = new_lake(spark, "merge-restart"), prior_mart(spark, source, "gender_gap")
     R.run_steps(R.merge_refresh_steps(spark, source, lake, ["gender_gap"], {"gender_gap": prior}), until=stop_after)
@@ -92,7 +92,7 @@ def merge_refresh_all(spark: SparkSession, source: str) -> DataFrame:
     lake = new_lake(spark, "merge-refresh-all")
     priors = {m: prior_mart(spark, source, m) for m in MARTS}
     R.run_steps(R.merge_refresh_steps(spark, source, lake, list(MARTS), priors))
-    counts = [read_partitioned(spark, lake.mart(m), mart_schema(m))
+    counts = [lake.read(spark, f"analytics/{m}")
               .agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(m).alias("mart"), "rows")
               for m in MARTS]
     return union_all(counts)
@@ -101,8 +101,7 @@ def merge_refresh_all(spark: SparkSession, source: str) -> DataFrame:
 def merge_quarantine(spark: SparkSession, source: str) -> DataFrame:
     """Keys of the seven staging panels a merge sets aside; their rows are written beside the staging targets."""
     lake = new_lake(spark, "quarantine")
-    R.quarantined(staged_many(spark, source, DATASETS)).write.mode("overwrite").parquet(lake.quarantine)
-    return R.quarantined_keys(spark.read.parquet(lake.quarantine))
+    return R.quarantined_keys(lake.replace(R.quarantined(staged_many(spark, source, DATASETS)), R.QUARANTINE))
 
 
 def merge_change_summary(spark: SparkSession, source: str) -> DataFrame:

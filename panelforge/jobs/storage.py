@@ -1,6 +1,7 @@
 """Jobs: landing extracts and storing tables.
 
-Every job writes under a fresh folder of the session's storage root (see
+Extracts land in the raw tables of one lake, which each delivery replaces. Other
+jobs write under a fresh folder of the session's storage root (see
 :mod:`panelforge.sources.lake`) or into the ``load``/``staging``/``analytics``
 namespaces, and returns what it stored, read back.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import extract, loaded, mart_of, namespaces, staged
+from panelforge.jobs.common import extract, home_lake, loaded, mart_of, namespaces, staged
 from panelforge.jobs.models import LOAD_EMPLOYED_SQL, LOAD_HOURS_WORKED_SQL
 from panelforge.operators.reshape import rename_geography, slice_by
 from panelforge.plans.datasets import DATASETS, DECLARED, HOURS_WORKED, NAMESPACES, DatasetSpec, mart_schema
@@ -30,9 +31,8 @@ INGEST_DATASET_SQL = "SELECT * RENAME (geo AS country) FROM hours_worked"
 
 
 def ingest_dataset(spark: SparkSession, source: str) -> DataFrame:
-    """Land the hours extract in a fresh raw lake, geography named ``country``."""
-    lake = f"{new_run_dir(spark, 'ingest')}/raw"
-    return ingest(spark, "hours_worked", source, lake)
+    """Land the hours extract as the raw table of all runs, geography named ``country``."""
+    return ingest(spark, "hours_worked", source, home_lake(spark).root)
 
 
 def _landed_counts(landed: dict[str, DataFrame]) -> DataFrame:
@@ -47,8 +47,7 @@ def _landed_counts(landed: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_all_datasets(spark: SparkSession, source: str) -> DataFrame:
     """Land all seven extracts and report landed rows and year columns per dataset."""
-    lake = f"{new_run_dir(spark, 'ingest-all')}/raw"
-    return _landed_counts(ingest_all(spark, list(DATASETS), source, lake))
+    return _landed_counts(ingest_all(spark, list(DATASETS), source, home_lake(spark).root))
 
 
 INGEST_ALL_DATASETS_SQL = " UNION ALL ".join(

@@ -13,8 +13,8 @@
   with an executor.
 
 Every step can run again with the same inputs and end in the same state, and
-every merge is staged completely before it touches its target (see
-:mod:`panelforge.sources.merge`). A refresh that stopped part way is therefore
+every table is published whole, as a version of the lake (see
+:mod:`panelforge.sources.versions`). A refresh that stopped part way is therefore
 resumed by running it again from the start. ``until`` stops a run after a
 named step, for running one layer at a time.
 """
@@ -24,7 +24,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,34 +34,13 @@ from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec, mart_s
 from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import ingest
-from panelforge.sources.merge import apply_staged, create_if_absent, recover, stage_merge
-from panelforge.sources.tables import partition_values, read_partitioned, replace_table, write_partitioned
+from panelforge.sources.merge import create_if_absent, write_merge
+from panelforge.sources.tables import conform, replace_table
+from panelforge.sources.versions import Lake, Written
 
 
-@dataclass(frozen=True)
-class Lake:
-    """Folder layout of one deployment: raw, load, staging and mart tables."""
-    root: str
-
-    def raw(self, name: str) -> str:
-        return f"{self.root}/raw/{name}"
-
-    def load(self, name: str) -> str:
-        return f"{self.root}/load/{name}"
-
-    def staging(self, name: str) -> str:
-        return f"{self.root}/staging/{name}"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/staging/_quarantine"
-
-    def candidate(self, name: str) -> str:
-        """A panel or mart as computed by this run, before it is merged."""
-        return f"{self.root}/candidates/{name}"
-
-    def mart(self, name: str) -> str:
-        return f"{self.root}/analytics/{name}"
+#: Table of the rows that a refresh set aside.
+QUARANTINE = "staging/_quarantine"
 
 
 Step = tuple[str, Callable[[], None]]
@@ -161,28 +139,25 @@ def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Ite
     ingest_options = dict(ingest_options or {})
 
     def land(n):
-        return lambda: ingest(spark, n, source, f"{lake.root}/raw", prefix=prefix, **ingest_options)
+        return lambda: ingest(spark, n, source, lake.root, prefix=prefix, **ingest_options)
 
     def load_step(n):
         def run():
             # The landed extract was checked for rows when it was landed.
-            raw = spark.read.parquet(lake.raw(n))
-            load(raw, specs[n], check_empty=False, prefix=prefix).write.mode("overwrite").parquet(lake.load(n))
-            if spark.read.parquet(lake.load(n)).isEmpty() and slice_by(raw, specs[n].filters).isEmpty():
+            raw = lake.read(spark, f"raw/{n}")
+            loaded = lake.replace(load(raw, specs[n], check_empty=False, prefix=prefix), f"load/{n}")
+            if loaded.isEmpty() and slice_by(raw, specs[n].filters).isEmpty():
                 log.warning("no row of dataset %s passes its filters %s", n, dict(specs[n].filters))
         return run
 
     def panel_step(n):
-        def run():
-            panel = stage(spark.read.parquet(lake.load(n)), specs[n])
-            panel.write.mode("overwrite").parquet(lake.candidate(n))
-        return run
+        return lambda: lake.replace(stage(lake.read(spark, f"load/{n}"), specs[n]), f"new/{n}")
 
     def panel(n):
-        return read_partitioned(spark, lake.candidate(n), panel_schema(specs[n]))
+        return lake.read(spark, f"new/{n}")
 
     def quarantine_step():
-        quarantined({n: panel(n) for n in names}).write.mode("overwrite").parquet(lake.quarantine)
+        lake.replace(quarantined({n: panel(n) for n in names}), QUARANTINE)
 
     steps: list[Step] = [(f"raw:{n}", land(n)) for n in names]
     steps += [(f"load:{n}", load_step(n)) for n in names]
@@ -196,49 +171,37 @@ def merge_steps(spark: SparkSession, lake: Lake, marts: Iterable[str], new_rows:
     """Upsert ``new_rows(dataset)``, one row per key, into the staging targets, and the marts built from those."""
     marts, priors = list(marts), priors or {}
     names = _datasets_of(marts)
-    staged: dict[str, str] = {}
+    written: dict[str, Written] = {}
 
-    def stage_staging(n):
+    def write_staging(n):
         def run():
-            target = lake.staging(n)
             # The quarantine leaves one row per key, so the merge source is
             # well defined without a separate key check. An absent target is
             # created from the declared schema by the first merge.
-            staged[target] = stage_merge(spark, new_rows(n), target, panel_schema(DATASETS[n]), KEYS)
+            written[n] = write_merge(spark, new_rows(n), lake, f"staging/{n}", panel_schema(DATASETS[n]), KEYS)
         return run
 
-    def apply(target, schema, partition_by=()):
-        def run():
-            if staged.get(target):
-                apply_staged(spark, target, staged[target], remove=True)
-            else:
-                recover(spark, target)
-            create_if_absent(spark, target, schema, list(partition_by))
-        return run
+    def publish(n):
+        return lambda: lake.publish(spark, written[n])
 
     def mart_step(m):
         def run():
-            panels = {n: read_partitioned(spark, lake.staging(n), panel_schema(DATASETS[n])) for n in MARTS[m]}
-            new = mart(panels, m, dated=True, ordered=False)
-            write_partitioned(new, lake.candidate(m), ["year_date"], ["country"])
+            panels = {n: lake.read(spark, f"staging/{n}") for n in MARTS[m]}
+            lake.replace(conform(mart(panels, m, dated=True, ordered=False), mart_schema(m)), f"new/{m}", "year_date", ["country"])
         return run
 
-    def stage_mart(m):
+    def write_mart(m):
         def run():
-            target = lake.mart(m)
-            create_if_absent(spark, target, mart_schema(m), ["year_date"], seed=priors.get(m),
-                             cluster_by=["country"])
-            new = read_partitioned(spark, lake.candidate(m), mart_schema(m))
-            staged[target] = stage_merge(spark, new, target, mart_schema(m), KEYS,
-                                         partition_by="year_date", cluster_by=["country"],
-                                         touched=partition_values(spark, lake.candidate(m), "year_date"))
+            create_if_absent(spark, lake, f"analytics/{m}", mart_schema(m), "year_date", priors.get(m), ["country"])
+            years = [part.split("=", 1)[1] for part in lake.state(spark)[f"new/{m}"]["parts"]]
+            written[m] = write_merge(spark, lake.read(spark, f"new/{m}"), lake, f"analytics/{m}", mart_schema(m), KEYS,
+                                     "year_date", ["country"], touched=years)
         return run
 
-    steps: list[Step] = [(f"staging-staged:{n}", stage_staging(n)) for n in names]
-    steps += [(f"staging:{n}", apply(lake.staging(n), panel_schema(DATASETS[n]))) for n in names]
+    steps: list[Step] = [(f"staging-written:{n}", write_staging(n)) for n in names]
+    steps += [(f"staging:{n}", publish(n)) for n in names]
     for m in marts:
-        steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-staged:{m}", stage_mart(m)),
-                  (f"mart:{m}", apply(lake.mart(m), mart_schema(m), ["year_date"]))]
+        steps += [(f"mart-new:{m}", mart_step(m)), (f"mart-written:{m}", write_mart(m)), (f"mart:{m}", publish(m))]
     return steps
 
 
@@ -249,7 +212,23 @@ def merge_refresh(spark: SparkSession, source: str, lake: Lake, mart_name: str,
     steps = merge_refresh_steps(spark, source, lake, [mart_name],
                                 {mart_name: prior} if prior is not None else {}, ingest_options, specs, prefix)
     run_steps(steps, until)
-    return read_partitioned(spark, lake.mart(mart_name), mart_schema(mart_name))
+    return lake.read(spark, f"analytics/{mart_name}")
+
+
+def undone_changes(spark: SparkSession, lake: Lake, mart_name: str, undone: int) -> DataFrame:
+    """What going back changed in a stored mart: rows that differ between version ``undone`` and now.
+
+    ``change`` is ``removed`` for keys that only ``undone`` has, else ``restored``;
+    measures are the present ones, NULL for removed keys. NULL equals NULL.
+    """
+    table = f"analytics/{mart_name}"
+    dated = ["year_date", *KEYS]
+    measures = [c for c in mart_schema(mart_name).names if c not in dated]
+    now = lake.read(spark, table).select(*dated, F.struct(*measures).alias("now"))
+    before = lake.read(spark, table, undone).select(*dated, F.struct(*measures).alias("before"))
+    changed = now.join(before, dated, "full").where(~F.col("now").eqNullSafe(F.col("before")))
+    change = F.when(F.col("now").isNull(), "removed").otherwise("restored")
+    return changed.select(*dated, change.alias("change"), "now.*")
 
 
 def new_mart(panels: Mapping[str, DataFrame], mart_name: str) -> DataFrame:
@@ -272,10 +251,10 @@ def change_summary(prior: DataFrame, new: DataFrame, mart_name: str) -> DataFram
 
 # ----------------------------------------------------------- replace mode
 
-def full_refresh_steps(spark: SparkSession, source: str, raw_root: str,
+def full_refresh_steps(spark: SparkSession, source: str, lake: Lake,
                        ingest_options: Mapping | None = None, specs: Mapping[str, DatasetSpec] = DATASETS,
                        prefix: str = "y") -> list[Step]:
-    """The replace-mode refresh of both marts as named steps (catalog tables).
+    """The replace-mode refresh of both marts as named steps: raw tables in ``lake``, all others in the catalog.
 
     ``specs`` and ``prefix`` are those of :func:`merge_refresh_steps`.
     """
@@ -283,11 +262,11 @@ def full_refresh_steps(spark: SparkSession, source: str, raw_root: str,
     names = list(DATASETS)
 
     def land(n):
-        return lambda: ingest(spark, n, source, raw_root, prefix=prefix, **ingest_options)
+        return lambda: ingest(spark, n, source, lake.root, prefix=prefix, **ingest_options)
 
     def load_step(n):
         def run():
-            raw = spark.read.parquet(f"{raw_root}/{n}")
+            raw = lake.read(spark, f"raw/{n}")
             replace_table(load(raw, specs[n], check_empty=False, prefix=prefix), f"load.{n}")
         return run
 
@@ -307,11 +286,11 @@ def full_refresh_steps(spark: SparkSession, source: str, raw_root: str,
     return steps
 
 
-def written_tables(spark: SparkSession, raw_root: str) -> DataFrame:
+def written_tables(spark: SparkSession, lake: Lake) -> DataFrame:
     """(layer, name, rows) for every table a replace-mode refresh wrote."""
     parts = []
     for n in DATASETS:
-        parts.append(("raw", n, spark.read.parquet(f"{raw_root}/{n}")))
+        parts.append(("raw", n, lake.read(spark, f"raw/{n}")))
     for layer in ("load", "staging"):
         for n in DATASETS:
             parts.append((layer, n, spark.read.table(f"{layer}.{n}")))

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from panelforge.functions.labels import label_year, parse_year
 from panelforge.operators.reshape import slice_by, to_observations
 from panelforge.plans import refresh as R
-from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec, mart_schema
+from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec
 from panelforge.plans.models import stage
 from panelforge.plans.reports import union_all
 from panelforge.sources.extracts import flagged_number, unreadable
-from panelforge.sources.tables import read_partitioned
+from panelforge.sources.versions import Lake
 
 LINE_KEYS = ("release", "dataset", "series")
 
@@ -113,7 +113,7 @@ def unreadable_cells(lines: DataFrame, specs: Mapping[str, DatasetSpec]) -> Data
     return union_all(parts).where(unreadable(F.col("cell"))).select("dataset", "series", "year", "release", "cell")
 
 
-def merge_releases(spark: SparkSession, lines: DataFrame, lake: R.Lake, mart_name: str, prior: DataFrame | None = None) -> DataFrame:
+def merge_releases(spark: SparkSession, lines: DataFrame, lake: Lake, mart_name: str, prior: DataFrame | None = None) -> DataFrame:
     """Merge all releases in ``lines``, oldest first, into a stored mart and return it.
 
     Each release upserts its panels into the staging targets, where a dataset
@@ -130,13 +130,13 @@ def merge_releases(spark: SparkSession, lines: DataFrame, lake: R.Lake, mart_nam
     keys = ["release", *KEYS]
 
     def panel_step(n):
-        return lambda: release_panel(lines, specs[n]).write.mode("overwrite").parquet(lake.candidate(n))
+        return lambda: lake.replace(release_panel(lines, specs[n]), f"new/{n}")
 
     def panel(n):
-        return spark.read.parquet(lake.candidate(n))
+        return lake.read(spark, f"new/{n}")
 
     def set_aside(name, rows):
-        return lambda: rows().write.mode("overwrite").parquet(lake.staging(name))
+        return lambda: lake.replace(rows(), f"staging/{name}")
 
     steps = [(f"panel:{n}", panel_step(n)) for n in specs]
     steps += [("aside:quarantine", set_aside("_quarantine", lambda: R.quarantined({n: panel(n) for n in specs}, keys))),
@@ -145,4 +145,4 @@ def merge_releases(spark: SparkSession, lines: DataFrame, lake: R.Lake, mart_nam
     steps += R.merge_steps(spark, lake, [mart_name], lambda n: latest(R.mergeable(panel(n), keys)),
                            {mart_name: prior} if prior is not None else {})
     R.run_steps(steps)
-    return read_partitioned(spark, lake.mart(mart_name), mart_schema(mart_name))
+    return lake.read(spark, f"analytics/{mart_name}")

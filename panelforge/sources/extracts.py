@@ -2,8 +2,8 @@
 
 Extracts arrive as Parquet (schema from the file) or as CSV/TSV, where ids
 are read as strings and period columns cast to doubles without inference.
-Landing renames the geography header to ``country`` and overwrites the
-dataset's raw folder; nothing else changes (NULL and NaN cells stay).
+Landing renames the geography header to ``country`` and replaces the
+dataset's raw table; nothing else changes (NULL and NaN cells stay).
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from panelforge.functions.labels import label_year
 from panelforge.operators.checks import EmptyExtractError
 from panelforge.operators.reshape import rename_geography
 from panelforge.sources.lake import Files
+from panelforge.sources.versions import Lake
 
 
 def extract_path(source: str, name: str, fmt: str = "parquet") -> str:
@@ -85,7 +86,7 @@ def ingest(spark: SparkSession, name: str, source: str, lake: str, *, fmt: str =
            attempts: int = 3, wait: float = 10.0,
            reader: Callable[[SparkSession, str, str], DataFrame | None] | None = None,
            sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Land one delivered extract in the raw lake and return it read back.
+    """Land one delivered extract as the lake's table ``raw/<name>``, replacing the one before, and return it read back.
 
     A missing or empty delivery counts as late: it is retried, ``attempts``
     in all, waiting ``wait`` seconds between attempts; after the last empty
@@ -98,9 +99,7 @@ def ingest(spark: SparkSession, name: str, source: str, lake: str, *, fmt: str =
     for attempt in range(1, attempts + 1):
         df = reader(spark, uri, fmt)
         if df is not None:
-            target = f"{lake.rstrip('/')}/{name}"
-            write_raw(rename_geography(df), target)
-            return spark.read.parquet(target)
+            return Lake(lake).replace(rename_geography(df), f"raw/{name}")
         if attempt < attempts:
             sleep(wait)
     raise EmptyExtractError(f"dataset {name!r} is still empty after {attempts} attempts")

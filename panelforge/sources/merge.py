@@ -1,4 +1,4 @@
-"""Idempotent upsert of a keyed frame into a Parquet table folder.
+"""Idempotent upsert of a keyed frame into a versioned table.
 
 ``upsert(target, source, keys)`` is the relational core: target rows whose
 key the source does not carry, plus every source row. A matched key has all
@@ -6,44 +6,24 @@ its other columns replaced (NULLs included), a new key is inserted, and no
 target row is ever deleted. Applying the same source twice gives the same
 table.
 
-:func:`merge_into` stores that result without a table format:
-
-1. **Stage.** The merged rows of the affected part of the table are written,
-   complete, to a fresh folder beside the target. When the table is
-   partitioned by a column that is a function of the key (``year_date`` of
-   ``year``), only the partitions the source touches are read and rewritten;
-   otherwise the whole table is. A ``_READY`` manifest listing the units to
-   replace is written last.
-2. **Apply.** The staged rows are written over the target with Spark's
-   overwrite: dynamic partition overwrite for a partitioned table (only the
-   staged partitions are replaced), a full overwrite otherwise; a target that
-   does not exist yet receives the staged folder by one rename. ``_DONE`` is
-   written and the staged copy, made by this run, is removed.
-
-A run that stops anywhere leaves nothing lost: before ``_READY`` the target
-is untouched; after it the complete staged copy is kept until ``_DONE``, and
-the next merge into the same target first re-applies any such pending copy
-(:func:`recover`). Because the upsert is idempotent per partition, re-running
-the stopped merge then gives exactly the state of one uninterrupted run.
-Readers may see a target mid-apply; for atomic commits visible to concurrent
-readers use a table format instead. One writer per target at a time.
+:func:`merge_into` writes the merged rows once, to a new folder of the table,
+and then publishes them (:mod:`panelforge.sources.versions`). When the table is
+partitioned by a column that is a function of the key (``year_date`` of
+``year``), only the partitions the source touches are read and written. A run
+that stops before it publishes has changed nothing, and readers see the table
+before or after a merge.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelforge.sources.lake import Files
-from panelforge.sources.tables import clustered, conform, read_partitioned
-
-READY, DONE, DATA = "_READY", "_DONE", "data"
+from panelforge.sources.tables import conform
+from panelforge.sources.versions import Lake, Written
 
 
 class MergeKeyError(ValueError):
@@ -75,148 +55,56 @@ def check_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise MergeKeyError(f"merge source has a NULL or repeated key, for example {bad[0].asDict()}")
 
 
-def work_dir(target: str) -> str:
-    """Folder beside the target holding staged merges."""
-    return f"{target.rstrip('/')}.__merge"
-
-
-def _new_id() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
-
-def _manifest(schema: StructType, partition_by: str | None) -> str:
-    return json.dumps({"schema": schema.jsonValue(), "partition_by": partition_by})
-
-
-def mark_ready(spark: SparkSession, staged: str, schema: StructType, partition_by: str | None) -> None:
-    """Declare a staged copy complete: from now on it will be applied."""
-    Files(spark).write_text(f"{staged}/{READY}", _manifest(schema, partition_by))
-
-
-def apply_staged(spark: SparkSession, target: str, staged: str, remove: bool = False) -> None:
-    """Write a ready staged merge over the target; ``remove`` drops the staged copy after.
-
-    When the target does not exist yet, the complete staged copy is moved into
-    place with one directory rename instead of being rewritten.
-    """
-    files = Files(spark)
-    manifest = files.read_text(f"{staged}/{READY}")
-    if manifest is None or files.exists(f"{staged}/{DONE}"):
-        return
-    data = f"{staged}/{DATA}"
-    if not files.exists(data):
-        # Only a completed move removes the staged data before _DONE.
-        files.write_text(f"{staged}/{DONE}", manifest)
-        return
-    if not files.exists(target) and files.rename(data, target):
-        files.write_text(f"{staged}/{DONE}", manifest)
-        return
-    spec = json.loads(manifest)
-    schema, part = StructType.fromJson(spec["schema"]), spec["partition_by"]
-    rows = read_partitioned(spark, data, schema)
-    writer = rows.write.mode("overwrite")
-    if part:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(part)
-    else:
-        # A full overwrite empties the target first: a damaged copy must fail before that.
-        rows.write.format("noop").mode("overwrite").save()
-    writer.parquet(target)
-    files.write_text(f"{staged}/{DONE}", manifest)
-    if remove:
-        files.delete(data)
-
-
-def recover(spark: SparkSession, target: str) -> int:
-    """Finish staged merges that were ready but not fully applied. Returns how many."""
-    files = Files(spark)
-    work = work_dir(target)
-    done = 0
-    for name in files.list_names(work):
-        staged = f"{work}/{name}"
-        if files.exists(f"{staged}/{READY}") and not files.exists(f"{staged}/{DONE}"):
-            apply_staged(spark, target, staged)
-            done += 1
-    return done
-
-
-def create_if_absent(spark: SparkSession, target: str, schema: StructType,
-                     partition_by: Sequence[str] = (), seed: DataFrame | None = None,
-                     cluster_by: Sequence[str] = ()) -> bool:
-    """Create the target folder (empty, or from ``seed``) when it does not exist.
-
-    The table is first written complete to a staging folder, then applied,
-    so a stop leaves a copy the next run finishes. Returns True if created.
-    """
-    files = Files(spark)
-    recover(spark, target)
-    if files.exists(target):
+def create_if_absent(spark: SparkSession, lake: Lake, table: str, schema: StructType, partition_by: str | None = None,
+                     seed: DataFrame | None = None, cluster_by: Sequence[str] = ()) -> bool:
+    """Create a table, empty or from ``seed``, when the lake does not have it. True if created."""
+    if lake.exists(spark, table):
         return False
-    rows = conform(seed, schema) if seed is not None else spark.createDataFrame([], schema)
-    staged = f"{work_dir(target)}/create-{_new_id()}"
-    writer = clustered(rows, partition_by, cluster_by).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{staged}/{DATA}")
-    mark_ready(spark, staged, schema, partition_by[0] if partition_by else None)
-    apply_staged(spark, target, staged, remove=True)
+    if seed is None:
+        lake.publish(spark, Written(table, schema, partition_by, {}, True))
+    else:
+        lake.replace(conform(seed, schema), table, partition_by, cluster_by)
     return True
 
 
-def stage_merge(spark: SparkSession, source: DataFrame, target: str, schema: StructType,
-                keys: Sequence[str], partition_by: str | None = None,
-                cluster_by: Sequence[str] = (), null_safe: bool = False,
-                touched: Sequence[str] | None = None) -> str:
-    """Write the merged rows of every affected unit; return the staged folder.
+def write_merge(spark: SparkSession, source: DataFrame, lake: Lake, table: str, schema: StructType, keys: Sequence[str],
+                partition_by: str | None = None, cluster_by: Sequence[str] = (), null_safe: bool = False,
+                touched: Sequence[str] | None = None) -> Written:
+    """Write the merged rows of every affected partition, without publishing them.
 
-    An absent target counts as empty (the staged copy then becomes the
-    target by one rename when applied). ``partition_by`` must be a function
+    An absent target counts as empty. ``partition_by`` must be a function
     of the keys, so that a key never moves between partitions. ``touched`` may list the
     source's partition values as text (for a source stored partitioned, see
     :func:`panelforge.sources.tables.partition_values`); otherwise they are
     computed from the source.
     """
-    recover(spark, target)
-    src = conform(source, schema)
-    if Files(spark).exists(target):
-        current = read_partitioned(spark, target, schema)
-    else:
-        current = spark.createDataFrame([], schema)
-    staged = f"{work_dir(target)}/{_new_id()}"
+    source = conform(source, schema)
+    current = lake.read(spark, table) if lake.exists(spark, table) else spark.createDataFrame([], schema)
     if partition_by:
         # The touched partition values are bounded by the partition domain
         # (one per year), not by the data, so they are listed on the driver
         # and used as a static partition filter on the target.
+        column = F.col(partition_by)
         if touched is None:
-            values = [F.lit(r[0]) for r in src.select(partition_by).distinct().collect()]
+            values = [r[0] for r in source.select(partition_by).distinct().collect()]
         else:
-            dtype = schema[partition_by].dataType
-            values = [F.lit(v).cast(dtype) for v in touched]
-        if not values:
-            return ""
-        affected = current.where(F.col(partition_by).isin(values))
-        merged = upsert(affected, src, keys, null_safe)
-        clustered(merged, [partition_by], cluster_by).write.mode("overwrite") \
-            .partitionBy(partition_by).parquet(f"{staged}/{DATA}")
-    else:
-        merged = upsert(current, src, keys, null_safe)
-        clustered(merged, [], cluster_by).write.mode("overwrite").parquet(f"{staged}/{DATA}")
-    mark_ready(spark, staged, schema, partition_by)
-    return staged
+            values = [F.lit(v).cast(schema[partition_by].dataType) for v in touched]
+        affected = column.isin([v for v in values if v is not None])
+        current = current.where(affected | column.isNull() if any(v is None for v in values) else affected)
+    merged = upsert(current, source, keys, null_safe).select(*schema.names)
+    return lake.write(merged, table, partition_by, cluster_by, whole=not partition_by)
 
 
-def merge_into(spark: SparkSession, source: DataFrame, target: str, schema: StructType,
+def merge_into(spark: SparkSession, source: DataFrame, lake: Lake, table: str, schema: StructType,
                keys: Sequence[str], partition_by: str | None = None,
                cluster_by: Sequence[str] = (), check: bool = True,
                null_safe: bool = False) -> DataFrame:
-    """Upsert ``source`` into the Parquet table at ``target``; return it read back.
+    """Upsert ``source`` into a table of the lake and return it read back.
 
-    Creates the target from ``schema`` when absent. With ``check`` a NULL or
+    Creates the table from ``schema`` when absent. With ``check`` a NULL or
     repeated source key raises before anything is written.
     """
     if check:
         check_keys(source, keys)
-    staged = stage_merge(spark, source, target, schema, keys, partition_by, cluster_by, null_safe)
-    if staged:
-        apply_staged(spark, target, staged, remove=True)
-    create_if_absent(spark, target, schema, [partition_by] if partition_by else [])
-    return read_partitioned(spark, target, schema)
+    lake.publish(spark, write_merge(spark, source, lake, table, schema, keys, partition_by, cluster_by, null_safe))
+    return lake.read(spark, table)

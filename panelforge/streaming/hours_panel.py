@@ -24,9 +24,9 @@ from pyspark.sql.types import StructType
 from panelforge.plans.datasets import HOURS_WORKED, KEYS, panel_schema
 from panelforge.plans.models import load
 from panelforge.sources.merge import create_if_absent, merge_into
-from panelforge.sources.tables import read_partitioned
+from panelforge.sources.versions import Lake
 
-PANEL_SCHEMA = panel_schema(HOURS_WORKED)
+PANEL, PANEL_SCHEMA = "hours_panel", panel_schema(HOURS_WORKED)
 
 
 def hours_panel_updates(rows: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def upsert_batch(panel_dir: str):
         # The merge runs several jobs; the stateful aggregation must run once.
         rows = batch.select(*PANEL_SCHEMA.fieldNames()).persist()
         try:
-            merge_into(spark, rows, panel_dir, PANEL_SCHEMA, KEYS,
+            merge_into(spark, rows, Lake(panel_dir), PANEL, PANEL_SCHEMA, KEYS,
                        partition_by="year", check=False, null_safe=True)
         finally:
             rows.unpersist()
@@ -84,5 +84,5 @@ def run_available(spark: SparkSession, landing: str, raw_schema: StructType, pan
 
 def read_panel(spark: SparkSession, panel_dir: str) -> DataFrame:
     """The panel as stored; an empty typed panel if no batch has written yet."""
-    create_if_absent(spark, panel_dir, PANEL_SCHEMA, ["year"])
-    return read_partitioned(spark, panel_dir, PANEL_SCHEMA)
+    create_if_absent(spark, Lake(panel_dir), PANEL, PANEL_SCHEMA, "year")
+    return Lake(panel_dir).read(spark, PANEL)

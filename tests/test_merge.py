@@ -8,14 +8,13 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelforge.plans import refresh as R
 from panelforge.plans.datasets import DATASETS, MARTS, mart_schema
 from panelforge.sources.extracts import read_raw
-from panelforge.sources.lake import Files
-from panelforge.sources.merge import (DONE, READY, MergeKeyError, apply_staged, create_if_absent, merge_into,
-                                      recover, stage_merge)
-from panelforge.sources.tables import read_partitioned
+from panelforge.sources.merge import MergeKeyError, create_if_absent, merge_into, write_merge
+from panelforge.sources.versions import Lake
 
 SCHEMA = "year_date date, country string, year bigint, v double"
 KEYS = ["country", "year"]
@@ -47,99 +46,122 @@ def part(request):
 
 
 def _seeded(spark, scratch, part):
-    target = f"{scratch}/t"
-    create_if_absent(spark, target, _schema(spark), [part] if part else [],
-                     seed=spark.createDataFrame(TARGET, SCHEMA))
-    return target
+    lake = Lake(f"{scratch}/lake")
+    create_if_absent(spark, lake, "t", _schema(spark), part, seed=spark.createDataFrame(TARGET, SCHEMA))
+    return lake
+
+
+def _merged(spark, lake, rows, part=None):
+    return merge_into(spark, spark.createDataFrame(rows, SCHEMA), lake, "t", _schema(spark), KEYS, part)
+
+
+BEFORE = {(r[1], r[2]): r[3] for r in TARGET}
 
 
 def test_merge_scenario(spark, scratch, part):
-    target = _seeded(spark, scratch, part)
-    out = merge_into(spark, spark.createDataFrame(SOURCE, SCHEMA), target, _schema(spark), KEYS, part)
+    out = _merged(spark, _seeded(spark, scratch, part), SOURCE, part)
     assert out.columns == ["year_date", "country", "year", "v"]
     assert _state(out) == RESULT
 
 
 def test_merging_twice_or_an_empty_source_changes_nothing(spark, scratch, part):
-    target = _seeded(spark, scratch, part)
-    src = spark.createDataFrame(SOURCE, SCHEMA)
-    merge_into(spark, src, target, _schema(spark), KEYS, part)
-    assert _state(merge_into(spark, src, target, _schema(spark), KEYS, part)) == RESULT
-    empty = spark.createDataFrame([], SCHEMA)
-    assert _state(merge_into(spark, empty, target, _schema(spark), KEYS, part)) == RESULT
+    lake = _seeded(spark, scratch, part)
+    _merged(spark, lake, SOURCE, part)
+    assert _state(_merged(spark, lake, SOURCE, part)) == RESULT
+    assert _state(_merged(spark, lake, [], part)) == RESULT
 
 
 def test_first_merge_creates_the_target(spark, scratch, part):
-    out = merge_into(spark, spark.createDataFrame(SOURCE, SCHEMA), f"{scratch}/new", _schema(spark), KEYS, part)
+    out = _merged(spark, Lake(f"{scratch}/new"), SOURCE, part)
     assert _state(out) == {("AA", 2020): 4.5, ("CC", 2020): None, ("AA", 2021): 5.0}
+    assert _merged(spark, Lake(f"{scratch}/empty"), [], part).count() == 0
 
 
 def test_null_or_repeated_source_keys_are_refused(spark, scratch):
-    target = _seeded(spark, scratch, None)
+    lake = _seeded(spark, scratch, None)
     for rows in ([(d(2020), None, 2020, 1.0)], [(d(2020), "AA", 2020, 1.0), (d(2020), "AA", 2020, 2.0)]):
         with pytest.raises(MergeKeyError):
-            merge_into(spark, spark.createDataFrame(rows, SCHEMA), target, _schema(spark), KEYS)
-    assert _state(read_partitioned(spark, target, _schema(spark))) == {(r[1], r[2]): r[3] for r in TARGET}
-
-
-def test_stop_after_staging_is_finished_by_the_next_run(spark, scratch, part):
-    target = _seeded(spark, scratch, part)
-    src = spark.createDataFrame(SOURCE, SCHEMA)
-    staged = stage_merge(spark, src, target, _schema(spark), KEYS, part)
-    assert Files(spark).exists(f"{staged}/{READY}") and not Files(spark).exists(f"{staged}/{DONE}")
-    assert _state(read_partitioned(spark, target, _schema(spark))) == {(r[1], r[2]): r[3] for r in TARGET}
-    # The next run recovers the pending merge, then merges the same source again.
-    assert _state(merge_into(spark, src, target, _schema(spark), KEYS, part)) == RESULT
-
-
-def test_stop_during_apply_is_repaired_by_reapplying(spark, scratch, part):
-    target = _seeded(spark, scratch, part)
-    staged = stage_merge(spark, spark.createDataFrame(SOURCE, SCHEMA), target, _schema(spark), KEYS, part)
-    apply_staged(spark, target, staged)
-    Files(spark).delete(f"{staged}/{DONE}")          # as if the run stopped before marking it done
-    assert recover(spark, target) == 1
-    assert _state(read_partitioned(spark, target, _schema(spark))) == RESULT
-
-
-def test_a_damaged_staged_copy_leaves_the_target_as_it_was(spark, scratch, part):
-    target = _seeded(spark, scratch, part)
-    staged = stage_merge(spark, spark.createDataFrame(SOURCE, SCHEMA), target, _schema(spark), KEYS, part)
-    for file in Path(f"{staged}/data").rglob("*.parquet"):
-        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
-        file.write_bytes(b"damaged for this test")
-    with pytest.raises(Exception):
-        apply_staged(spark, target, staged)
-    assert _state(read_partitioned(spark, target, _schema(spark))) == {(r[1], r[2]): r[3] for r in TARGET}
-
-
-def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch):
-    target = _seeded(spark, scratch, "year_date")
-    files = Files(spark)
-    before = files.list_names(f"{target}/year_date=2019-12-31")
-    merge_into(spark, spark.createDataFrame(SOURCE, SCHEMA), target, _schema(spark), KEYS, "year_date")
-    assert files.list_names(f"{target}/year_date=2019-12-31") == before
-    assert files.exists(f"{target}/year_date=2021-12-31")
+            _merged(spark, lake, rows)
+    assert _state(lake.read(spark, "t")) == BEFORE
+
+
+def test_a_null_partition_is_merged_too(spark, scratch):
+    lake, schema = Lake(f"{scratch}/lake"), "k string, year int, v int"
+    merge = lambda rows: merge_into(spark, spark.createDataFrame(rows, schema), lake, "t", spark.createDataFrame([], schema).schema,
+                                    ["k", "year"], "year", check=False, null_safe=True)
+    merge([("a", None, 1), ("b", None, 2), ("a", 2020, 3)])
+    assert {tuple(r) for r in merge([("a", None, 4)]).collect()} == {("a", None, 4), ("b", None, 2), ("a", 2020, 3)}
+
+
+def test_a_stop_before_publishing_leaves_the_table_as_it_was(spark, scratch, part):
+    lake = _seeded(spark, scratch, part)
+    reader = lake.read(spark, "t")
+    write_merge(spark, spark.createDataFrame(SOURCE, SCHEMA), lake, "t", _schema(spark), KEYS, part)
+    assert _state(lake.read(spark, "t")) == BEFORE
+    assert len(lake.unused_folders(spark, 1)) == 1
+    # The next run merges the same source from the start; who read before goes on with what was there.
+    assert _state(_merged(spark, lake, SOURCE, part)) == RESULT
+    assert _state(reader) == BEFORE
+
+
+def test_a_stop_during_the_write_leaves_the_table_as_it_was(spark, scratch, part):
+    lake = _seeded(spark, scratch, part)
+    # Made to fail for the test once some rows are read.
+    broken = spark.createDataFrame(SOURCE, SCHEMA).withColumn("v", F.when(F.col("year") == 2021, F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stopped"):
+        merge_into(spark, broken, lake, "t", _schema(spark), KEYS, part, check=False)
+    assert _state(lake.read(spark, "t")) == BEFORE
+    assert _state(_merged(spark, lake, SOURCE, part)) == RESULT
+
+
+def test_all_tables_go_back_together(spark, scratch, part):
+    lake = _seeded(spark, scratch, part)
+    lake.replace(spark.range(3), "raw/x")
+    before = lake.versions(spark)[-1]
+    _merged(spark, lake, SOURCE, part)
+    lake.replace(spark.range(5), "raw/x")
+    lake.replace(spark.range(1), "raw/later")
+    for _ in range(2):
+        lake.restore(spark, before)
+        assert _state(lake.read(spark, "t")) == BEFORE and lake.read(spark, "raw/x").count() == 3
+        assert not lake.exists(spark, "raw/later")
+    assert lake.read(spark, "raw/x", before + 2).count() == 5
+    # Rows that only the undone versions had can go.
+    unused = lake.unused_folders(spark, lake.versions(spark)[-1])
+    assert len([f for f in unused if "/raw/" in f]) == 2 and any("/t/" in f for f in unused)
+    with pytest.raises(ValueError, match="no version 99"):
+        lake.read(spark, "t", 99)
+
+
+def test_partitioned_merge_writes_only_touched_partitions(spark, scratch):
+    lake = _seeded(spark, scratch, "year_date")
+    before = lake.state(spark)["t"]["parts"]
+    out = _merged(spark, lake, SOURCE, "year_date")
+    after = lake.state(spark)["t"]["parts"]
+    assert {p for p in after if after[p] != before.get(p)} == {"year_date=2020-12-31", "year_date=2021-12-31"}
+    plan = out.where(F.col("year_date") == d(2019))._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(year_date" in plan
 
 
 @pytest.fixture(scope="module")
 def uninterrupted(spark, sf0001, tmp_path_factory):
-    lake = R.Lake(str(tmp_path_factory.mktemp("once")))
+    lake = Lake(str(tmp_path_factory.mktemp("once")))
     prior = spark.read.parquet(f"{sf0001}/gender_gap_prior.parquet")
     once = R.merge_refresh(spark, sf0001, lake, "gender_gap", prior)
-    return sorted(once.collect()), sorted(spark.read.parquet(lake.quarantine).collect(), key=str)
+    return sorted(once.collect()), sorted(lake.read(spark, R.QUARANTINE).collect(), key=str)
 
 
-@pytest.mark.parametrize("stop", ["load:employed", "quarantine", "staging-staged:accidents",
-                                  "staging:employed", "mart-staged:gender_gap"])
+@pytest.mark.parametrize("stop", ["load:employed", "quarantine", "staging-written:accidents",
+                                  "staging:employed", "mart-written:gender_gap"])
 def test_refresh_resumed_after_any_stop_equals_one_run(spark, sf0001, scratch, uninterrupted, stop):
     once_rows, once_quarantine = uninterrupted
     prior = spark.read.parquet(f"{sf0001}/gender_gap_prior.parquet")
-    lake = R.Lake(f"{scratch}/stopped")
+    lake = Lake(f"{scratch}/stopped")
     R.run_steps(R.merge_refresh_steps(spark, sf0001, lake, ["gender_gap"], {"gender_gap": prior}), until=stop)
     resumed = R.merge_refresh(spark, sf0001, lake, "gender_gap", prior)
     assert sorted(resumed.collect()) == once_rows
     assert resumed.columns == mart_schema("gender_gap").fieldNames()
-    assert sorted(spark.read.parquet(lake.quarantine).collect(), key=str) == once_quarantine
+    assert sorted(lake.read(spark, R.QUARANTINE).collect(), key=str) == once_quarantine
 
 
 def test_text_extracts_with_bare_years_and_flags_refresh_alike(spark, sf0001, scratch):
@@ -152,15 +174,15 @@ def test_text_extracts_with_bare_years_and_flags_refresh_alike(spark, sf0001, sc
         for c in years:
             wide[c] = [cell(v) for v in wide[c].astype(float).tolist()]
         wide.rename(columns={c: c.lstrip("y") for c in years}).to_csv(f"{scratch}/{n}.tsv", sep="\t", index=False)
-    text = R.merge_refresh(spark, str(scratch), R.Lake(f"{scratch}/text"), "relationships", fmt="tsv", prefix="")
-    stored = R.merge_refresh(spark, sf0001, R.Lake(f"{scratch}/stored"), "relationships")
+    text = R.merge_refresh(spark, str(scratch), Lake(f"{scratch}/text"), "relationships", fmt="tsv", prefix="")
+    stored = R.merge_refresh(spark, sf0001, Lake(f"{scratch}/stored"), "relationships")
     assert sorted(text.collect(), key=str) == sorted(stored.collect(), key=str) and stored.count()
 
 
 def test_a_refresh_takes_other_filters(spark, sf0001, scratch):
     name = MARTS["relationships"][0]
     none = {**DATASETS, name: replace(DATASETS[name], filters={"country": "no such country"})}
-    assert R.merge_refresh(spark, sf0001, R.Lake(f"{scratch}/none"), "relationships", specs=none).count() == 0
+    assert R.merge_refresh(spark, sf0001, Lake(f"{scratch}/none"), "relationships", specs=none).count() == 0
 
 
 def test_an_unreadable_cell_is_named(spark, scratch):

@@ -10,6 +10,7 @@ from panelforge.operators.reshape import to_long, to_observations
 from panelforge.plans.datasets import DATASETS, KEYS
 from panelforge.plans.models import mart
 from panelforge.sources.merge import merge_into
+from panelforge.sources.versions import Lake
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -49,10 +50,10 @@ def test_merging_twice_equals_merging_once(spark, tmp_path_factory, target, sour
 
     folder = str(tmp_path_factory.mktemp("merge"))
     struct = spark.createDataFrame([], schema).schema
-    merge_into(spark, spark.createDataFrame(rows(target), schema), folder, struct, KEYS, "year_date")
+    merge_into(spark, spark.createDataFrame(rows(target), schema), Lake(folder), "t", struct, KEYS, "year_date")
     src = spark.createDataFrame(rows(source), schema)
-    once = sorted(merge_into(spark, src, folder, struct, KEYS, "year_date").collect())
-    twice = sorted(merge_into(spark, src, folder, struct, KEYS, "year_date").collect())
+    once = sorted(merge_into(spark, src, Lake(folder), "t", struct, KEYS, "year_date").collect())
+    twice = sorted(merge_into(spark, src, Lake(folder), "t", struct, KEYS, "year_date").collect())
     assert once == twice
     assert {(r.country, r.year): r.v for r in once} == {**target, **source}
 

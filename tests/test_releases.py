@@ -8,6 +8,7 @@ import pytest
 from panelforge.jobs import refresh as jobs
 from panelforge.plans import refresh as R
 from panelforge.plans.releases import figure_revisions, merge_releases
+from panelforge.sources.versions import Lake
 
 R1, R2, R3 = dt.date(2023, 7, 1), dt.date(2024, 1, 1), dt.date(2024, 7, 1)
 LINES = "release date, dataset string, series string, `2019` string, y2020 string"
@@ -106,13 +107,13 @@ def test_replayed_releases_change_nothing_and_odd_lines_are_set_aside(spark, scr
         (R1, "divorce_rate", "A,DIVRT,QM", "2", ":"),
         (R2, "marriage_rate", "A,MARRT,QN", "1", "1"), (R2, "marriage_rate", "A,MARNR,QN", "900", None),
         (R2, "marriage_rate", "A,QM", "1", "1"), (R2, "weddings", "A,MARRT,QM", "1", "1")], LINES)
-    lake = R.Lake(f"{scratch}/lake")
+    lake = Lake(f"{scratch}/lake")
     once = sorted(tuple(r)[1:5] for r in merge_releases(spark, lines, lake, "relationships").collect())
     # 2019 of QN has two rows in its release, 2020 of QM is unreadable in the second one.
     assert once == [("QM", 2019, 4.1, 2.0), ("QM", 2020, 5.0, None), ("QN", 2020, 1.0, None)]
     assert sorted(tuple(r)[1:5] for r in merge_releases(spark, lines, lake, "relationships").collect()) == once
-    assert spark.read.parquet(lake.staging("_malformed_lines")).count() == 2
-    cells = spark.read.parquet(lake.staging("_unreadable_cells")).collect()
+    assert lake.read(spark, "staging/_malformed_lines").count() == 2
+    cells = lake.read(spark, "staging/_unreadable_cells").collect()
     assert [tuple(r) for r in cells] == [("marriage_rate", "A,MARRT,QM", 2020, R2, "12,4")]
-    aside = spark.read.parquet(lake.staging("_quarantine")).select("panel", "release", "country", "year", "marriage_rate").collect()
+    aside = lake.read(spark, R.QUARANTINE).select("panel", "release", "country", "year", "marriage_rate").collect()
     assert sorted(tuple(r) for r in aside) == [("marriage_rate", R2, "QN", 2019, 1.0), ("marriage_rate", R2, "QN", 2019, 900.0)]
