@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelforge.sources.lake import storage_root
@@ -52,6 +53,12 @@ def parts(texts: list[str], chars: int = 1 << 18) -> Iterator[list[tuple[int, st
         yield held
 
 
+def for_tasks(spark: SparkSession, model: object) -> Callable[[], object]:
+    """Send a model to all executors; tasks get it by calling the result. Its class travels with it."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: cloudpickle.loads(shared.value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` names it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -58,7 +58,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Log10 probability of every document under word frequencies and under a bit mixer; a tenth is held out."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
     held_out = id_remainder(F.col("doc_id"), 10) == 0
-    scores = score_texts(docs, docs.where(~held_out))
+    scores = score_texts(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.llm.common import checkpointed, for_tasks
+
 #: Characters of an n-gram, a word's start and end included, and characters handled at once.
 GRAM = 4
 CHARS_AT_ONCE = 1 << 20
@@ -125,8 +127,8 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
                     yield pa.record_batch([pa.array([lang] * len(gram), pa.string()), pa.array(gram.view(np.int64)),
                                            pa.array(n)], names=["lang", "gram", "n"])
 
-    counts = (labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-              .mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    counts = checkpointed(labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+                          .mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals, key=lambda x: (-totals[x], x))
     if not languages:
@@ -144,14 +146,15 @@ def identify_languages(docs: DataFrame, model: LanguageFilter, keep: list[str] |
     Only ``text`` is read. ``score``, 0 to 1, is the share of the text's n-grams
     that the language explains. A text that is NULL or has no letter is ``und`` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = for_tasks(docs.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             named, scores = [], []
             for part in pieces(texts):
-                found, score = shared.value.predict(texts[part])
+                found, score = model.predict(texts[part])
                 named += found
                 scores.append(score)
             yield pa.record_batch([batch.column(0), pa.array(named, pa.string()), pa.array(

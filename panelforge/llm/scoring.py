@@ -1,46 +1,47 @@
 """Score texts with a language model that mixes bit predictors.
 
-The text's words in a row, A-Z in lower case, are predicted bit by bit. Several
-predictors look at the last few bytes and at the bits of the current byte known
-so far, hashed into a table of how often 0 and 1 followed. Their predictions, as
-log odds, are added with weights chosen by how many of the predictors know
-their context; a last table corrects what the sum gets wrong regularly.
-
-The counts come from every training document and are summed over the cluster.
-Weights and corrections are learned online, one block of bits after the other,
-on a bounded number of training bytes; scoring then changes nothing, so scores
-don't depend on how documents are spread.
+The text's words in a row, A-Z in lower case, are predicted bit by bit. Each
+predictor looks at the last few bytes, or back to the start of the word, and at
+the bits of the current byte known so far; it gives the log odds with which 0
+and 1 followed there in training. They are added with weights that depend on the
+last two bytes and on how much the predictors have seen, and that are refined
+online over everything seen after those two bytes.
+
+What was seen is a table of all distinct stretches of six bytes with their
+counts, so it grows with the corpus. All that bears on a prediction shares its
+last two bytes of context; stretches are grouped by them, and every distinct one
+is scored once.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.common import checkpointed
 
-#: Context lengths of the predictors, in bytes; one more predictor sees the longest of them back to the word's start.
+#: Context lengths of the predictors, in bytes; one more predictor looks back to the word's start.
 ORDERS = (2, 3, 4, 5)
 PREDICTORS = len(ORDERS) + 1
-#: Slots of each predictor's table, as a power of two, and what is added to a slot's counts of 0 and 1.
-SLOT_BITS = 20
-PRIOR = 0.15
-#: Bytes seen at a time: the longest context and the byte to predict.
+#: Bytes in a stretch: the longest context and the byte to predict.
 SPAN = max(ORDERS) + 1
-#: Training bytes on which the weights are learned, and bytes handled at once.
-MIXER_BYTES = 1_000_000
-BYTES_AT_ONCE = 4_000_000
-#: Words with this share of the training words are looked up in memory; there are at most 1 / FREQUENT of them.
-FREQUENT = 5e-7
-LEVELS = 32
+#: What is added to the counts of 0 and 1, and the weights' first value, largest step, and steps.
+PRIOR = 0.1
+WEIGHT, STEP, STEPS = 0.25, 0.04, 40
+#: The longest context counts as little, well or very well known from this many bytes on.
+KNOWN = (3, 30)
+#: Bytes of text handled at once, and stretches scored at once.
+BYTES_AT_ONCE = 2_000_000
+SPANS_AT_ONCE = 200_000
+#: Words and stretches with this share of all are looked up in memory; there are at most 1 / share of them.
+FREQUENT_WORD, FREQUENT_SPAN = 5e-7, 2.5e-7
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,92 +66,62 @@ def spans_of(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     return spans[keep], sizes
 
 
-def word_start(context: np.ndarray) -> np.ndarray:
-    """The context with all bytes up to the last space or line end cleared."""
-    out, inside = np.zeros_like(context), np.ones(len(context), bool)
+def contexts_of(spans: np.ndarray) -> list[np.ndarray]:
+    """What each predictor sees of the bytes before the last one: all of them at least the last two."""
+    context, inside = spans >> np.uint64(8), np.ones(len(spans), bool)
+    word = np.zeros_like(context)
     for i in range(SPAN - 1):
         byte = context >> np.uint64(8 * i) & np.uint64(255)
+        word |= np.where(inside | (i < min(ORDERS)), np.uint64(255 << 8 * i), np.uint64(0))
         inside &= (byte != 32) & (byte != 10)
-        out |= np.where(inside, byte << np.uint64(8 * i), np.uint64(0))
-    return out
+    return [context & np.uint64((1 << 8 * order) - 1) for order in ORDERS] + [context & word]
 
 
-def slots(spans: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """For each of the 8 bits: the bits before it, the bit, and its slot in each predictor's table."""
-    target = spans & np.uint64(255)
-    context = spans >> np.uint64(8)
-    contexts = [(context & np.uint64((1 << 8 * order) - 1)) * _MIX for order in ORDERS] + [word_start(context) * _MIX]
+def log_odds(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
+    return np.log((ones + PRIOR) / (zeros + PRIOR))
+
+
+def log10_of_spans(spans: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each distinct span, given those before it.
+
+    ``counts`` tells how often each occurs in training. All spans with the same
+    last two bytes of context must be given together; others make no difference.
+    """
+    contexts, target = contexts_of(spans), (spans & np.uint64(255)).astype(np.int64)
+    gate = np.unique(contexts[0], return_inverse=True)[1]
+    seen = np.flatnonzero(counts)
+    # Spans of a gate are dealt to the steps by their hash.
+    step_of = ((spans[seen] * _MIX) >> np.uint64(40)).astype(np.int64) % STEPS
+    steps = np.split(seen[np.argsort(step_of, kind="stable")], np.cumsum(np.bincount(step_of, minlength=STEPS))[:-1])
+    total = np.zeros(len(spans))
     for bit in range(8):
-        before = (np.uint64(256) | target) >> np.uint64(8 - bit)
-        spread = before * np.uint64(0xD6E8FEB86659FD93)
-        yield (before.astype(np.int64), (target >> np.uint64(7 - bit) & np.uint64(1)).astype(np.int64),
-               [((c ^ spread) * _MIX >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts])
-
-
-@dataclass
-class BitMixer:
-    """Log odds per predictor and slot (0: never seen), mixing weights, and corrections."""
-
-    odds: np.ndarray
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    @classmethod
-    def fit(cls, counts: np.ndarray, spans: np.ndarray) -> BitMixer:
-        """``counts[predictor, slot, bit]`` of all training bytes; ``spans`` of some of them, in order."""
-        n = PREDICTORS
-        mixer = cls(np.log((counts[..., 1] + PRIOR) / (counts[..., 0] + PRIOR)).astype(np.float32),
-                    np.full((n + 1, 8, n), 0.25), np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS))), (256, 1)))
-        for at in range(0, len(spans), 512):
-            for bit, (before, one, slot) in enumerate(slots(spans[at:at + 512])):
-                # What a byte itself added to the counts is taken off before it is predicted.
-                own = np.stack([counts[k, s] for k, s in enumerate(slot)], axis=1)
-                own[np.arange(len(one)), :, one] -= 1
-                odds = np.log((own[..., 1] + PRIOR) / (own[..., 0] + PRIOR))
-                known, mixed, level, predicted = mixer.mix(bit, before, odds)
-                step = 0.005 * (one - 1 / (1 + np.exp(-mixed)))[:, None] * odds
-                often = np.bincount(known, minlength=n + 1)[known, None]
-                np.add.at(mixer.weights, (known, bit), step / np.sqrt(often))
-                np.add.at(mixer.corrections, (before, level), 0.02 * (one - mixer.corrections[before, level]) / np.sqrt(len(one)))
-        return mixer
-
-    def mix(self, bit: int, before: np.ndarray, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Known contexts, mixed log odds, their level in the corrections, and the probability of a 1."""
-        known = (odds != 0).sum(axis=1)
-        mixed = np.clip(np.einsum("ij,ij->i", odds, self.weights[known, bit]), -12, 12)
-        level = np.clip(np.rint((mixed + 8) * ((LEVELS - 1) / 16)), 0, LEVELS - 1).astype(np.int64)
-        predicted = 0.75 / (1 + np.exp(-mixed)) + 0.25 * self.corrections[before, level]
-        return known, mixed, level, predicted
-
-    def log10(self, spans: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each span, given those before it."""
-        total = np.zeros(len(spans))
-        for bit, (before, one, slot) in enumerate(slots(spans)):
-            odds = np.stack([self.odds[k, s] for k, s in enumerate(slot)], axis=1)
-            predicted = self.mix(bit, before, odds)[-1]
-            total += np.log10(np.where(one == 1, predicted, 1 - predicted))
-        return total
-
-
-class SpanScores:
-    """Scores of spans, kept for those that come again."""
-
-    def __init__(self, mixer: BitMixer):
-        self.mixer, self.spans, self.scores = mixer, np.zeros(1 << 20, np.uint64), np.zeros(1 << 20)
-
-    def __call__(self, spans: np.ndarray) -> np.ndarray:
-        at = (spans * _MIX >> np.uint64(44)).astype(np.int64)
-        scores, new = self.scores[at], np.flatnonzero(self.spans[at] != spans)
-        if len(new):
-            distinct = np.unique(spans[new])
-            found = self.mixer.log10(distinct)
-            scores[new] = found[np.searchsorted(distinct, spans[new])]
-            at = (distinct * _MIX >> np.uint64(44)).astype(np.int64)
-            self.spans[at], self.scores[at] = distinct, found
-            # Of spans that share a place the last one stays; its score must be its own.
-            mixed_up = self.spans[at] == distinct
-            self.scores[at[mixed_up]] = found[mixed_up]
-        return scores
+        before, one = (256 | target) >> (8 - bit), target >> (7 - bit) & 1
+        ones, zeros = np.zeros((2, len(spans), PREDICTORS))
+        for k, context in enumerate(contexts):
+            node = np.unique(context << np.uint64(8) | before.astype(np.uint64), return_inverse=True)[1]
+            ones[:, k], zeros[:, k] = np.bincount(node, counts * one)[node], np.bincount(node, counts * (1 - one))[node]
+
+        def mixed(at: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Log odds by predictor, weights' place and mixed log odds; ``own`` occurrences of a span are taken off."""
+            a, b = ones[at] - own * one[at, None], zeros[at] - own * (1 - one[at, None])
+            longest = a[:, -2] + b[:, -2]
+            level = ((a + b) > 0).sum(axis=1) * (len(KNOWN) + 1) + sum((longest > k).astype(int) for k in KNOWN)
+            place = gate[at] * levels + level
+            odds = log_odds(a, b)
+            return odds, place, np.clip(np.einsum("ij,ij->i", odds, weights[place]), -15, 15)
+
+        levels = (PREDICTORS + 1) * (len(KNOWN) + 1)
+        weights = np.full(((gate.max(initial=0) + 1) * levels, PREDICTORS), WEIGHT)
+        for at in steps:
+            odds, place, raw = mixed(at, 1)
+            used, place = np.unique(place, return_inverse=True)
+            error = counts[at] * (one[at] - 1 / (1 + np.exp(-raw)))
+            many = np.bincount(place, counts[at], len(used))
+            for k in range(PREDICTORS):
+                weights[used, k] += STEP * np.bincount(place, error * odds[:, k], len(used)) / (many + 20)
+        raw = mixed(np.arange(len(spans)), 0)[-1]
+        total -= np.logaddexp(0, np.where(one == 1, -raw, raw)) / np.log(10)
+    return total
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
@@ -164,71 +135,68 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tupl
                 yield batch.slice(a, b - a), [words_of(t) for t in texts[a:b]]
 
 
-def word_counts(training: DataFrame) -> DataFrame:
-    """``word`` (its 64-bit hash) and ``n`` over all texts; the end of a text counts as the empty word."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_blocks(batches, 0):
-            found = Counter(w for words in texts for w in words)
-            found[b""] = len(texts)
-            hashes = np.array([xxhash.xxh64_intdigest(w) for w in found], np.uint64).view(np.int64)
-            yield pa.record_batch([pa.array(hashes), pa.array(list(found.values()), pa.int64())], names=["word", "n"])
-
-    return training.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def bit_counts(training: DataFrame) -> np.ndarray:
-    """How often 0 and 1 followed in each slot of each predictor, over all texts.
+def unit_counts(docs: DataFrame, learn: Column) -> DataFrame:
+    """How often every word and every stretch of bytes occurs in the rows that ``learn`` marks: ``is_word, unit, n``.
 
-    Every task fills tables of fixed size. They are added up piece by piece, in
-    two steps so that no group grows with the number of tasks alone.
+    A word is its 64-bit hash, and the end of a text counts as the empty word.
+    Stretches of other rows are listed too, with 0.
     """
-    pieces = 32
-    schema = "piece int, share int, counts binary"
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros((PREDICTORS, 2 << SLOT_BITS), np.uint32)
-        for _, texts in text_blocks(batches, 0):
-            distinct, n = np.unique(spans_of(texts)[0], return_counts=True)
-            for _, one, slot in slots(distinct):
-                for k, s in enumerate(slot):
-                    np.add.at(table[k], 2 * s + one, n.astype(np.uint32))
-        if table.any():
-            share = TaskContext.get().partitionId() % 64
-            yield pa.record_batch([pa.array(range(pieces), pa.int32()), pa.array([share] * pieces, pa.int32()), pa.array(
-                [pa.compress(p.astype(np.float32).tobytes(), "zstd", asbytes=True) for p in table.reshape(pieces, -1)],
-                pa.binary())], names=["piece", "share", "counts"])
-
-    size = (PREDICTORS * 2 << SLOT_BITS) // pieces
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(size)
-        for counts in table["counts"]:
-            total += np.frombuffer(pa.decompress(counts.as_buffer(), 4 * size, "zstd"), np.float32)
-        return pa.table({"piece": table["piece"][:1], "share": table["share"][:1], "counts": pa.array(
-            [pa.compress(total.astype(np.float32).tobytes(), "zstd", asbytes=True)], pa.binary())})
-
-    summed = (training.select("text").mapInArrow(count, schema).groupBy("piece", "share").applyInArrow(add, schema)
-              .groupBy("piece").applyInArrow(add, schema))
-    out = np.zeros((pieces, size), np.float32)
-    for row in summed.toLocalIterator():
-        out[row.piece] = np.frombuffer(pa.decompress(bytes(row.counts), 4 * size, "zstd"), np.float32)
-    return out.reshape(PREDICTORS, 1 << SLOT_BITS, 2)
-
-
-def mixer_spans(training: DataFrame) -> np.ndarray:
-    """The first ``MIXER_BYTES`` bytes of training documents in an order set by their hash."""
-    size, texts = 0, []
-    sample = training.where("text IS NOT NULL").select("text", F.xxhash64("text").alias("draw")).orderBy("draw").limit(2000)
-    for row in sample.toLocalIterator():
-        texts.append(words_of(row.text.encode()))
-        size += len(row.text)
-        if size > MIXER_BYTES:
-            break
-    return spans_of(texts)[0][:MIXER_BYTES] if texts else np.zeros(0, np.uint64)
-
-
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Scores of every row of ``docs`` under models learned from the texts of ``training``.
+        for batch, texts in text_blocks(batches, 0):
+            learned = [words for words, yes in zip(texts, batch.column(1).to_pylist(), strict=True) if yes]
+            found = Counter(w for words in learned for w in words)
+            if learned:
+                found[b""] = len(learned)
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in found], np.uint64).view(np.int64)
+            yield rows(True, hashes, np.fromiter(found.values(), np.int64, len(found)))
+            if learned:
+                yield rows(False, *np.unique(spans_of(learned)[0].view(np.int64), return_counts=True))
+            if len(learned) < len(texts):
+                others = [words for words, yes in zip(texts, batch.column(1).to_pylist(), strict=True) if not yes]
+                spans = np.unique(spans_of(others)[0].view(np.int64))
+                yield rows(False, spans, np.zeros(len(spans), np.int64))
+
+    def rows(is_word: bool, units: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.full(len(units), is_word)), pa.array(units), pa.array(n)], names=["is_word", "unit", "n"])
+
+    return (docs.select("text", F.coalesce(learn, F.lit(False)).alias("learn")).mapInArrow(count, "is_word boolean, unit bigint, n bigint")
+            .groupBy("is_word", "unit").agg(F.sum("n").alias("n")))
+
+
+def span_scores(counts: DataFrame) -> DataFrame:
+    """``unit, n, log``: the log10 probability of every stretch in ``unit, n``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append([c.to_numpy() for c in batch.columns])
+            rows += batch.num_rows
+            if rows >= SPANS_AT_ONCE and held[0][0][0] != held[-1][0][-1]:
+                gate, unit, n = (np.concatenate(c) for c in zip(*held, strict=True))
+                # The last gate may go on in the next batch.
+                whole = np.searchsorted(gate, gate[-1])
+                yield scored(unit[:whole], n[:whole])
+                held, rows = [[c[whole:].copy() for c in (gate, unit, n)]], len(gate) - whole
+        if rows:
+            yield scored(*(np.concatenate(c) for c in list(zip(*held, strict=True))[1:]))
+
+    def scored(unit: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(unit), pa.array(n), pa.array(log10_of_spans(unit.view(np.uint64), n))], names=["unit", "n", "log"])
+
+    gate = F.shiftright("unit", 8).bitwiseAND(F.lit((1 << 8 * min(ORDERS)) - 1)).alias("gate")
+    return (counts.select(gate, "unit", "n").repartition("gate").sortWithinPartitions("gate", "unit")
+            .mapInArrow(run, "unit bigint, n bigint, log double"))
+
+
+def looked_up(units: np.ndarray, known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each unit, NaN for those not among ``known`` (ascending)."""
+    if not len(known):
+        return np.full(len(units), np.nan)
+    at = np.minimum(np.searchsorted(known, units), len(known) - 1)
+    return np.where(known[at] == units, values[at], np.nan)
+
+
+def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
+    """Scores of every row of ``docs`` under models learned from the rows that ``learn`` marks.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those that
     occur in training), ``train_tokens``, ``base_score`` (log10 probability under
@@ -240,56 +208,57 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     word is unknown and every byte costs 8 bits. Repeated rows are scored as
     often as they occur; other columns are ignored.
 
-    Frequent words are looked up in memory; only occurrences of rare ones are
-    joined with their counts, so no word gathers many rows.
+    Frequent words and stretches are looked up in memory; only occurrences of
+    rare ones are joined with their scores, so none of them gathers many rows.
     """
     spark = docs.sparkSession
-    counts = checkpointed(word_counts(training))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    counts = checkpointed(unit_counts(docs, learn))
+    words = counts.where("is_word").select("unit", "n")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     floor = total + 0.1 * (distinct + 1)
-    frequent = counts.where(F.col("n") >= max(1, FREQUENT * total)).orderBy("word").toArrow()
-    mixer = BitMixer.fit(bit_counts(training), mixer_spans(training))
-    shared = spark.sparkContext.broadcast(
-        (frequent["word"].to_numpy(), np.log10((frequent["n"].to_numpy() + 0.1) / floor), mixer))
+    words = words.withColumn("log", F.log10((F.col("n") + 0.1) / floor))
+    spans = checkpointed(span_scores(counts.where("NOT is_word")))
+    size = spans.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = []
+    for units, least in ((words, FREQUENT_WORD * total), (spans, FREQUENT_SPAN * size)):
+        found = units.where(F.col("n") >= max(1, least)).select("unit", "log").toArrow().sort_by("unit")
+        frequent += [found["unit"].to_numpy(), found["log"].to_numpy()]
+    shared = spark.sparkContext.broadcast(frequent)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, logs, mixer = shared.value
-        scores, place, row = SpanScores(mixer), {}, TaskContext.get().partitionId() << 40
-        known_hash, known_log = np.zeros(0, np.int64), np.zeros(0)
+        words, word_logs, spans, span_logs = shared.value
+        row = TaskContext.get().partitionId() << 40
         for batch, texts in text_blocks(batches, 1):
-            if len(place) > 500_000:
-                place, known_hash, known_log = {}, known_hash[:0], known_log[:0]
-            new = [w for w in {b"", *(w for words in texts for w in words)} if w not in place]
-            place.update(zip(new, range(len(place), len(place) + len(new)), strict=True))
-            hashed = np.array([xxhash.xxh64_intdigest(w) for w in new], np.uint64).view(np.int64)
-            at = np.minimum(np.searchsorted(hashes, hashed), max(0, len(hashes) - 1))
-            log = np.where(hashes[at] == hashed, logs[at], np.nan) if len(hashes) else np.full(len(new), np.nan)
-            known_hash, known_log = np.append(known_hash, hashed), np.append(known_log, log)
-            n = np.array([len(words) + 1 for words in texts])
-            token = np.fromiter((place[w] for words in texts for w in (*words, b"")), np.int64, n.sum())
-            owner, log = np.repeat(np.arange(len(texts)), n), known_log[token]
-            rare = np.isnan(log)
-            spans, sizes = spans_of(texts)
-            at = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(texts))))).astype(np.int32)
-            yield pa.record_batch([
-                pa.array(row + np.arange(len(texts))), batch.column(0), pa.array(n),
-                pa.array(np.bincount(owner[~rare], minlength=len(texts))),
-                pa.array(np.bincount(owner[~rare], log[~rare], len(texts)).astype(float)),
-                pa.array(np.add.reduceat(scores(spans), np.cumsum(sizes) - sizes)), pa.array(sizes),
-                pa.ListArray.from_arrays(pa.array(at), pa.array(known_hash[token[rare]]))],
-                names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "bytes", "rare"])
+            place = {w: i for i, w in enumerate({b"", *(w for words_ in texts for w in words_)})}
+            hashed = np.array([xxhash.xxh64_intdigest(w) for w in place], np.uint64).view(np.int64)
+            n = np.array([len(words_) + 1 for words_ in texts])
+            token = np.fromiter((place[w] for words_ in texts for w in (*words_, b"")), np.int64, n.sum())
+            in_text, sizes = spans_of(texts)
+            distinct, stretch = np.unique(in_text.view(np.int64), return_inverse=True)
+            base, many, rare_words = summed(np.repeat(np.arange(len(texts)), n), looked_up(hashed, words, word_logs)[token], hashed[token], len(texts))
+            log, _, rare_spans = summed(np.repeat(np.arange(len(texts)), sizes), looked_up(distinct, spans, span_logs)[stretch], distinct[stretch], len(texts))
+            yield pa.record_batch([pa.array(row + np.arange(len(texts))), batch.column(0), pa.array(n), many, base, log, pa.array(sizes), rare_words, rare_spans],
+                                  names=["row", "doc_id", "n_tokens", "n_known", "base", "score", "bytes", "rare_words", "rare_spans"])
             row += len(texts)
 
+    def summed(owner: np.ndarray, logs: np.ndarray, units: np.ndarray, texts: int) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """Sum and number of known logs for each text, and the units without one."""
+        rare = np.isnan(logs)
+        ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=texts)))).astype(np.int32)
+        return (pa.array(np.bincount(owner[~rare], logs[~rare], texts).astype(float)), pa.array(np.bincount(owner[~rare], minlength=texts)),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(units[rare])))
+
     scored = checkpointed(docs.select("doc_id", "text").mapInArrow(
         score, f"row bigint, doc_id {id_type}, n_tokens bigint, n_known bigint, base double, score double, "
-               "bytes bigint, rare array<bigint>"))
+               "bytes bigint, rare_words array<bigint>, rare_spans array<bigint>"))
     unknown = np.log10(0.1 / floor).item()
-    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
-            .groupBy("row").agg(F.count("n").alias("rare_known"),
-                                F.sum(F.coalesce(F.log10((F.col("n") + 0.1) / floor), F.lit(unknown))).alias("rare_base")))
-    zero = lambda name: F.coalesce(name, F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + zero("rare_known")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + zero("rare_base")).alias("base_score"), "score",
-        (-F.col("score") / np.log10(2).item() / F.col("bytes")).alias("bits_per_byte"))
+    rare = (scored.select("row", F.explode("rare_words").alias("unit")).join(words, "unit", "left")
+            .groupBy("row").agg(F.count("n").alias("known"), F.sum(F.coalesce("log", F.lit(unknown))).alias("base"), F.lit(0.0).alias("score")))
+    rare = rare.unionByName(scored.select("row", F.explode("rare_spans").alias("unit")).join(spans, "unit")
+                            .groupBy("row").agg(F.lit(0).cast("long").alias("known"), F.lit(0.0).alias("base"), F.sum("log").alias("score")))
+    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "score")))
+    both = lambda name, rare_name: F.col(name) + F.coalesce(rare_name, F.lit(0))
+    return (scored.join(rare, "row", "left").withColumn("score", both("score", "rare_score")).select(
+        "doc_id", "n_tokens", both("n_known", "rare_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        both("base", "rare_base").alias("base_score"), "score", (-F.col("score") / np.log10(2).item() / F.col("bytes")).alias("bits_per_byte")))
