@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.llm.common import for_tasks
+
 #: Slots of the hashed vectors for tags and words, their sizes, and the network's state in each direction.
 PATH_SLOTS, WORD_SLOTS = 2048, 4096
 PATH_SIZE, WORD_SIZE, STATE = 16, 4, 16
@@ -30,12 +32,19 @@ TRAINING_PAGES = 200
 STEPS = 300
 PAGES_AT_ONCE = 256
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|title|svg|textarea|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z][^>]*>|<[!?][^>]*>", re.S | re.I)
+#: Elements nested deeper count as their parent's siblings, as browsers have it.
+DEEPEST = 512
+#: Places (blocks of the longest page, times pages) that the network runs over at once.
+PLACES_AT_ONCE = 20_000
+
+#: Start of a comment, of an element without text of its own, of a tag, or of a declaration.
+MARKUP = re.compile(r"<(?:(?P<comment>!--)|(?P<raw>script|style|template|noscript|title|svg|textarea|iframe)\b"
+                    r"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)|[!?])", re.I)
+#: What a tag goes on to: its end, or a quoted value.
+IN_TAG = re.compile(r""">|=\s*(["'])""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that run on inside a block, that hold nothing, and that end an open one of their kind.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark picture q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CLOSES = {"li": "li", "p": "p", "td": "td th", "th": "td th", "tr": "tr", "dt": "dt dd", "dd": "dt dd", "option": "option"}
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
@@ -63,16 +72,46 @@ class Block:
     links: float
 
 
+def markup_of(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Comments, tags and elements without text: start, stop, tag (or nothing), whether it ends one, and attributes.
+
+    The page is read once, whatever is left open: a quote or tag that nothing closes is not looked for again.
+    """
+    at, unclosed = 0, set()
+    while m := MARKUP.search(page, at):
+        at = m.end()
+        if m["comment"]:
+            stop = page.find("-->", at)
+            at = stop + 3 if stop >= 0 else len(page)
+        elif m["raw"]:
+            stop = re.compile(rf"</{m['raw']}\s*>", re.I).search(page, at)
+            at = stop.end() if stop else len(page)
+        elif ">" in unclosed:
+            continue
+        else:
+            while (found := IN_TAG.search(page, at)) and (quote := found[1]):
+                stop = -1 if quote in unclosed else page.find(quote, found.end())
+                if stop < 0:
+                    unclosed.add(quote)
+                at = max(stop + 1, found.end())
+            if not found:
+                unclosed.add(">")
+                at = m.end()
+                continue
+            at = found.end()
+        yield m.start(), at, (m["tag"] or "").lower(), bool(m["end"]), page[m.end():at - 1] if m["tag"] else ""
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order: character references decoded, white space turned into single spaces."""
-    found, parts, open_, linked, at = [], [], [("", ())], 0, 0
+    found, parts, linked, at = [], [], 0, 0
+    open_: list[tuple[str, frozenset[int]]] = [("", frozenset())]
 
     def finish() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = tuple({slot for _, slots in open_ for slot in slots})
-            found.append(Block(text, path, min(1.0, linked / len(text))))
+            found.append(Block(text, tuple(open_[-1][1]), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -90,26 +129,27 @@ def blocks_of(page: str) -> list[Block]:
             if open_[depth][0] in stops:
                 return
 
-    for m in MARKUP.finditer(page):
-        if m.start() > at:
-            add(page[at:m.start()])
-        at = m.end()
-        tag = (m["tag"] or "").lower()
+    for start, stop, tag, ends, attributes in markup_of(page):
+        if start > at:
+            add(page[at:start])
+        at = stop
         if not tag:
             continue
         if tag not in INLINE:
             finish()
-        if m["end"]:
+        if ends:
             close([tag], () if tag not in INLINE else ("p", "div", "li", "td", "article", "section"))
             continue
         if tag in CLOSES:
             close(CLOSES[tag].split(), ("ul", "ol", "table", "dl", "select", "div", "article", "section"))
         if tag in ENDS_PARAGRAPH:
             close(["p"], ("div", "article", "section", "li", "td"))
-        if tag not in EMPTY and not m["rest"].endswith("/"):
-            names = " ".join("".join(n) for n in NAMED.findall(m["rest"])).lower()
+        if tag not in EMPTY and not attributes.endswith("/") and len(open_) < DEEPEST:
+            names = " ".join("".join(n) for n in NAMED.findall(attributes)).lower()
             words = [tag] + ["." + w for w in re.findall(r"[a-z]+", names)]
-            open_.append((tag, tuple(crc32(w.encode()) % PATH_SLOTS for w in words)))
+            slots = {crc32(w.encode()) % PATH_SLOTS for w in words}
+            # Most elements add nothing new to what is around them.
+            open_.append((tag, open_[-1][1] if slots <= open_[-1][1] else open_[-1][1] | slots))
     add(page[at:])
     finish()
     return found
@@ -155,18 +195,18 @@ class BlockLabeller:
         return np.hstack([np.add.reduceat(self.weights["path"][b.path], b.path_at),
                           np.add.reduceat(self.weights["words"][b.words], b.words_at) / many, b.shape])
 
-    def forward(self, b: Batch) -> tuple[np.ndarray, tuple]:
-        """Probability of article text for each block, and what learning needs."""
+    def forward(self, b: Batch, learning: bool = False) -> tuple[np.ndarray, tuple]:
+        """Probability of article text for each block, and what ``learning`` needs."""
         x = self.inputs(b)
         grid = np.zeros((b.place.max() + 1, b.page.max() + 1, x.shape[1]))
         real = np.zeros((*grid.shape[:2], 1))
         grid[b.place, b.page], real[b.place, b.page] = x, 1
-        runs = {"f": self.run("f", grid, real), "b": self.run("b", grid[::-1], real[::-1])}
+        runs = {"f": self.run("f", grid, real, learning), "b": self.run("b", grid[::-1], real[::-1], learning)}
         states = [runs["f"][0][b.place, b.page], runs["b"][0][::-1][b.place, b.page]]
         joined = np.hstack([*states, x])
         return 1 / (1 + np.exp(-joined @ self.weights["out"] - self.weights["bias"])), (joined, grid.shape, real, runs)
 
-    def run(self, way: str, grid: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, list]:
+    def run(self, way: str, grid: np.ndarray, real: np.ndarray, learning: bool) -> tuple[np.ndarray, list]:
         """States of one direction; pages shorter than the longest keep theirs while it goes on."""
         h = c = np.zeros((grid.shape[1], STATE))
         states, steps = [], []
@@ -176,14 +216,15 @@ class BlockLabeller:
             i, f, o = np.split(1 / (1 + np.exp(-gates[:, :3 * STATE])), 3, axis=1)
             g = np.tanh(gates[:, 3 * STATE:])
             new = f * c + i * g
-            steps.append((z, i, f, o, g, c, np.tanh(new), on))
+            if learning:
+                steps.append((z, i, f, o, g, c, np.tanh(new), on))
             h, c = on * o * np.tanh(new) + (1 - on) * h, on * new + (1 - on) * c
             states.append(h)
         return np.array(states), steps
 
     def gradients(self, b: Batch, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss, back through both directions."""
-        found, (joined, shape, real, runs) = self.forward(b)
+        found, (joined, shape, real, runs) = self.forward(b, learning=True)
         error = (found - wanted) / len(wanted)
         out = {"out": joined.T @ error, "bias": error.sum(keepdims=True)}
         back = error[:, None] * self.weights["out"]
@@ -225,12 +266,15 @@ class BlockLabeller:
     def main_text(self, pages: list[list[Block]]) -> list[str]:
         """The article blocks of each page, one to a line."""
         texts: list[list[str]] = [[] for _ in pages]
-        full = [i for i, page in enumerate(pages) if page]
-        if full:
-            batch = Batch.of([pages[i] for i in full])
-            blocks = [b for page in pages for b in page]
+        # Pages of like length run together, the longest alone.
+        left = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
+        while left:
+            many = max(1, PLACES_AT_ONCE // len(pages[left[-1]]))
+            together, left = left[-many:], left[:-many]
+            batch = Batch.of([pages[i] for i in together])
+            blocks = [b for i in together for b in pages[i]]
             for i in np.flatnonzero(self.forward(batch)[0] > 0.5):
-                texts[full[batch.page[i]]].append(blocks[i].text)
+                texts[together[batch.page[i]]].append(blocks[i].text)
         return ["\n".join(t) for t in texts]
 
 
@@ -291,13 +335,14 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     empty for pages without an article, empty pages and NULL. Repeated rows stay;
     other columns are ignored.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(labeller)
+    shared = for_tasks(pages.sparkSession, labeller)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        labeller = shared()
         for batch in batches:
             for at in range(0, batch.num_rows, PAGES_AT_ONCE):
                 part = batch.slice(at, PAGES_AT_ONCE)
-                texts = shared.value.main_text([blocks_of(h or "") for h in part.column(2).to_pylist()])
+                texts = labeller.main_text([blocks_of(h or "") for h in part.column(2).to_pylist()])
                 yield pa.record_batch([part.column(0), part.column(1), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     rows = pages.select("page_id", "url", "html")
