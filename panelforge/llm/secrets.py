@@ -19,6 +19,8 @@ from panelforge.llm.common import let
 
 #: Alternatives followed while literal parts of an expression are joined.
 MAX_ALTERNATIVES = 64
+#: Matches in a text whose places are added up together.
+MATCHES_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -107,8 +109,15 @@ def spans(text: Column, rule: Rule) -> Column:
         return F.struct(F.coalesce(stop, start).alias("end"), F.when(
             at["value"] >= rule.min_length, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
+    def stretch(done: Column, steps: Column) -> Column:
+        # Every step copies the spans before it, so they are gathered a stretch at a time.
+        own = F.aggregate(steps, F.struct(done["end"].alias("end"), none.alias("spans")), step)
+        return let(own, lambda own: F.struct(own["end"].alias("end"), F.concat(done["spans"], own["spans"]).alias("spans")))
+
     start = F.struct(F.lit(0).alias("end"), none.alias("spans"))
-    return F.when(F.rlike(text, F.lit(rule.regex)), F.aggregate(steps, start, step, lambda d: d["spans"])).otherwise(none)
+    stretches = let(steps, lambda steps: F.transform(
+        F.sequence(F.lit(1), F.size(steps), F.lit(MATCHES_AT_ONCE)), lambda at: F.slice(steps, at, MATCHES_AT_ONCE)))
+    return F.when(F.rlike(text, F.lit(rule.regex)), F.aggregate(stretches, start, stretch, lambda d: d["spans"])).otherwise(none)
 
 
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
