@@ -72,11 +72,11 @@ def numbered(rows: DataFrame, order: list[str], group: str = "group") -> DataFra
     The result is checkpointed; ``group`` may be a struct with NULLs.
     """
     placed = checkpointed(rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-                          .withColumn("place", F.monotonically_increasing_id()))
+                          .withColumn("_place", F.monotonically_increasing_id()))
     # The upper bits of the ids are the partition, so those of one partition and group follow each other.
-    placed = placed.withColumn("part", F.shiftright("place", 33))
-    runs = placed.groupBy(group, "part").agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    upto = Window.partitionBy(group).orderBy("part")
-    runs = runs.select(group, "part", (F.col("first") - F.sum("n").over(upto) + F.col("n")).alias("shift"),
-                       F.sum("n").over(Window.partitionBy(group)).alias("size"))
-    return placed.join(runs, [group, "part"]).withColumn("rank", F.col("place") - F.col("shift")).drop("place", "part", "shift")
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    runs = placed.groupBy(group, "_part").agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    upto = Window.partitionBy(group).orderBy("_part")
+    runs = runs.select(group, "_part", (F.col("_first") - F.sum("_n").over(upto) + F.col("_n")).alias("_shift"),
+                       F.sum("_n").over(Window.partitionBy(group)).alias("size"))
+    return placed.join(runs, [group, "_part"]).withColumn("rank", F.col("_place") - F.col("_shift")).drop("_place", "_part", "_shift")
