@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.jobs.common import extract, home_lake, namespaces, staged_many
-from panelforge.plans import refresh as R, releases
+from panelforge.jobs.common import extract, extracts, home_lake, namespaces, staged_many
+from panelforge.plans import geographies, history, refresh as R, releases
 from panelforge.plans.datasets import DATASETS, MARTS, with_filters
 from panelforge.plans.reports import union_all
 from panelforge.sources.lake import new_run_dir
@@ -73,6 +73,20 @@ def figure_revisions(spark: SparkSession, source: str) -> DataFrame:
     return releases.figure_revisions(extract(spark, source, "release_lines"))
 
 
+def relationships_history(spark: SparkSession, source: str) -> DataFrame:
+    """Every state of the relationships mart across the text releases, so that it can be read as published on any date."""
+    return history.add_releases(spark, extract(spark, source, "release_lines"), new_lake(spark, "history"),
+                                "relationships", prior_mart(spark, source, "relationships"))
+
+
+def conform_geographies(spark: SparkSession, source: str) -> DataFrame:
+    """Store all extracts with mistyped geography codes repaired (``conformed/<dataset>``), and report every faulty label."""
+    lake, raws = new_lake(spark, "geographies"), extracts(spark, source, DATASETS)
+    repairs = lake.replace(geographies.code_repairs(raws), "geography_repairs")
+    R.run_steps([(f"conformed:{n}", lambda n=n: lake.replace(geographies.with_repaired_codes(raws[n], repairs), f"conformed/{n}")) for n in raws])
+    return repairs
+
+
 def merge_refresh_restart(spark: SparkSession, source: str, stop_after: str = "staging-written:accidents") -> DataFrame:
     """The merge refresh stopped after a step and started again; equals one run without a stop."""
     lake, prior = new_lake(spark, "merge-restart"), prior_mart(spark, source, "gender_gap")
