@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,17 @@ def figures(extracts: Mapping[str, DataFrame], specs: Mapping[str, DatasetSpec])
 
 
 def series(figures: DataFrame, shortest: int) -> DataFrame:
-    """One row per country and measure with its ``years`` and ``values`` in order, from ``shortest`` figures on."""
+    """One row per country and measure with its ``years`` and ``values`` in order, from ``shortest`` figures on.
+
+    Series are few bytes but much work, so they are spread over all shuffle partitions, however small.
+    """
+    spread = figures.repartition(int(figures.sparkSession.conf.get("spark.sql.shuffle.partitions")), "country", "measure")
     points = F.array_sort(F.collect_list(F.struct("year", "value")))
-    return (figures.groupBy("country", "measure").agg(points.alias("points")).where(F.size("points") >= shortest)
+    return (spread.groupBy("country", "measure").agg(points.alias("points")).where(F.size("points") >= shortest)
             .select("country", "measure", F.col("points.year").alias("years"), F.col("points.value").alias("values")))
+
+
+def alike(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
+    """Series of a batch that have as many figures: their rows, and years and values with a row for each."""
+    for _, rows in batch.groupby(batch["years"].map(len)):
+        yield rows, np.stack(rows["years"].to_list()), np.stack(rows["values"].to_list())

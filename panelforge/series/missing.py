@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelforge.series.figures import alike
+
 #: Noise of a figure against the path's change in a year (as variances), and whether there is a trend.
 SETTINGS = tuple((noise, trend) for trend in (False, True) for noise in (0.0, 0.3, 1.0, 3.0, 10.0, 100.0))
 #: Errors of this share of the level are expected even where the other figures lie on a line.
@@ -24,47 +26,60 @@ ESTIMATES = "country string, measure string, year bigint, reported double, estim
 
 
 def estimates(years: np.ndarray, values: np.ndarray, wanted: np.ndarray, noise: float, trend: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Estimates for the ``wanted`` years and their expected errors, each made without that year's own figure."""
-    n = len(years)
+    """Estimates for the ``wanted`` years and their expected errors, each made without that year's own figure.
+
+    ``years`` and ``values`` have a row for each series, and so have the results.
+    """
+    n = years.shape[1]
     x, y = years.astype(float), values.astype(float)
-    middle = x.mean()
-    drift = lambda t: np.stack([np.ones(len(t)), (t - middle) / 10], axis=1)[:, :1 + trend]
+    middle = x.mean(axis=1, keepdims=True)
+
+    def drift(t):
+        return np.stack([np.ones_like(t), (t - middle) / 10], axis=2)[:, :, :1 + trend]
+
     # The best unbiased linear estimate solves one system for all years.
-    size = n + 1 + trend
-    system = np.zeros((size, size))
-    system[:n, :n] = noise * np.eye(n) - np.abs(x[:, None] - x[None, :]) / 2
-    system[:n, n:] = drift(x)
-    system[n:, :n] = drift(x).T
-    inverse = np.linalg.inv(system)
-    pull = inverse[:n, :n] @ y
-    own = np.diag(inverse)[:n]
-    spread = float(y @ pull)
-
-    near = np.concatenate([-np.abs(wanted[:, None] - x[None, :]) / 2, drift(wanted.astype(float))], axis=1)
+    corner = np.zeros((len(x), 1 + trend, 1 + trend))
+    path = noise * np.eye(n) - np.abs(x[:, :, None] - x[:, None, :]) / 2
+    inverse = np.linalg.inv(np.block([[path, drift(x)], [drift(x).transpose(0, 2, 1), corner]]))
+    pull = np.einsum("sij,sj->si", inverse[:, :n, :n], y)
+    own = np.einsum("sii->si", inverse)[:, :n]
+    spread = (y * pull).sum(axis=1)
+
+    t = np.broadcast_to(wanted.astype(float), (len(x), len(wanted)))
+    near = np.concatenate([-np.abs(t[:, :, None] - x[:, None, :]) / 2, drift(t)], axis=2)
     weights = near @ inverse
-    estimate = weights[:, :n] @ y
-    variance = (noise - (weights * near).sum(axis=1)) * spread
-    free, level = np.full(len(wanted), n - 1 - trend), np.full(len(wanted), np.abs(y).mean())
-    at = np.searchsorted(years, wanted).clip(max=n - 1)
-    known = years[at] == wanted
-    k = at[known]
-    estimate[known] = y[k] - pull[k] / own[k]
-    variance[known] = (spread - pull[k] ** 2 / own[k]) / own[k]
-    free[known] -= 1
-    level[known] = (np.abs(y).sum() - np.abs(y[k])) / (n - 1)
-    error = np.sqrt((variance.clip(min=0) + (LEAST_ERROR * level) ** 2) / (free + 1))
-    return estimate, error
-
-
-def learned_settings(series: DataFrame, coverage: float) -> dict[str, tuple[float, bool, float]]:
-    """Per measure: noise, trend, and how many expected errors enclose the share ``coverage`` of all figures."""
+    estimate = np.einsum("stj,sj->st", weights[:, :, :n], y)
+    variance = (noise - (weights * near).sum(axis=2)) * spread[:, None]
+    free = np.full(t.shape, n - 1 - trend)
+    level = np.repeat(np.abs(y).mean(axis=1)[:, None], len(wanted), axis=1)
+    s, at, k = np.nonzero(wanted[None, :, None] == years[:, None, :])
+    estimate[s, at] = y[s, k] - pull[s, k] / own[s, k]
+    variance[s, at] = (spread[s] - pull[s, k] ** 2 / own[s, k]) / own[s, k]
+    free[s, at] -= 1
+    level[s, at] = (np.abs(y).sum(axis=1)[s] - np.abs(y[s, k])) / (n - 1)
+    return estimate, np.sqrt((variance.clip(min=0) + (LEAST_ERROR * level) ** 2) / (free + 1))
+
+
+def reported(years: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Figures of the ``wanted`` years, NaN where there is none."""
+    found = np.full((len(years), len(wanted)), np.nan)
+    s, at, k = np.nonzero(wanted[None, :, None] == years[:, None, :])
+    found[s, at] = values[s, k]
+    return found
+
+
+def learned_settings(series: DataFrame, wanted: np.ndarray, coverage: float) -> dict[str, tuple[float, bool, float]]:
+    """Per measure: noise, trend, and how many expected errors enclose the share ``coverage`` of its figures."""
     def tried(batches):
         for batch in batches:
-            for i, setting in enumerate(SETTINGS if len(batch) else ()):
-                found = [estimates(r.years, r.values, r.years, *setting) for r in batch.itertuples()]
-                off = np.abs(np.concatenate(batch["values"].to_list()) - np.concatenate([e for e, _ in found]))
-                yield pd.DataFrame({"measure": batch["measure"].repeat(batch["years"].map(len)).array, "setting": i, "off": off,
-                                    "errors": off / np.concatenate([e for _, e in found]).clip(min=1e-12)})
+            for rows, years, values in alike(batch):
+                figures = reported(years, values, wanted)
+                known = ~np.isnan(figures)
+                measures = np.repeat(rows["measure"].to_numpy(), known.sum(axis=1))
+                for i, setting in enumerate(SETTINGS):
+                    estimate, error = estimates(years, values, wanted, *setting)
+                    off = np.abs(figures - estimate)[known]
+                    yield pd.DataFrame({"measure": measures, "setting": i, "off": off, "errors": off / error[known].clip(min=1e-12)})
 
     found = (series.mapInPandas(tried, "measure string, setting int, off double, errors double").groupBy("measure", "setting")
              .agg(F.avg("off").alias("off"), F.percentile_approx("errors", F.lit(coverage), F.lit(10000)).alias("width")))
@@ -78,20 +93,16 @@ def fill_missing_years(series: DataFrame, years: Sequence[int], coverage: float
     ``low`` to ``high`` encloses the share ``coverage`` of all reported figures of a measure.
     ``series`` holds rows of :func:`panelforge.series.figures.series` with three figures or more; it is read twice.
     """
-    settings, wanted = learned_settings(series, coverage), np.array(years)
+    wanted = np.array(years)
+    settings = learned_settings(series, wanted, coverage)
 
     def fill(batches):
         for batch in batches:
-            found = []
-            for r in batch.itertuples():
-                noise, trend, width = settings[r.measure]
-                estimate, error = estimates(r.years, r.values, wanted, noise, trend)
-                reported = np.full(len(wanted), np.nan)
-                shared = np.isin(wanted, r.years)
-                reported[shared] = r.values[np.isin(r.years, wanted)]
-                found.append([reported, estimate, estimate - width * error, estimate + width * error])
-            if found:
-                columns = dict(zip(["reported", "estimate", "low", "high"], np.concatenate(found, axis=1), strict=True))
-                names = batch[["country", "measure"]].loc[batch.index.repeat(len(wanted))].reset_index(drop=True)
-                yield names.assign(year=np.tile(wanted, len(batch)), **columns)
+            for measure, same in batch.groupby("measure"):
+                noise, trend, width = settings[measure]
+                for rows, years, values in alike(same):
+                    estimate, error = estimates(years, values, wanted, noise, trend)
+                    cells = {"reported": reported(years, values, wanted), "estimate": estimate, "low": estimate - width * error, "high": estimate + width * error}
+                    yield pd.DataFrame({"country": np.repeat(rows["country"].to_numpy(), len(wanted)), "measure": measure,
+                                        "year": np.tile(wanted, len(rows)), **{c: v.ravel() for c, v in cells.items()}})
     return series.mapInPandas(fill, ESTIMATES)

@@ -36,7 +36,7 @@ def test_breaks_equal_the_best_of_all_cuts():
         values = np.round(rng.normal(0, 0.2, len(years)) + 5 * (years > 2012) * (case % 3 > 0) - 7 * (years > 2018) * (case % 3 > 1), 1)
         if case % 10 == 0:
             values = np.abs(years - 2014.0)      # many cuts without any error
-        got = list(stretches(years, values))
+        got, _ = stretches(np.stack([years, years]), np.stack([values, -values]))
         assert [g[0] for g in got] == [years[i] for i in plain_cut(years - 2014.0, values)]
         assert [g[1] for g in got[:-1]] == [years[np.searchsorted(years, g[0]) - 1] for g in got[1:]] and got[-1][1] == years[-1]
         found.add(len(got))
@@ -45,18 +45,20 @@ def test_breaks_equal_the_best_of_all_cuts():
 
 def test_slope_and_jump():
     years, values = np.arange(2005, 2015), np.array([1.0, 2, 3, 4, 5, 16, 15, 14, 13, 12])
-    assert list(stretches(years, values)) == [(2005, 2009, pytest.approx(1), None), (2010, 2014, pytest.approx(-1), pytest.approx(10))]
+    assert list(stretches(years[None], values[None])) == [[(2005, 2009, pytest.approx(1), None), (2010, 2014, pytest.approx(-1), pytest.approx(10))]]
 
 
 @pytest.mark.parametrize("setting", SETTINGS)
 def test_estimates_ignore_the_own_figure(setting):
     years, values = np.array([2005, 2006, 2009, 2010, 2014]), np.array([1.0, 3, 2, 8, 5])
     wanted = np.arange(2004, 2017)
-    estimate, error = estimates(years, values, wanted, *setting)
-    for i, year in enumerate(years):
+    both = estimates(np.stack([years, years + 1]), np.stack([values, values * 2]), wanted, *setting)
+    estimate, error = (v[0] for v in both)
+    assert both[0][1][1:] == pytest.approx(estimate[:-1] * 2)
+    for year in years:
         others = years != year
-        alone, its_error = estimates(years[others], values[others], np.array([year]), *setting)
-        assert (alone[0], its_error[0]) == pytest.approx((estimate[wanted == year][0], error[wanted == year][0]))
+        alone, its_error = estimates(years[None, others], values[None, others], np.array([year]), *setting)
+        assert (alone[0, 0], its_error[0, 0]) == pytest.approx((estimate[wanted == year][0], error[wanted == year][0]))
     if setting == (0.0, False):
         assert estimate[wanted == 2012] == pytest.approx(6.5) and estimate[wanted == 2016] == pytest.approx(5)
         assert estimate[wanted == 2006] == pytest.approx(1.25) and estimate[wanted == 2005] == pytest.approx(3)
