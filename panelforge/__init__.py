@@ -15,6 +15,7 @@ Package layout:
 * ``plans``      -- the dataset specs, declared schemas and the models built
   from the operators (load, staging, marts, analyses, reports).
 * ``jobs``       -- runnable jobs over a folder of delivered extracts.
+* ``series``     -- statistics of single series: missing years, breaks, regressions.
 * ``streaming``  -- the continuously maintained hours panel.
 """
 
