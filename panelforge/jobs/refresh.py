merge_refresh_restart: resume a stopped refresh from the tables it had finished

Symptom: a merge refresh that was stopped and run again unpivoted every extract, built every panel and wrote the quarantine a second time.
Evidence: on 0.10 GB the job read 62.3 million rows, used 1167 JVM CPU seconds a GB, wrote 123 MB of shuffle, and had the 21.7 million row unpivot of hours_worked in two stages.
Fix: load, panel and quarantine tables record which delivery files, spec and earlier tables they were made from; with resume=True a run keeps those whose origin is unchanged, and still lands the delivery and merges as before.
Effect: at 1 GB of input CPU 2146 -> 1699 s, shuffle 1.11 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.73 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 8588 -> 6712 s, shuffle 7.44 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 30.82 -> 22.32 GB, longest task 43 -> 50 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2156 -> 1720 s, shuffle 1.11 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 3.71 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -88,10 +88,10 @@ def conform_geographies(spark: SparkSession, source: str) -> DataFrame:
 
 
 def merge_refresh_restart(spark: SparkSession, source: str, stop_after: str = "staging-written:accidents") -> DataFrame:
-    """The merge refresh stopped after a step and started again; equals one run without a stop."""
+    """The merge refresh stopped after a step and resumed; equals one run without a stop."""
     lake, prior = new_lake(spark, "merge-restart"), prior_mart(spark, source, "gender_gap")
     R.run_steps(R.merge_refresh_steps(spark, source, lake, ["gender_gap"], {"gender_gap": prior}), until=stop_after)
-    return R.merge_refresh(spark, source, lake, "gender_gap", prior)
+    return R.merge_refresh(spark, source, lake, "gender_gap", prior, resume=True)
 
 
 def merge_upsert_mart(spark: SparkSession, source: str) -> DataFrame:

@@ -15,7 +15,9 @@
 Every step can run again with the same inputs and end in the same state, and
 every table is published whole, as a version of the lake (see
 :mod:`panelforge.sources.versions`). A refresh that stopped part way is therefore
-resumed by running it again from the start. ``until`` stops a run after a
+resumed by running it again from the start. With ``resume`` the merge mode lands
+the delivery again, but leaves load tables, candidates and the quarantine that the
+stopped run had already made from the same files. ``until`` stops a run after a
 named step, for running one layer at a time.
 """
 
@@ -33,7 +35,8 @@ from panelforge.operators.reshape import slice_by
 from panelforge.plans.datasets import DATASETS, KEYS, MARTS, DatasetSpec, mart_schema, panel_schema
 from panelforge.plans.models import load, mart, stage
 from panelforge.plans.reports import union_all
-from panelforge.sources.extracts import ingest
+from panelforge.sources.extracts import extract_path, ingest
+from panelforge.sources.lake import Files
 from panelforge.sources.merge import create_if_absent, write_merge
 from panelforge.sources.tables import conform, replace_table
 from panelforge.sources.versions import Lake, Written
@@ -127,37 +130,62 @@ def _datasets_of(marts: Iterable[str]) -> list[str]:
 def merge_refresh_steps(spark: SparkSession, source: str, lake: Lake, marts: Iterable[str],
                         priors: Mapping[str, DataFrame] | None = None,
                         ingest_options: Mapping | None = None, specs: Mapping[str, DatasetSpec] = DATASETS,
-                        prefix: str = "y") -> list[Step]:
+                        prefix: str = "y", resume: bool = False) -> list[Step]:
     """The merge-mode refresh of ``marts`` as named steps.
 
     ``specs`` may carry other filters (:func:`panelforge.plans.datasets.with_filters`); a dataset
     none of whose rows pass is logged and gives an empty panel. ``prefix`` is what period labels
-    of the extracts begin with.
+    of the extracts begin with. ``resume`` goes on with what a stopped run of the same code left
+    in the lake: a table before the merges is kept if its delivery and spec are still the same.
     """
     marts = list(marts)
     names = _datasets_of(marts)
     ingest_options = dict(ingest_options or {})
+    delivered: dict[str, str | None] = {}
+
+    def delivery(n):
+        # What a caller's own reader returns can't be told from files.
+        return None if ingest_options.get("reader") else Files(spark).stamp(extract_path(source, n, ingest_options.get("fmt", "parquet")))
+
+    def made(table, made_from):
+        return resume and made_from is not None and lake.state(spark).get(table, {}).get("made_from") == made_from
+
+    def written_as(table):
+        return lake.state(spark)[table]["parts"]
 
     def land(n):
-        return lambda: ingest(spark, n, source, lake.root, prefix=prefix, **ingest_options)
+        def run():
+            before = delivery(n)
+            ingest(spark, n, source, lake.root, prefix=prefix, **ingest_options)
+            delivered[n] = before if before == delivery(n) else None
+        return run
 
     def load_step(n):
         def run():
+            made_from = {"delivery": delivered[n], "spec": repr(specs[n]), "prefix": prefix} if delivered.get(n) else None
+            if made(f"load/{n}", made_from):
+                return
             # The landed extract was checked for rows when it was landed.
             raw = lake.read(spark, f"raw/{n}")
-            loaded = lake.replace(load(raw, specs[n], check_empty=False, prefix=prefix), f"load/{n}")
+            loaded = lake.replace(load(raw, specs[n], check_empty=False, prefix=prefix), f"load/{n}", made_from=made_from)
             if loaded.isEmpty() and slice_by(raw, specs[n].filters).isEmpty():
                 log.warning("no row of dataset %s passes its filters %s", n, dict(specs[n].filters))
         return run
 
     def panel_step(n):
-        return lambda: lake.replace(stage(lake.read(spark, f"load/{n}"), specs[n]), f"new/{n}")
+        def run():
+            made_from = {"load": written_as(f"load/{n}"), "spec": repr(specs[n])}
+            if not made(f"new/{n}", made_from):
+                lake.replace(stage(lake.read(spark, f"load/{n}"), specs[n]), f"new/{n}", made_from=made_from)
+        return run
 
     def panel(n):
         return lake.read(spark, f"new/{n}")
 
     def quarantine_step():
-        lake.replace(quarantined({n: panel(n) for n in names}), QUARANTINE)
+        made_from = {n: written_as(f"new/{n}") for n in names}
+        if not made(QUARANTINE, made_from):
+            lake.replace(quarantined({n: panel(n) for n in names}), QUARANTINE, made_from=made_from)
 
     steps: list[Step] = [(f"raw:{n}", land(n)) for n in names]
     steps += [(f"load:{n}", load_step(n)) for n in names]
@@ -207,10 +235,11 @@ def merge_steps(spark: SparkSession, lake: Lake, marts: Iterable[str], new_rows:
 
 def merge_refresh(spark: SparkSession, source: str, lake: Lake, mart_name: str,
                   prior: DataFrame | None = None, until: str | None = None,
-                  specs: Mapping[str, DatasetSpec] = DATASETS, prefix: str = "y", **ingest_options) -> DataFrame:
-    """Run the merge-mode refresh of one mart and return the stored mart."""
+                  specs: Mapping[str, DatasetSpec] = DATASETS, prefix: str = "y", resume: bool = False,
+                  **ingest_options) -> DataFrame:
+    """Run the merge-mode refresh of one mart and return the stored mart; ``resume`` as in :func:`merge_refresh_steps`."""
     steps = merge_refresh_steps(spark, source, lake, [mart_name],
-                                {mart_name: prior} if prior is not None else {}, ingest_options, specs, prefix)
+                                {mart_name: prior} if prior is not None else {}, ingest_options, specs, prefix, resume)
     run_steps(steps, until)
     return lake.read(spark, f"analytics/{mart_name}")
 

@@ -10,6 +10,7 @@ of the session, so the same code works on local disk, HDFS and object stores.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -72,6 +73,17 @@ class Files:
         p, fs = self._path(uri)
         return bool(fs.exists(p))
 
+    def stamp(self, uri: str) -> str | None:
+        """Digest of the paths, sizes and times of all files at ``uri``, which changes when they are replaced; None without files."""
+        p, fs = self._path(uri)
+        if not fs.exists(p):
+            return None
+        found, listed = fs.listFiles(p, True), []
+        while found.hasNext():
+            status = found.next()
+            listed.append((str(status.getPath()), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(repr(sorted(listed)).encode("utf-8")).hexdigest() if listed else None
+
     def delete(self, uri: str) -> bool:
         p, fs = self._path(uri)
         return bool(fs.delete(p, True))

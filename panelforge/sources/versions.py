@@ -20,7 +20,7 @@ import json
 import threading
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +39,7 @@ class Written:
 
     ``parts`` maps partition folder names (or an empty name, for a table without
     partitions) to the write that holds them; with ``whole`` they are all of the table.
+    ``made_from`` may say what the rows were computed from.
     """
 
     table: str
@@ -46,6 +47,7 @@ class Written:
     partition_by: str | None
     parts: dict[str, str]
     whole: bool
+    made_from: dict | None = None
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,8 @@ class Lake:
             state = self.state(spark)
             for w in written:
                 kept = {} if w.whole or w.table not in state else state[w.table]["parts"]
-                state[w.table] = {"schema": w.schema.jsonValue(), "partition_by": w.partition_by, "parts": {**kept, **w.parts}}
+                state[w.table] = {"schema": w.schema.jsonValue(), "partition_by": w.partition_by, "parts": {**kept, **w.parts},
+                                  "made_from": w.made_from}
             return self._put(spark, state)
 
     def restore(self, spark: SparkSession, version: int) -> int:
@@ -149,7 +152,8 @@ class Lake:
         names = [f"{partition_by}={v}" for v in partition_values(spark, folder, partition_by)]
         return Written(table, rows.schema, partition_by, dict.fromkeys(names, write), whole)
 
-    def replace(self, rows: DataFrame, table: str, partition_by: str | None = None, cluster_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, table: str, partition_by: str | None = None, cluster_by: Sequence[str] = (),
+                made_from: dict | None = None) -> DataFrame:
         """Store rows as the whole table, publish them, and return the table read back."""
-        self.publish(rows.sparkSession, self.write(rows, table, partition_by, cluster_by))
+        self.publish(rows.sparkSession, replace(self.write(rows, table, partition_by, cluster_by), made_from=made_from))
         return self.read(rows.sparkSession, table)

@@ -10,6 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from panelforge.jobs import refresh as jobs
 from panelforge.plans import refresh as R
 from panelforge.plans.datasets import DATASETS, MARTS, mart_schema
 from panelforge.sources.extracts import read_raw
@@ -151,19 +152,65 @@ def uninterrupted(spark, sf0001, tmp_path_factory):
     return sorted(once.collect()), sorted(lake.read(spark, R.QUARANTINE).collect(), key=str)
 
 
+@pytest.mark.parametrize("resume", [False, True])
 @pytest.mark.parametrize("stop", ["load:employed", "quarantine", "staging-written:accidents",
                                   "staging:employed", "mart-written:gender_gap"])
-def test_refresh_resumed_after_any_stop_equals_one_run(spark, sf0001, scratch, uninterrupted, stop):
+def test_refresh_resumed_after_any_stop_equals_one_run(spark, sf0001, scratch, uninterrupted, stop, resume):
     once_rows, once_quarantine = uninterrupted
     prior = spark.read.parquet(f"{sf0001}/gender_gap_prior.parquet")
     lake = Lake(f"{scratch}/stopped")
     R.run_steps(R.merge_refresh_steps(spark, sf0001, lake, ["gender_gap"], {"gender_gap": prior}), until=stop)
-    resumed = R.merge_refresh(spark, sf0001, lake, "gender_gap", prior)
+    resumed = R.merge_refresh(spark, sf0001, lake, "gender_gap", prior, resume=resume)
     assert sorted(resumed.collect()) == once_rows
     assert resumed.columns == mart_schema("gender_gap").fieldNames()
     assert sorted(lake.read(spark, R.QUARANTINE).collect(), key=str) == once_quarantine
 
 
+def _small_delivery(spark, folder, hours):
+    """Extracts of the gender-gap mart, made up for the test: a NULL country, a repeated key and a missing cell in each."""
+    for n in MARTS["gender_gap"]:
+        codes = {c: v[0] if isinstance(v, list) else v for c, v in DATASETS[n].filters.items()}
+        ids = [c for c in DATASETS[n].id_columns if c != "country"]
+        rows = [(*[codes.get(c, "A") for c in ids], geo, v, None)
+                for geo, v in [("AA", hours), ("BB", 2.0), ("BB", 3.0), (None, 4.0)]]
+        schema = ", ".join([*[f"{c} string" for c in [*ids, "geo"]], "y2020 double", "y2021 double"])
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{n}.parquet")
+
+
+def test_a_resumed_refresh_computes_again_only_what_it_must(spark, scratch):
+    _small_delivery(spark, f"{scratch}/in", 1.0)
+    lake, layers = Lake(f"{scratch}/stopped"), [f"{x}/{n}" for x in ("load", "new") for n in MARTS["gender_gap"]] + [R.QUARANTINE]
+    writes = lambda: {t: lake.state(spark)[t]["parts"] for t in layers}
+    rows = lambda lake: [sorted(lake.read(spark, t).collect(), key=str) for t in [*layers, "analytics/gender_gap"]]
+
+    def once(name, **options):
+        fresh = Lake(f"{scratch}/{name}")
+        R.merge_refresh(spark, f"{scratch}/in", fresh, "gender_gap", **options)
+        return rows(fresh)
+
+    R.run_steps(R.merge_refresh_steps(spark, f"{scratch}/in", lake, ["gender_gap"]), until="staging-written:accidents")
+    before = writes()
+    R.merge_refresh(spark, f"{scratch}/in", lake, "gender_gap", resume=True)
+    assert writes() == before and rows(lake) == once("same")
+    # Other filters or another delivery are no continuation of the stopped run.
+    specs = {**DATASETS, "employed": replace(DATASETS["employed"], filters={"sex": "no such sex"})}
+    R.merge_refresh(spark, f"{scratch}/in", lake, "gender_gap", resume=True, specs=specs)
+    assert {t for t in layers if writes()[t] != before[t]} == {"load/employed", "new/employed", R.QUARANTINE}
+    _small_delivery(spark, f"{scratch}/in", 9.0)
+    R.merge_refresh(spark, f"{scratch}/in", lake, "gender_gap", resume=True)
+    assert all(writes()[t] != before[t] for t in layers) and rows(lake)[:-1] == once("other")[:-1]
+
+
+def test_the_restart_job_loads_each_extract_once(spark, scratch, monkeypatch):
+    _small_delivery(spark, f"{scratch}/in", 1.0)
+    spark.createDataFrame([], mart_schema("gender_gap")).write.parquet(f"{scratch}/in/gender_gap_prior.parquet")
+    monkeypatch.setattr(jobs, "new_lake", lambda spark, job: Lake(f"{scratch}/lake"))
+    # Hours of one country and year are averaged, so a repeated row is no repeated key there.
+    assert sorted((r.country, r.year, r.hours_worked_m) for r in jobs.merge_refresh_restart(spark, f"{scratch}/in").collect()) \
+        == [("AA", 2020, 1.0), ("BB", 2020, 2.5)]
+    assert {n: len(list(Path(f"{scratch}/lake/load/{n}").glob("_write=*"))) for n in MARTS["gender_gap"]} == dict.fromkeys(MARTS["gender_gap"], 1)
+
+
 def test_text_extracts_with_bare_years_and_flags_refresh_alike(spark, sf0001, scratch):
     def cell(v):  # flags are made up for the test
         return ":" if v != v or v is None else f"{v!r} p"
